@@ -30,10 +30,15 @@ def map_texts(rows: DataFrame, names: Sequence[str], *steps: Callable[[Column],
         return rows
     values = pack(names, "string")
     for step in steps:
-        values = F.transform(values, step)
+        values = _map_entries(values, step)
     return unpack(rows, values, names)
 
 
+def _map_entries(values: Column, step: Callable[[Column], Column]) -> Column:
+    # Spark reads a function's signature, and would refuse a step that has options.
+    return F.transform(values, lambda value: step(value))
+
+
 def melt(rows: DataFrame, names: Sequence[str], value_type: str, *keep: str) -> DataFrame:
     """One row per cell of the named columns: ``keep``, the column's ``position`` and the ``value``."""
     return rows.select(*keep, F.posexplode(pack(names, value_type)).alias("position", "value"))

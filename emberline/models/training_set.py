@@ -15,18 +15,18 @@ from emberline.schema import RISK_TARGET, ROW_ID
 from emberline.sources.tables import checkpoint, materialize, spread
 
 # Training makes hundreds of passes, so a task should be neither all overhead nor too large to cache.
-MIN_ROWS_PER_TASK = 2_500
-MAX_ROWS_PER_TASK = 500_000
+MIN_VALUES_PER_TASK = 400_000
+MAX_VALUES_PER_TASK = 20_000_000
 
 
-def settle_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
+def settle_for_training(rows: DataFrame, n_values: int) -> DataFrame:
     """Checkpoint rows in evenly filled partitions, in a random order that depends only on their ids.
 
-    Training then gives the same model however the input was stored, and survives lost executors without
-    recomputing the features.
+    ``n_values`` is rows times features. Training then gives the same model however the input was stored, and
+    survives lost executors without recomputing the features.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(n_cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    n_tasks = max(1, min(n_cores, n_values // MIN_VALUES_PER_TASK), math.ceil(n_values / MAX_VALUES_PER_TASK))
     return checkpoint(rows.repartition(n_tasks, ROW_ID).sortWithinPartitions(F.xxhash64(ROW_ID)))
 
 
@@ -66,7 +66,8 @@ class TrainingSet:
         )
         if lacks_val:
             raise ValueError("too few labelled rows to train and validate a risk model")
-        return cls(target, preparation, balance, settle_for_training(preparation.encode(typed), sum(balance.counts)))
+        n_values = sum(balance.counts) * (len(preparation.numeric_names) + len(layout.categories))
+        return cls(target, preparation, balance, settle_for_training(preparation.encode(typed), n_values))
 
     @property
     def spark(self) -> SparkSession:

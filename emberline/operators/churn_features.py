@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.columns import pack, sql_literal
+from emberline.functions.columns import sql_literal
 from emberline.functions.dates import SECONDS_PER_DAY, epoch_seconds, parse_date, whole_days
 from emberline.functions.documents import as_number, as_text, fields
 from emberline.functions.names import require_columns
@@ -60,9 +60,9 @@ def current_policies(policies: DataFrame) -> DataFrame:
 def with_measures(policies: DataFrame) -> DataFrame:
     """Add the ``measures`` that a policy row's cells spell."""
     require_columns(policies.columns, POLICY_NUMBERS + POLICY_DATES, "the policy table")
-    numbers = F.transform(pack(POLICY_NUMBERS, "string"), parse_number)
-    moments = F.transform(pack(POLICY_DATES, "string"), lambda text: epoch_seconds(parse_date(text)))
-    return policies.withColumn("measures", F.concat(numbers, moments.cast("array<double>")))
+    numbers = [parse_number(F.col(name).cast("string")) for name in POLICY_NUMBERS]
+    moments = [epoch_seconds(parse_date(F.col(name).cast("string"))).cast("double") for name in POLICY_DATES]
+    return policies.withColumn("measures", F.array(*numbers, *moments))
 
 
 def field_measures(read_date: Callable[[Column], Column] = parse_date) -> Column:

@@ -122,18 +122,20 @@ def clean_export(
     target: str | None = None,
     target_required: bool = True,
     cap_shares: Sequence[float] = repair.CAP_SHARES,
+    only_true_copies: bool = False,
 ) -> CleanedExport:
     """Clean a raw table that has a ``row_no``.
 
-    Cells are tidied and placeholders made null; constant and duplicate columns are dropped; the others get
-    the type that most of their cells have; numbers are clipped to the quantiles at ``cap_shares``, where
+    Cells are tidied and placeholders made null. Constant columns are dropped, and so are those with the same
+    values as an earlier one; with ``only_true_copies``, these values must also lie in the same rows. The others
+    get the type that most of their cells have, and numbers are clipped to the quantiles at ``cap_shares``, where
     ``(0, 1)`` clips nothing. The raw text is read twice: once to decide and once to store the typed columns,
     from which all statistics and outputs are then taken.
     """
     spark, names = raw.sparkSession, cell_columns(raw)
     target = resolve_target(names, target, required=target_required)
     raw = _without_typed_sentinels(raw)
-    contents = profile.column_contents(raw, names, with_kinds=True)
+    contents = profile.column_contents(raw, names, with_kinds=True, rowwise=only_true_copies)
     verdicts = judge_columns(contents, headers or {}, target)
     kinds = {name: contents[name].kind for name, verdict, *_ in verdicts if verdict == "kept"}
     numbers, dates, texts = (

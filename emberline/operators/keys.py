@@ -22,6 +22,11 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*map(quote, keys)).agg(last).selectExpr(*columns)
 
 
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum all other columns per key."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

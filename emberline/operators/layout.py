@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import name_at, quote, ratio
@@ -27,12 +27,17 @@ class FeatureLayout:
 
     @classmethod
     def infer(cls, rows: DataFrame, features: Sequence[str]) -> "FeatureLayout":
-        """Decide each feature's kind from its type and, for text, from how often it looks like a date."""
+        """Decide each feature's kind from its type and, for text, from its cells.
+
+        Text that spells nothing but numbers is numeric, and text that often looks like a date is a date.
+        """
         types = dict(rows.dtypes)
         texts = [name for name in features if types[name] == "string"]
-        dated = {row.feature for row in date_evidence(rows, texts).where("is_date").collect()}
+        evidence = text_evidence(rows, texts).collect()
+        dated = {row.feature for row in evidence if row.is_date}
+        worded = {row.feature for row in evidence if not (row.is_date or row.is_number)}
         dates = [name for name in features if name in dated or types[name].startswith(("date", "timestamp"))]
-        return cls(list(features), dates, [name for name in texts if name not in dated])
+        return cls(list(features), dates, [name for name in texts if name in worded])
 
     @property
     def numbers(self) -> list[str]:
@@ -57,11 +62,14 @@ class FeatureLayout:
 RISK_LAYOUT = FeatureLayout(list(RISK_FEATURES), list(RISK_DATES), list(RISK_CATEGORIES))
 
 
+def _spelled_number(text: Column) -> Column:
+    return F.coalesce(parse_number(text), F.when(F.lower(text) == "true", 1.0).when(F.lower(text) == "false", 0.0))
+
+
 def as_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named columns as doubles: booleans as 0 and 1, text parsed, NaN and infinities as null."""
     texts = [name for name, kind in rows.dtypes if name in names and kind == "string"]
-    spelled_flag = F.create_map(F.lit("true"), F.lit(1.0), F.lit("false"), F.lit(0.0))
-    rows = map_texts(rows, texts, lambda text: F.coalesce(parse_number(text), spelled_flag[F.lower(text)]))
+    rows = map_texts(rows, texts, _spelled_number)
     doubles = {name: f"double({quote(name)})" for name in names}
     return with_expressions(
         rows, {name: f"IF(abs({sql}) < double('inf'), {sql}, NULL)" for name, sql in doubles.items()}
@@ -82,17 +90,19 @@ def with_calendar(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
     return rows
 
 
-def date_evidence(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """For each named text column, how many of its tidied cells look like a date, and the verdict."""
-    counts = per_column(
-        melt(rows, names, "string"),
-        names,
-        counts={"n_rows": F.lit(True), "n_date_like": looks_like_date(tidy(F.col("value")))},
-    )
+def text_evidence(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each named text column: how many tidied cells look like a date, ``is_date`` and ``is_number``."""
+    value = F.col("value")
+    counts = {
+        "n_rows": F.lit(True),
+        "n_date_like": looks_like_date(tidy(value)),
+        "n_words": value.isNotNull() & _spelled_number(value).isNull(),
+    }
     share = ratio(F.col("n_date_like"), F.col("n_rows"))
-    return counts.select(
+    return per_column(melt(rows, names, "string"), names, counts=counts).select(
         name_at(names, F.col("position")).alias("feature"),
         "n_date_like",
         share.alias("date_like_share"),
         (share > DATE_LIKE_SHARE).alias("is_date"),
+        (F.col("n_words") == 0).alias("is_number"),
     )

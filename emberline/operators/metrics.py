@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import constant, ratio
-from emberline.operators.ordering import range_edges, running_totals
+from emberline.operators.ordering import running_totals
 from emberline.schema import N_CLASSES, RISK_CLASSES
 from emberline.sources.tables import materialize
 
@@ -129,14 +129,8 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Rows are first counted per distinct score, so a score that many rows share is one row from there on.
     """
-    falling = scored.withColumn("threshold", 0.0 - F.col("score"))
-    curve = running_totals(
-        _count_by_threshold(falling, by),
-        "threshold",
-        {"hits": F.col("positives"), "false_alarms": F.col("negatives")},
-        by,
-        range_edges(falling, "threshold"),
-    )
+    counts = materialize(_count_by_threshold(scored.withColumn("threshold", 0.0 - F.col("score")), by))
+    curve = running_totals(counts, "threshold", {"hits": F.col("positives"), "false_alarms": F.col("negatives")}, by)
     squared_errors = "positives * pow(1 + threshold, 2) + negatives * pow(threshold, 2)"
     brier = F.expr(f"sum({squared_errors}) / sum(positives + negatives) AS brier")
     return curve.groupBy(*by).agg(*_curve_areas(), brier)

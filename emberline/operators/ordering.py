@@ -12,7 +12,7 @@ from emberline.execution import shuffle_width
 RANGES_PER_TASK = 4
 
 
-def range_edges(rows: DataFrame, order: str) -> list[float]:
+def _range_edges(rows: DataFrame, order: str) -> list[float]:
     """Values that cut the numeric column ``order`` into ranges with about equally many rows."""
     n_ranges = RANGES_PER_TASK * shuffle_width(rows.sparkSession)
     shares = F.expr(f"array({', '.join(f'{step / n_ranges!r}D' for step in range(1, n_ranges))})")
@@ -20,21 +20,15 @@ def range_edges(rows: DataFrame, order: str) -> list[float]:
     return sorted({edge + 0.0 for edge in edges or [0.0]})
 
 
-def running_totals(
-    rows: DataFrame,
-    order: str,
-    amounts: Mapping[str, Column],
-    by: Sequence[str] = (),
-    edges: Sequence[float] | None = None,
-) -> DataFrame:
+def running_totals(rows: DataFrame, order: str, amounts: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """Add, for each of ``amounts``, its sum over the group's rows up to and including the current one.
 
     ``order`` is a numeric column that is unique within each group of ``by``. The table is cut into ranges of
     it; a window sums within each range, and the totals of all earlier ranges are added as an offset. The
-    ranges are fixed values, so a retried task sees the same ones. ``edges`` may come from
-    :func:`range_edges` on a table that is cheaper to scan than ``rows``.
+    ranges are fixed values, so a retried task sees the same ones. ``rows`` is scanned three times, so it
+    should be a stored table.
     """
-    splits = [-math.inf, *(edges or range_edges(rows, order)), math.inf]
+    splits = [-math.inf, *_range_edges(rows, order), math.inf]
     ranged = Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows)
     ranged = ranged.withColumn("_range", F.struct(*by, F.col("_range").alias("_number")))
 

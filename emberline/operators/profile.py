@@ -61,16 +61,21 @@ class Contents:
     distinct_estimate: int = 0
 
 
-def column_contents(rows: DataFrame, names: Sequence[str], *, with_kinds: bool = False) -> dict[str, Contents]:
-    """Summarise the cleaned cells of every column in one pass that shuffles only partial sums."""
+def column_contents(
+    rows: DataFrame, names: Sequence[str], *, with_kinds: bool = False, rowwise: bool = False
+) -> dict[str, Contents]:
+    """Summarise the cleaned cells of every column in one pass that shuffles only partial sums.
+
+    With ``rowwise``, the fingerprint also depends on which row holds each value.
+    """
     value, digest = F.col("value"), F.col("digest")
-    mask = 2**_HASH_PIECE_BITS - 1
-    pieces = (f"sum(shiftright(digest, {piece * _HASH_PIECE_BITS}) & {mask})" for piece in range(3))
+    summed, mask = f"xxhash64(digest, {ROW_ID})" if rowwise else "digest", 2**_HASH_PIECE_BITS - 1
+    pieces = (f"sum(shiftright({summed}, {piece * _HASH_PIECE_BITS}) & {mask})" for piece in range(3))
     facts = [F.expr(f"struct({', '.join(pieces)})"), F.min(digest) == F.max(digest)]
     if with_kinds:
         kind = parsed_kind(F.count(parse_grouped_number(value)), F.count(parse_date(value)), F.count("*"))
         facts += [kind, F.approx_count_distinct(digest, 0.1)]
-    cells = melt_clean_cells(rows, names).withColumn("digest", F.xxhash64(value))
+    cells = melt_clean_cells(rows, names, ROW_ID).withColumn("digest", F.xxhash64(value))
     found = {row[0]: Contents(*row[1:]) for row in cells.groupBy("position").agg(*facts).collect()}
     return {name: found.get(position, Contents()) for position, name in enumerate(names)}
 

@@ -2,18 +2,17 @@
 
 Spark's exact ``percentile`` gathers a column's distinct values in one task. Here each pass only builds a
 histogram with map-side aggregation, and the next pass looks inside the buckets that hold a wanted rank.
-A pass narrows a bucket 4,096-fold, so two or three passes settle even very large tables. A value that fills
-much of a column does no harm: its bucket has equal ends and is settled at once.
+A pass narrows a bucket 4,096-fold, so millions of values usually take two passes and billions three. A value
+that fills much of a column does no harm: its bucket has equal ends and is settled at once.
 """
 
 import math
-from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import constant
@@ -21,10 +20,14 @@ from emberline.operators.wide import melt
 
 BUCKETS_PER_DOUBLING = 16
 FAN_OUT = 4096
+# A bucket of at most this many values is counted value by value, which settles it.
+SMALL_BUCKET = 32_768
 
 # For estimates with ``percentile_approx``: ranks are off by at most one part in this many.
 SKETCH_ACCURACY = 5000
 
+_EXTENT = ("min(value) AS low", "max(value) AS high", "count(*) AS size")
+
 
 @dataclass
 class Ranked:
@@ -39,15 +42,19 @@ class Ranked:
             return None
         position = share * (self.count - 1)
         below, above = through(self.at[math.floor(position)]), through(self.at[math.ceil(position)])
+        # Halving first keeps the difference of two huge values finite.
         return below + (above / 2 - below / 2) * (position % 1) * 2
 
 
 class _Bucket(NamedTuple):
+    """A group's values from ``low`` to ``high``, and the ranks that are wanted among them."""
+
     group: int
-    first_rank: int
-    size: int
     low: float
     high: float
+    size: int
+    first_rank: int
+    wanted: list[int]
 
 
 def quantile_ranks(count: int, shares: Iterable[float]) -> set[int]:
@@ -62,33 +69,19 @@ def order_statistics(values: DataFrame, ranks: Callable[[int], Iterable[int]]) -
     a bigint. Null values are ignored. ``ranks`` gives the wanted ranks for a group of a given size.
     """
     values = values.toDF("group", "value").where("value IS NOT NULL")
-    magnitude = F.floor(F.log2(F.abs(F.col("value").cast("double"))) * BUCKETS_PER_DOUBLING)
-    found: dict[int, Ranked] = {}
-    searches: dict[_Bucket, list[int]] = {}
-    for group, histogram in _histograms(values, "group", F.signum("value"), magnitude).items():
+    found, buckets = {}, []
+    for group, histogram in _coarse_histograms(values).items():
         found[group] = Ranked(sum(size for _, _, size in histogram))
-        searches |= _settle(found[group], _buckets(group, 0, histogram), ranks(found[group].count))
-    while searches:
-        parents, searches = list(searches.items()), {}
-        histograms = _look_inside(values, [parent for parent, _ in parents])
-        for number, (parent, wanted) in enumerate(parents):
-            buckets = _buckets(parent.group, parent.first_rank, histograms[number])
-            searches |= _settle(found[parent.group], buckets, wanted)
+        buckets += _buckets(group, histogram, set(ranks(found[group].count)))
+    while buckets := list(_settle(found, buckets)):
+        buckets = _look_inside(values, buckets)
     return found
 
 
-def column_ranks(rows: DataFrame, names: Sequence[str], shares: Sequence[float]) -> dict[str, Ranked]:
-    """For each named column of finite numbers, the order statistics that its quantiles at ``shares`` need."""
-    found = order_statistics(melt(rows, names, "double"), lambda count: quantile_ranks(count, shares))
-    return {name: found.get(position, Ranked()) for position, name in enumerate(names)}
-
-
-def exact_quantiles(
-    rows: DataFrame, names: Sequence[str], shares: Sequence[float]
-) -> dict[str, list[float | None]]:
+def exact_quantiles(rows: DataFrame, names: Sequence[str], shares: Sequence[float]) -> dict[str, list[float | None]]:
     """The exact quantiles of each named column, all from the same passes. None for a column without values."""
-    ranked = column_ranks(rows, names, shares)
-    return {name: [ranked[name].quantile(share) for share in shares] for name in names}
+    found = order_statistics(melt(rows, names, "double"), lambda count: quantile_ranks(count, shares))
+    return {name: [found.get(at, Ranked()).quantile(share) for share in shares] for at, name in enumerate(names)}
 
 
 def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
@@ -96,47 +89,58 @@ def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float | No
     return {name: median for name, (median,) in exact_quantiles(rows, names, [0.5]).items()}
 
 
-def _histograms(values: DataFrame, owner: str, *slot: Column) -> dict[int, list[tuple]]:
-    """The ``(low, high, size)`` of each owner's occupied slots, in rising order."""
-    cells = values.groupBy(owner, *slot).agg(F.min("value"), F.max("value"), F.count("value"))
+def _coarse_histograms(values: DataFrame) -> dict[int, list[tuple]]:
+    """Each group's ``(low, high, size)`` per order of magnitude, of which doubles have only so many."""
+    magnitude = F.floor(F.log2(F.abs(F.col("value").cast("double"))) * BUCKETS_PER_DOUBLING)
     histograms = defaultdict(list)
-    for cell in cells.collect():
+    for cell in values.groupBy("group", F.signum("value"), magnitude).agg(*map(F.expr, _EXTENT)).collect():
         histograms[cell[0]].append(cell[-3:])
-    return {key: sorted(histogram) for key, histogram in histograms.items()}
+    return histograms
 
 
-def _buckets(group: int, first_rank: int, histogram: list[tuple]) -> list[_Bucket]:
-    buckets = []
-    for low, high, size in histogram:
-        buckets.append(_Bucket(group, first_rank, size, low, high))
+def _buckets(group: int, histogram: list[tuple], wanted: set[int]) -> Iterator[_Bucket]:
+    first_rank = 0
+    for low, high, size in sorted(histogram):
+        yield _Bucket(group, low, high, size, first_rank, [rank for rank in wanted if 0 <= rank - first_rank < size])
         first_rank += size
-    return buckets
 
 
-def _settle(ranked: Ranked, buckets: list[_Bucket], wanted: Iterable[int]) -> dict[_Bucket, list[int]]:
-    """Record the ranks that a bucket's ends give away, and return the others by bucket."""
-    unsettled = defaultdict(list)
-    for rank in wanted:
-        bucket = buckets[bisect_right(buckets, rank, key=lambda entry: entry.first_rank) - 1]
-        if rank == bucket.first_rank or bucket.low == bucket.high:
-            ranked.at[rank] = bucket.low
-        elif rank == bucket.first_rank + bucket.size - 1:
-            ranked.at[rank] = bucket.high
-        else:
-            unsettled[bucket].append(rank)
-    return unsettled
+def _settle(found: dict[int, Ranked], buckets: list[_Bucket]) -> Iterator[_Bucket]:
+    """Record the ranks that the buckets' ends give away, and yield the buckets that hide others."""
+    for bucket in buckets:
+        known = found[bucket.group].at
+        for rank in bucket.wanted:
+            if rank == bucket.first_rank or bucket.low == bucket.high:
+                known[rank] = bucket.low
+            elif rank == bucket.first_rank + bucket.size - 1:
+                known[rank] = bucket.high
+        if hidden := [rank for rank in bucket.wanted if rank not in known]:
+            yield bucket._replace(wanted=hidden)
 
 
-def _look_inside(values: DataFrame, parents: list[_Bucket]) -> dict[int, list[tuple]]:
-    """A histogram of at most ``FAN_OUT + 1`` slots for each parent; a small parent gets a slot per value."""
+def _look_inside(values: DataFrame, parents: list[_Bucket]) -> list[_Bucket]:
+    """Cut each parent into a bounded number of narrower buckets, and return those that hold a wanted rank."""
+    kind = dict(values.dtypes)["value"]
     by_group = defaultdict(list)
     for number, parent in enumerate(parents):
-        by_group[parent.group].append({"parent": number, **parent._asdict()})
-    kind = dict(values.dtypes)["value"]
-    entries = constant(
-        [{"key": group, "value": spans} for group, spans in by_group.items()],
-        f"array<struct<key:int, value:array<struct<parent:int, size:bigint, low:{kind}, high:{kind}>>>>",
+        by_group[parent.group].append({"number": number, **parent._asdict()})
+    spans = constant(
+        [{"key": group, "value": entries} for group, entries in by_group.items()],
+        f"array<struct<key:int, value:array<struct<number:int, low:{kind}, high:{kind}, size:bigint>>>>",
+    )
+    slot = F.expr(f"IF(size <= {SMALL_BUCKET}, value, floor((value - low) / (high - low) * {FAN_OUT}))")
+    children = (
+        values.select("value", F.inline(F.map_from_entries(spans)[F.col("group")]))
+        .where("value >= low AND value <= high")
+        .groupBy("number", slot)
+        .agg(*map(F.expr, _EXTENT))
+    )
+    facts = constant(
+        [parent._asdict() for parent in parents], "array<struct<group:int, first_rank:bigint, wanted:array<bigint>>>"
+    )
+    placed = children.withColumn("parent", facts[F.col("number")]).selectExpr(
+        "*", "parent.first_rank + sum(size) OVER (PARTITION BY number ORDER BY low) - size AS first_rank"
     )
-    inside = values.select("value", F.inline(F.map_from_entries(entries)[F.col("group")]))
-    slot = F.expr(f"IF(size <= {FAN_OUT}, value, floor((value - low) / (high - low) * {FAN_OUT}))")
-    return _histograms(inside.where("value >= low AND value <= high"), "parent", slot)
+    wanted = F.expr("filter(parent.wanted, it -> it >= first_rank AND it < first_rank + size)")
+    holding = placed.where(F.size(wanted) > 0).select("parent.group", "low", "high", "size", "first_rank", wanted)
+    return [_Bucket(*row) for row in holding.collect()]

@@ -1,11 +1,11 @@
 """JSON scoring requests: validating them, reading their features and writing their result documents."""
 
-from collections.abc import Mapping
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.columns import constant
+from emberline.functions.columns import constant, let
 from emberline.functions.documents import as_number, as_text, field, fields, is_object, json_text, with_document
 from emberline.operators.layout import FeatureLayout
 from emberline.operators.wide import unpack
@@ -61,35 +61,27 @@ def with_risk_features(parsed: DataFrame, layout: FeatureLayout) -> DataFrame:
     return unpack(rows, F.transform(fields("fields", texts), as_text), texts)
 
 
-def with_result_json(parsed: DataFrame, scores: Mapping[str, Column]) -> DataFrame:
-    """Add ``result_json``: the request's fields and then ``scores``, in a ``values`` envelope.
+def _in_document_order(request: Column) -> Column:
+    """A request's ``entries`` with ``col`` and ``col_N`` first, by number, and the others as they were ``sent``."""
+    entries = request["entries"]
 
-    ``col`` and ``col_N`` come first, by number; the other fields follow in the order they were sent.
-    """
-    sent_order = F.expr("json_object_keys(coalesce(get_json_object(body, '$.values'), body))")
-    given = F.col("_given")
-
-    def sortable(key: Column) -> Column:
-        is_numbered = key.rlike(r"\Acol_\d+\z")
-        number = F.when(key == "col", -1.0).when(is_numbered, F.substr(key, F.lit(5)).cast("double"))
-        sent_at = F.when(~is_numbered, F.array_position("_sent_order", key))
-        return F.struct(number.otherwise(float("inf")).alias("number"), sent_at.alias("at"), key.alias("key"))
-
-    keys = F.sort_array(F.transform(F.array_except(F.map_keys(given), F.lit(list(scores))), sortable))["key"]
-    values = F.map_from_arrays(
-        F.concat(F.col("_keys"), F.lit(list(scores))),
-        F.concat(
-            F.transform("_keys", lambda key: given[key]),
-            F.array(*(score.cast("variant") for score in scores.values())),
-        ),
-    )
-    document = F.when(F.col("problem").isNull(), json_text(F.struct(values.alias("values"))))
-    return (
-        parsed.withColumns({"_given": F.col("fields").try_cast("map<string,variant>"), "_sent_order": sent_order})
-        .withColumn("_keys", keys)
-        .withColumn("result_json", document)
-        .drop("_given", "_sent_order", "_keys")
+    def place(key: Column, at: Column) -> Column:
+        number = F.when(key == "col", -1.0).when(key.rlike(r"\Acol_\d+\z"), F.substr(key, F.lit(5)).cast("double"))
+        return F.struct(number.otherwise(math.inf), F.array_position(request["sent"], key), at.alias("at"))
+
+    return F.transform(F.sort_array(F.transform(entries["key"], place))["at"], lambda at: entries[at])
+
+
+def with_result_json(parsed: DataFrame, *scores: str) -> DataFrame:
+    """Add ``result_json``: a readable request's fields and then the columns ``scores``, in a ``values`` envelope."""
+    given = F.map_entries(F.col("fields").try_cast("map<string,variant>"))
+    request = F.struct(
+        F.filter(given, lambda entry: ~entry["key"].isin(*scores)).alias("entries"),
+        F.expr("json_object_keys(coalesce(get_json_object(body, '$.values'), body)) AS sent"),
     )
+    added = [F.struct(F.lit(name).alias("key"), F.col(name).cast("variant").alias("value")) for name in scores]
+    values = F.map_from_entries(F.concat(let(request, _in_document_order), F.array(added)))
+    return parsed.withColumn("result_json", F.when(F.isnull("problem"), json_text(F.struct(values.alias("values")))))
 
 
 def outcomes(scored: DataFrame, *scores: str) -> DataFrame:

@@ -96,7 +96,8 @@ def key_of(value: str, key: str) -> str:
 
 def segment(p_churn: str) -> str:
     """The churn segment of a probability."""
-    return f"CASE WHEN {p_churn} >= 0.7 THEN 'High' WHEN {p_churn} >= 0.4 THEN 'Mid' WHEN {p_churn} < 0.4 THEN 'Low' END"
+    return f"""
+        CASE WHEN {p_churn} >= 0.7 THEN 'High' WHEN {p_churn} >= 0.4 THEN 'Mid' WHEN {p_churn} < 0.4 THEN 'Low' END"""
 
 
 def level(score: str) -> str:

@@ -23,7 +23,8 @@ _POLICY_FEATURES = f"""
     ),
     learned AS (
         SELECT feature, median(plausible) AS middle,
-            CASE WHEN feature IN ('total_premium_paid', 'avg_claim_amount') THEN quantile_cont(plausible, [0.005, 0.995])
+            CASE WHEN feature IN ('total_premium_paid', 'avg_claim_amount')
+                    THEN quantile_cont(plausible, [0.005, 0.995])
                 WHEN feature = 'days_since_first_policy' THEN [-1825, 18250]
                 WHEN feature LIKE 'days%' THEN [-1825, 1825] END AS bounds
         FROM features WHERE is_current GROUP BY feature
@@ -49,7 +50,8 @@ CASE_REASONS = f"""
         FROM (SELECT DISTINCT * FROM case_requests WHERE kind = 'churn')
     ),
     asked AS (
-        SELECT *, unnest({texts(CHURN_FEATURES)}) AS feature, unnest({texts(_FIELDS)}) AS name, unnest(range(8)) AS place
+        SELECT *, unnest({texts(CHURN_FEATURES)}) AS feature, unnest({texts(_FIELDS)}) AS name,
+            unnest(range(8)) AS place
         FROM requests WHERE list_has_all(json_keys(fields), {texts(_FIELDS)})
     ),
     given AS (

@@ -110,7 +110,8 @@ MODEL_READY_CELLS = f"""
         IF(kind = 'numeric', coalesce(number, middle), NULL) AS number_value,
         IF(kind = 'date', coalesce(moment, commonest), NULL) AS date_value,
         IF(kind IN ('category', 'text'), coalesce(cell, 'Missing'), NULL) AS text_value,
-        CASE kind WHEN 'numeric' THEN number IS NULL WHEN 'date' THEN moment IS NULL ELSE cell IS NULL END AS was_filled,
+        CASE kind WHEN 'numeric' THEN number IS NULL WHEN 'date' THEN moment IS NULL
+            ELSE cell IS NULL END AS was_filled,
         risk_class
     FROM clipped
     JOIN fills USING (feature) JOIN kinds USING (feature) JOIN classes USING (row_no)

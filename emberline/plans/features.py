@@ -10,7 +10,7 @@ from emberline.functions.columns import name_at, quote, sql_literal
 from emberline.functions.text import collapse_spaces, tidy
 from emberline.operators import repair, requests, vocabulary
 from emberline.operators.labels import labelled
-from emberline.operators.layout import RISK_LAYOUT, as_moments, as_numbers, date_evidence, with_calendar
+from emberline.operators.layout import RISK_LAYOUT, as_moments, as_numbers, text_evidence, with_calendar
 from emberline.operators.preparation import Encoding, Preparation, Scaling
 from emberline.operators.quantiles import exact_medians
 from emberline.operators.wide import map_texts, melt, per_column, with_expressions
@@ -38,7 +38,7 @@ def feature_detect_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which text features hold dates, judged on the labelled rows."""
     cases = read_table(spark, data_dir, "risk_cases")
     texts = [name for name, kind in cases.dtypes if kind == "string" and name in RISK_LAYOUT.features]
-    return date_evidence(labelled(cases), texts)
+    return text_evidence(labelled(cases), texts).drop("is_number")
 
 
 def feature_expand_dates(spark: SparkSession, data_dir: str) -> DataFrame:

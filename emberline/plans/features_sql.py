@@ -88,7 +88,8 @@ CALENDAR_FEATURES = f"""
 NARROW_TYPES = f"""
     WITH {CASE_CELLS},
     extremes AS (
-        SELECT feature, min(number) AS min_value, max(number) AS max_value, bool_and(number = floor(number)) AS is_whole,
+        SELECT feature, min(number) AS min_value, max(number) AS max_value,
+            bool_and(number = floor(number)) AS is_whole,
             bool_and(coalesce(abs(number - try_cast(number AS FLOAT)::DOUBLE) <= 0.0005, number IS NULL)) AS fits_float
         FROM numbers GROUP BY feature
     )
@@ -124,7 +125,8 @@ INDICATORS = f"""
     FROM categories LEFT JOIN seen USING (feature, category) GROUP BY row_no"""
 
 STANDARDIZED_NUMBERS = f"""
-    WITH {CASE_CELLS}, {_scaled("numbers")} SELECT row_no, {widen(RISK_NUMBERS, "number")} FROM scaled GROUP BY row_no"""
+    WITH {CASE_CELLS}, {_scaled("numbers")}
+    SELECT row_no, {widen(RISK_NUMBERS, "number")} FROM scaled GROUP BY row_no"""
 
 ASSEMBLED_FEATURES = f"""
     WITH {CASE_CELLS}, {_CALENDAR}, {_COUNTS}, {_capped(500)}, {_scaled("(FROM numbers UNION ALL FROM calendar)")}
@@ -136,7 +138,8 @@ REQUEST_FEATURES = f"""
     WITH {CASE_CELLS}, {_COUNTS}, {_REQUEST_FIELDS},
     medians AS (SELECT feature, median(number) AS middle FROM numbers WHERE is_labelled GROUP BY feature),
     typed AS (
-        SELECT request_id, feature, IF(json_type(value) = 'NULL', 0, coalesce({as_number("value")}, middle, 0)) AS number,
+        SELECT request_id, feature,
+            IF(json_type(value) = 'NULL', 0, coalesce({as_number("value")}, middle, 0)) AS number,
             {moment("cell")} AS moment,
             IF(EXISTS (FROM known WHERE known.feature = given.feature AND category = cell), cell, 'Missing') AS category
         FROM given LEFT JOIN medians USING (feature)

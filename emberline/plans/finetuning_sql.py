@@ -4,7 +4,8 @@ from emberline.plans.cells_sql import WORD
 
 PROMPT_LENGTHS = f"""
     WITH prompts AS (
-        SELECT messages[:coalesce(list_position([it.role FOR it IN messages], 'assistant') - 1, len(messages))] AS asked,
+        SELECT list_position([it.role FOR it IN messages], 'assistant') AS answer_at,
+            messages[:coalesce(answer_at - 1, len(messages))] AS asked,
             coalesce(list_sum([length(it.content) FOR it IN asked]), 0)::BIGINT AS size,
             coalesce(list_sum([len(regexp_extract_all(it.content, '{WORD}')) FOR it IN asked]), 0) AS words
         FROM chat_examples

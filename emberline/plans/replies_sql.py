@@ -34,8 +34,15 @@ OUTER_VERDICTS = f"WITH {JUDGED_REPLIES} SELECT reply_id, status, json_text, sum
 
 BALANCED_VERDICTS = f"WITH {_TAILS}, {_BALANCED}, {_JUDGED} SELECT reply_id, status, json_text, summary FROM judged"
 
-_KEY_TYPES = {"summary": "VARCHAR", "retention_plan": "ARRAY", "underwriting_notes": "ARRAY", "cx_message_short": "VARCHAR"}
-_FAULTS = ", ".join(f"IF(json_type({key_of('advice', key)}) = '{kind}', NULL, '{key}')" for key, kind in _KEY_TYPES.items())
+_KEY_TYPES = {
+    "summary": "VARCHAR",
+    "retention_plan": "ARRAY",
+    "underwriting_notes": "ARRAY",
+    "cx_message_short": "VARCHAR",
+}
+_FAULTS = ", ".join(
+    f"IF(json_type({key_of('advice', key)}) = '{kind}', NULL, '{key}')" for key, kind in _KEY_TYPES.items()
+)
 
 SCHEMA_VERDICTS = f"""
     WITH {JUDGED_REPLIES},

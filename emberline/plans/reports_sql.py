@@ -62,7 +62,8 @@ FILE_REPORTS = rf"""
 
 FILE_AUDIT = f"""
     WITH {TYPED_LINES}
-    SELECT file_name, count(*) FILTER (status = 'skipped') AS n_skipped, count(*) FILTER (status = 'report') AS n_reports,
+    SELECT file_name, count(*) FILTER (status = 'skipped') AS n_skipped,
+        count(*) FILTER (status = 'report') AS n_reports,
         count(*) FILTER (status = 'bad') AS n_bad, min(line_no) FILTER (status = 'bad') AS first_bad_line_no,
         n_bad = 0 AS passes_strict, count(customer_id) AS n_keyed,
         count(*) FILTER (customer_id IN (SELECT customer_id FROM churn_scores)) AS n_matched

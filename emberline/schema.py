@@ -8,6 +8,7 @@ N_CLASSES = 10
 RISK_CLASSES = tuple(range(1, N_CLASSES + 1))
 RAW_TARGET = "risk_score"
 RISK_TARGET = "target_risk_class"
+SCORE_FIELD = "risk_class_score"
 
 # The risk archive's features, named by position, and the positions that hold dates and categories.
 RISK_FEATURES = ("col", *(f"col_{number}" for number in range(1, 52)))

@@ -21,7 +21,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Spark reads both an absent cell and this text as null. A noncharacter keeps a quoted "" apart from null.
-_NEVER_A_CELL = "￿"
+_NEVER_A_CELL = "\uffff"
 
 
 def file_format(spark: SparkSession, path: str) -> str:
@@ -58,10 +58,9 @@ def read_csv(
     """
     storage.require_paths(spark, "input", path)
     first_line = spark.read.text(path, lineSep="\n").first()
-    options = _CSV_DIALECT | {"multiLine": multiline, "mode": "FAILFAST", "nullValue": _NEVER_A_CELL}
-    if not (first_line and first_line.value.endswith("\r")):
-        # Naming the line end stops the parser from rewriting line breaks inside quoted cells.
-        options["lineSep"] = "\n"
+    # Naming the line end stops the parser from rewriting line breaks inside quoted cells.
+    line_end = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    options = dict(_CSV_DIALECT, multiLine=multiline, lineSep=line_end, mode="FAILFAST", nullValue=_NEVER_A_CELL)
     header = [title.removeprefix(BYTE_ORDER_MARK) for title in spark.read.options(**options).csv(path).columns]
     names = list(names or header)
     if len(names) != len(header):

@@ -7,8 +7,8 @@ from emberline.functions.documents import as_integer, field, with_document
 from emberline.functions.names import require_columns
 from emberline.functions.numbers import parse_number
 from emberline.functions.text import drop_byte_order_mark, trim
-from emberline.operators.reports import parse_report_lines, report_file_entries, typed_reports
 from emberline.operators.ordering import number_rows
+from emberline.operators.reports import parse_report_lines, report_file_entries, typed_reports
 from emberline.schema import CHURN_LABEL, CUSTOMER_FIELD, SCHEMAS
 from emberline.sources.files import file_format, number_file_rows, read_csv_or_table
 from emberline.sources.tables import materialize
@@ -55,6 +55,12 @@ def read_requests(spark: SparkSession, path: str, kind: str, id_column: str = "r
     )
 
 
+def read_results(spark: SparkSession, risk_path: str, churn_path: str) -> DataFrame:
+    """The result documents of the risk and the churn scorer, as one table of messages."""
+    risk = read_requests(spark, risk_path, "risk", "message_id")
+    return risk.unionByName(read_requests(spark, churn_path, "churn", "message_id"))
+
+
 def read_chats(spark: SparkSession, path: str) -> DataFrame:
     """Chats from a table or from JSON lines. Lines without an ``example_id`` are numbered in reading order.
 

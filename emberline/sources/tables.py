@@ -34,14 +34,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def is_worth_spreading(spark: SparkSession, file: str) -> bool:
+    """Whether a lone file is too small to split by itself, yet large enough to keep one task busy."""
+    return WORTH_SPREADING_BYTES <= storage.size_in_bytes(spark, file) <= ROW_GROUP_BYTES
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows that come from one modest file out over all cores, ahead of much work per row.
 
     Larger inputs split by themselves and are never shuffled for this.
     """
+    # The list stays in the JVM: a large table has far too many files to fetch their names one by one.
     spark, files = rows.sparkSession, rows._jdf.inputFiles()
-    size = storage.size_in_bytes(spark, unquote(files[0])) if len(files) == 1 else 0
-    if WORTH_SPREADING_BYTES <= size <= ROW_GROUP_BYTES:
+    if len(files) == 1 and is_worth_spreading(spark, unquote(files[0])):
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 

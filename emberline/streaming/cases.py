@@ -7,11 +7,11 @@ from emberline.functions.numbers import finite
 from emberline.functions.scores import churn_segment
 from emberline.operators import blocks
 from emberline.operators.requests import rejected
-from emberline.operators.voting import gather_voters, is_usable, vote_on_complete
+from emberline.operators.voting import VOTERS, gather_voters, is_usable, vote_on_complete
 from emberline.schema import CHURN_FEATURES, ROW_ID
 from emberline.sources.storage import output_folder
 from emberline.sources.stored_table import StoredTable
-from emberline.streaming.runner import Pace, read_stream, run_stream
+from emberline.streaming.runner import Pace, is_news, read_stream, run_stream, with_arrival
 
 
 def _last_score_and_count(rows: DataFrame) -> DataFrame:
@@ -42,18 +42,19 @@ def stream_latest_churn_scores(
 def stream_vote(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
     """Append each case's vote to a stored table as soon as its third voter has arrived; return that table.
 
-    Waiting cases are held in the stream's state. Repeated rows are dropped ahead of it, so a case is updated
-    at most once per voter and is complete in exactly one update.
+    Waiting cases are held in the stream's state. A case is passed on only by the batch that brings its last
+    voter for the first time, so repeated rows never repeat a vote.
     """
     out = output_folder(spark, out_dir, "stream-vote")
-    usable = read_stream(spark, data_dir, "voter_scores", pace).where(is_usable())
-    gathered = gather_voters(usable.dropDuplicates(["case_id", "model_no"]), F.max("scored_at").alias("decided_at"))
+    usable = with_arrival(read_stream(spark, data_dir, "voter_scores", pace).where(is_usable()))
+    has_new_voter = F.greatest(*(is_news(F.col("model_no") == voter) for voter in VOTERS))
+    gathered = gather_voters(usable, F.max("scored_at").alias("decided_at"), has_new_voter.alias("has_new_voter"))
 
     def decide(batch: DataFrame) -> DataFrame:
         return vote_on_complete(batch).select("case_id", "risk_class", "agreement", "confidence", "decided_at")
 
     votes = StoredTable(spark, f"{out}/votes")
-    run_stream(gathered, {votes: decide}, out, pace, output_mode="update")
+    run_stream(gathered.where("has_new_voter"), {votes: decide}, out, pace)
     return votes.read()
 
 

@@ -27,5 +27,6 @@ PAIRED_RESULTS = f"""
         {as_number(key_of("risk.fields", "risk_class_score"))} AS risk_score, {level("risk_score")} AS risk_level,
         {as_text(key_of("risk.fields", "col_44"))} AS coverage,
         coalesce({as_number(key_of("churn.fields", "p_churn"))}, 0) AS p_churn,
-        IF('churn_segment' IN json_keys(churn.fields), {as_text(key_of("churn.fields", "churn_segment"))}, '') AS segment
+        CASE WHEN 'churn_segment' IN json_keys(churn.fields) THEN {as_text(key_of("churn.fields", "churn_segment"))}
+            ELSE '' END AS segment
     FROM latest risk JOIN latest churn USING (case_id) WHERE risk.kind = 'risk' AND churn.kind = 'churn'"""

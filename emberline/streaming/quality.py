@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import name_at, pack
-from emberline.operators.keys import keep_latest
+from emberline.operators.keys import add_up
 from emberline.operators.profile import clean_cells
 from emberline.operators.replies import with_advice
 from emberline.operators.wide import for_every_column
 from emberline.schema import EXPORT_COLUMNS
 from emberline.sources.storage import output_folder
 from emberline.sources.stored_table import StoredTable
-from emberline.streaming.runner import Pace, read_stream, run_stream
+from emberline.streaming.runner import Pace, first_arrivals, read_stream, run_stream
 
 _REPLY_STATUSES = ("ok", "invalid", "incomplete", "no_object")
 
@@ -32,8 +32,14 @@ def _count_cells(batch: DataFrame) -> DataFrame:
     return cells.withColumn("raw", F.expr("_raw[position]")).selectExpr("position", *counts)
 
 
-def _add_cell_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("position").agg(*(F.sum(name).alias(name) for name in _CELL_COUNTS))
+def _count_replies(batch: DataFrame) -> DataFrame:
+    return batch.selectExpr(
+        "date(finished_at) AS reply_day",
+        "model",
+        *(f"bigint(status = '{status}') AS n_{status}" for status in _REPLY_STATUSES),
+        "bigint(finish_reason <=> 'length') AS n_cut",
+        "coalesce(token_count, 0L) AS total_tokens",
+    )
 
 
 def stream_export_cleaning(
@@ -42,7 +48,7 @@ def stream_export_cleaning(
     """Append cleaned export rows to a stored table, and return running counts of what cleaning changed."""
     out = output_folder(spark, out_dir, "stream-export-cleaning")
     raw = read_stream(spark, data_dir, "risk_export", pace).withColumn("_raw", pack(EXPORT_COLUMNS, "string"))
-    counts = StoredTable(spark, f"{out}/cell_counts", _add_cell_counts)
+    counts = StoredTable(spark, f"{out}/cell_counts", partial(add_up, keys=["position"]))
     routes = {StoredTable(spark, f"{out}/cleaned"): lambda batch: batch.drop("_raw"), counts: _count_cells}
     run_stream(clean_cells(raw, EXPORT_COLUMNS), routes, out, pace)
     totals = for_every_column(counts.read(), EXPORT_COLUMNS).fillna(0)
@@ -54,21 +60,9 @@ def stream_reply_quality(
 ) -> DataFrame:
     """Keep, per day and language model, how many replies hold valid JSON and how the others fail."""
     out = output_folder(spark, out_dir, "stream-reply-quality")
-    judged = with_advice(read_stream(spark, data_dir, "advisor_replies", pace)).selectExpr(
-        "reply_id", "date(finished_at) AS reply_day", "model", "status", "finish_reason", "token_count"
-    )
-    daily = (
-        judged.dropDuplicates(["reply_id"])
-        .groupBy("reply_day", "model")
-        .agg(
-            *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in _REPLY_STATUSES),
-            F.expr("count_if(finish_reason = 'length') AS n_cut"),
-            F.expr("sum(coalesce(token_count, 0)) AS total_tokens"),
-            F.count("*").alias("n_replies"),
-        )
+    judged = with_advice(read_stream(spark, data_dir, "advisor_replies", pace)).select(
+        "reply_id", "finished_at", "model", "status", "finish_reason", "token_count"
     )
-    # A day's running totals only grow, so the row with the most replies is the current one.
-    current = partial(keep_latest, keys=["reply_day", "model"], order=["n_replies"])
-    table = StoredTable(spark, f"{out}/daily_quality", current)
-    run_stream(daily, {table: lambda batch: batch}, out, pace, output_mode="update")
-    return table.read().drop("n_replies")
+    daily = StoredTable(spark, f"{out}/daily_quality", partial(add_up, keys=["reply_day", "model"]))
+    run_stream(first_arrivals(judged, "reply_id"), {daily: _count_replies}, out, pace)
+    return daily.read()

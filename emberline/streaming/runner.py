@@ -4,12 +4,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.schema import SCHEMAS
 from emberline.sources import storage
 from emberline.sources.stored_table import Routes, merge_together
-from emberline.sources.tables import table_path
+from emberline.sources.tables import is_worth_spreading, table_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,14 +32,38 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     """The files of a table as a stream with the table's declared schema."""
     path = table_path(data_dir, name)
     storage.require_paths(spark, "input table", path)
-    if storage.is_file(spark, path):
-        # A stream source must be a folder or a pattern, so a lone file is named by a pattern.
-        path = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
+    if not storage.is_file(spark, path):
+        return reader.parquet(path)
+    # A stream source must be a folder or a pattern, so a lone file is named by a pattern.
+    rows = reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_worth_spreading(spark, path) else rows
 
 
-def run_stream(rows: DataFrame, routes: Routes, out_dir: str, pace: Pace, *, output_mode: str = "append") -> None:
-    """Merge each micro-batch of ``rows`` into the tables of ``routes``.
+def with_arrival(rows: DataFrame) -> DataFrame:
+    """Stamp each row with the time of its micro-batch. Spark logs that time, so a replayed batch keeps it."""
+    return rows.withColumn("_arrival", F.current_timestamp())
+
+
+def is_news(condition: Column) -> Column:
+    """Aggregate over stamped rows: did the group's first row that meets ``condition`` come with this batch?"""
+    return F.min(F.when(condition, F.col("_arrival"))) == F.max("_arrival")
+
+
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's row once, in the batch that first brings it, however late its copies come.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to its key's task. This aggregation merges the copies
+    within each task first, so a row that is delivered a great many times overloads none.
+    """
+    merged = with_arrival(rows).groupBy(key).agg(
+        F.first(F.struct(*rows.columns)).alias("row"), is_news(F.lit(True)).alias("is_news")
+    )
+    return merged.where("is_news").select("row.*")
+
+
+def run_stream(rows: DataFrame, routes: Routes, out_dir: str, pace: Pace) -> None:
+    """Merge the new or changed ``rows`` of each micro-batch into the tables of ``routes``.
 
     A batch is delivered under its number. If Spark replays it after a stop, the tables that have it skip it.
     """
@@ -54,7 +79,7 @@ def run_stream(rows: DataFrame, routes: Routes, out_dir: str, pace: Pace, *, out
     for table, pick in routes.items():
         table.create(pick(rows))
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(deliver).trigger(**trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(deliver).trigger(**trigger)
     with _state_on_disk(rows.sparkSession):
         query = writer.start(checkpointLocation=f"{out_dir}/checkpoint")
     try:

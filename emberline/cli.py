@@ -18,7 +18,8 @@ from emberline.models.churn import DEFAULT_RECIPE, RECIPES
 from emberline.operators.cleaning import clean_export
 from emberline.operators.repair import CAP_SHARES
 from emberline.operators.retention import DEFAULT_POLICY, RetentionPolicy
-from emberline.plans import churn_scoring, churn_training, export, finetuning, prompts, risk_scoring, risk_training
+from emberline.plans import churn_scoring, churn_training, export, finetuning, prompts, risk_scoring
+from emberline.plans.risk_training import QUICK_SEARCH, TRAINERS, train_risk
 from emberline.schema import AS_OF, CUSTOMER_FIELD, EXPORT_COLUMNS, ROW_ID
 from emberline.sources import inputs
 from emberline.sources.files import read_csv_or_table
@@ -83,9 +84,9 @@ def _clean_export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train_risk(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and save a risk model, in a new folder for each run."""
     run_dir = f"{args.output}/{args.kind}-{datetime.now(UTC):%Y%m%d-%H%M%S}"
-    space = replace(risk_training.QUICK_SEARCH, n_trials=args.trials, max_rounds=args.trial_rounds)
+    space = replace(QUICK_SEARCH, n_trials=args.trials, min_gain=args.min_gain)
     options = {"space": space} if args.kind in _SEARCHING_KINDS else {}
-    risk_training.train_risk(read_csv_or_table(spark, args.input), args.kind, run_dir, target=args.target, **options)
+    train_risk(read_csv_or_table(spark, args.input), args.kind, run_dir, target=args.target, **options)
     log.info("saved %s/model", run_dir)
 
 
@@ -179,10 +180,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--only-true-copies", action="store_true", help="keep columns that hold the same values in other rows")
 
     add = command(_train_risk, "input")
-    add("--kind", choices=list(risk_training.TRAINERS), default="ensemble")
+    add("--kind", choices=list(TRAINERS), default="ensemble")
     add("--target", **target)
-    add("--trials", type=int, default=risk_training.QUICK_SEARCH.n_trials, help=f"for {' and '.join(_SEARCHING_KINDS)}")
-    add("--trial-rounds", type=int, default=risk_training.QUICK_SEARCH.max_rounds, help="the most trees in a trial")
+    add("--trials", type=int, default=QUICK_SEARCH.n_trials, help=f"for {' and '.join(_SEARCHING_KINDS)}")
+    add("--min-gain", type=float, default=QUICK_SEARCH.min_gain, help="these stop once a round gains a smaller share")
 
     command(_score_risk, "input", "model")
     command(_answer_risk, "input", "model")

@@ -17,7 +17,7 @@ _DATE = rf"\A{SPACE}*+{_YEAR}([-/])\d\d?\1\d\d?(?:[ T]{_TIME})?{SPACE}*+\z"
 def parse_date(text: Column) -> Column:
     """The moment written as ``Y-M-D`` or ``Y/M/D`` with an optional ``HH:MM:SS``, else null."""
     dashed = F.replace(trim_for_cast(text), F.lit("/"), F.lit("-"))
-    return F.when(text.rlike(_DATE), dashed.try_cast("timestamp_ntz"))
+    return F.when((F.octet_length(text) >= len("2000-1-1")) & text.rlike(_DATE), dashed.try_cast("timestamp_ntz"))
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -43,7 +43,8 @@ PLACEHOLDERS = frozenset(
     [*CSV_NULL_TOKENS, *TYPED_NULL_TOKENS, *map(str.upper, TYPED_NULL_TOKENS), *map(str, SENTINEL_NUMBERS)]
 )
 
-_WORD = f"[^{SPACE}{INVISIBLE_MARKS}]++"
+# Two plain ranges without white space or marks. They cover Latin and Arabic script and are quick to test.
+_WORD = r"[!-~\xa1-\x{167f}]++"
 _ALREADY_TIDY = rf"\A{_WORD}(?: {_WORD})*+\z"
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from emberline.execution import run_together
-from emberline.functions.columns import quote, sql_literal
+from emberline.functions.columns import name_at, quote, sql_literal
 from emberline.functions.dates import parse_date
 from emberline.functions.names import TARGET_NAMES, find_column, unique_ascii_names
 from emberline.functions.numbers import parse_grouped_number, parse_risk_class
@@ -98,20 +98,23 @@ class CleanedExport:
 
     def cells(self) -> DataFrame:
         """One row per model-ready feature cell, with its value in the column for its kind."""
-        slots = {"numeric": "double", "date": "timestamp_ntz", "text": "string"}
-        entries = []
-        for name, kind in self.kinds.items():
-            filled = f"coalesce({quote(name)}, {sql_literal(self.fills[name])})"
-            values = ", ".join(f"CAST({filled if kind == slot else 'NULL'} AS {slots[slot]})" for slot in slots)
-            entries.append(f"struct({sql_literal(name)}, {values}, {quote(name)} IS NULL)")
-        cell = (
-            "column_name:string, number_value:double, date_value:timestamp_ntz, text_value:string, "
-            "was_filled:boolean"
+        return (
+            self._cells_of("numeric", "number_value", "double")
+            .unionByName(self._cells_of("date", "date_value", "timestamp_ntz"), allowMissingColumns=True)
+            .unionByName(self._cells_of("text", "text_value", "string"), allowMissingColumns=True)
+            .select(ROW_ID, "column_name", "number_value", "date_value", "text_value", "was_filled", "risk_class")
         )
-        return self.cleaned.selectExpr(
+
+    def _cells_of(self, kind: str, value_column: str, value_type: str) -> DataFrame:
+        names = [name for name in self.kinds if self.kinds[name] == kind]
+        fills = ", ".join(sql_literal(self.fills[name]) for name in names)
+        rated = self.cleaned.withColumn("_class", F.expr(f"int({quote(self.target) if self.target else 'NULL'})"))
+        return melt(rated, names, value_type, ROW_ID, "_class").select(
             ROW_ID,
-            f"inline(CAST(array({', '.join(entries)}) AS array<struct<{cell}>>))",
-            f"int({quote(self.target) if self.target else 'NULL'}) AS risk_class",
+            name_at(names, F.col("position")).alias("column_name"),
+            F.expr(f"coalesce(value, CAST(array({fills}) AS array<{value_type}>)[position]) AS {value_column}"),
+            F.isnull("value").alias("was_filled"),
+            F.col("_class").alias("risk_class"),
         )
 
 
@@ -148,13 +151,11 @@ def clean_export(
     typed = map_texts(typed, [target] if target else [], tidy, parse_risk_class)
     typed = materialize(profile.clean_cells(typed, texts))
 
-    # Columns whose sketch is far above the limit are spared an exact distinct count.
-    few_valued = [name for name in texts if contents[name].distinct_estimate <= 4 * profile.MAX_CATEGORIES]
     quantiles, modes, categorical = run_together(
         spark,
         lambda: exact_quantiles(typed, numbers, [*cap_shares, 0.5]),
         lambda: repair.most_frequent_moments(typed, dates),
-        lambda: _categorical_columns(typed, few_valued),
+        lambda: _categorical_columns(typed, texts),
     )
     bounds = {name: [low, high] for name, (low, high, _) in quantiles.items()}
     fills = {name: median for name, (_, _, median) in quantiles.items()} | modes | dict.fromkeys(texts, MISSING)
@@ -170,6 +171,8 @@ def _without_typed_sentinels(raw: DataFrame) -> DataFrame:
 
 
 def _categorical_columns(typed: DataFrame, names: Sequence[str]) -> list[str]:
-    counts = melt(typed, names, "string").groupBy("position", "value").count()
-    verdicts = counts.groupBy("position").agg(profile.is_categorical(F.count("value"), F.sum("count")))
+    """The text columns with few distinct values. Hashes are counted, so that long notes are never shuffled."""
+    digest = F.expr("IF(value IS NULL, NULL, xxhash64(value)) AS digest")
+    counts = melt(typed, names, "string").groupBy("position", digest).count()
+    verdicts = counts.groupBy("position").agg(profile.is_categorical(F.count("digest"), F.sum("count")))
     return [names[position] for position, is_category in sorted(verdicts.collect()) if is_category]

@@ -58,7 +58,6 @@ class Contents:
     fingerprint: tuple = ()
     is_constant: bool = True
     kind: str = "text"
-    distinct_estimate: int = 0
 
 
 def column_contents(
@@ -73,8 +72,7 @@ def column_contents(
     pieces = (f"sum(shiftright({summed}, {piece * _HASH_PIECE_BITS}) & {mask})" for piece in range(3))
     facts = [F.expr(f"struct({', '.join(pieces)})"), F.min(digest) == F.max(digest)]
     if with_kinds:
-        kind = parsed_kind(F.count(parse_grouped_number(value)), F.count(parse_date(value)), F.count("*"))
-        facts += [kind, F.approx_count_distinct(digest, 0.1)]
+        facts.append(parsed_kind(F.count(parse_grouped_number(value)), F.count(parse_date(value)), F.count("*")))
     cells = melt_clean_cells(rows, names, ROW_ID).withColumn("digest", F.xxhash64(value))
     found = {row[0]: Contents(*row[1:]) for row in cells.groupBy("position").agg(*facts).collect()}
     return {name: found.get(position, Contents()) for position, name in enumerate(names)}

@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.columns import constant, name_at, quote, sql_literal
+from emberline.functions.columns import constant, name_at, pack, quote, sql_literal
 from emberline.functions.text import SENTINEL_NUMBERS
 from emberline.operators.quantiles import SKETCH_ACCURACY
-from emberline.operators.wide import melt, per_column, with_expressions
+from emberline.operators.wide import melt, per_column, unpack, with_expressions
 
 CAP_SHARES = (0.01, 0.99)
 
@@ -27,11 +27,12 @@ def null_sentinels(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def clip(rows: DataFrame, bounds: Mapping[str, Sequence[float | None]]) -> DataFrame:
     """Clip each named column to its ``(low, high)``. Nulls stay null, and a None bound clips nothing."""
-    expressions = {}
-    for name, pair in bounds.items():
-        column, (low, high) = quote(name), map(sql_literal, pair)
-        expressions[name] = f"IF({column} < {low}, {low}, IF({column} > {high}, {high}, {column}))"
-    return with_expressions(rows, expressions)
+
+    def clipped(value: Column, ends: Column) -> Column:
+        return F.when(value < ends[0], ends[0]).when(value > ends[1], ends[1]).otherwise(value)
+
+    table = constant(list(bounds.values()), "array<array<double>>")
+    return unpack(rows, F.zip_with(pack(bounds, "double"), table, clipped), list(bounds))
 
 
 def fill(rows: DataFrame, fills: Mapping[str, float | str | datetime | None]) -> DataFrame:

@@ -4,6 +4,7 @@ A feature may have nearly one value per row. Full vocabularies therefore stay ta
 capped ones have a known size and become literals.
 """
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -55,15 +56,14 @@ def without_unseen(rows: DataFrame, counts: DataFrame, names: Sequence[str], id_
 def capped_vocabulary(counts: DataFrame, names: Sequence[str], cap: int) -> DataFrame:
     """The vocabularies of :meth:`CategoryCoder.capped` as a table, with the rows that take each code."""
     coder = CategoryCoder.capped(counts, names, cap)
-    vocabulary = F.get(coder.literal(), F.col("position"))
-    taken = counts.groupBy("position", _code(F.col("category"), vocabulary).alias("code")).agg(
-        F.sum("n_rows").alias("n_rows")
-    )
+    position, vocabularies = F.col("position"), constant(list(coder.vocabularies.values()), "array<array<string>>")
+    code = _code(F.col("category"), coder.lookups()[position]).alias("code")
+    taken = counts.groupBy(position, code).agg(F.sum("n_rows").alias("n_rows"))
     by_feature = taken.groupBy("position").agg(
         F.map_from_entries(F.collect_list(F.struct("code", "n_rows"))).alias("taken")
     )
     entries = for_every_column(by_feature, names).select(
-        "position", "taken", F.posexplode(vocabulary["values"]).alias("code", "category")
+        "position", "taken", F.posexplode(vocabularies[position]).alias("code", "category")
     )
     return entries.select(
         name_at(names, F.col("position")).alias("feature"),
@@ -115,31 +115,36 @@ class CategoryCoder:
             for name, values in self.vocabularies.items()
         ]
 
-    def literal(self) -> Column:
-        """The vocabularies as one array, each with the code of its missing token."""
-        entries = [
-            values and {"values": values, "missing": values.index(MISSING)}
-            for values in self.vocabularies.values()
-        ]
-        return constant(entries, "array<struct<values:array<string>, missing:int>>")
+    def lookups(self) -> Column:
+        """A :func:`_lookup` for each feature that has a vocabulary, as one array."""
+        entries = [values and _lookup(values) for values in self.vocabularies.values()]
+        return constant(entries, "array<struct<buckets:array<map<string,int>>, missing:int>>")
 
     def codes(self) -> Column:
         """The codes of a row's tidy category columns. Null and unknown values count as missing."""
 
-        def code(value: Column, vocabulary: Column) -> Column:
+        def code(value: Column, lookup: Column) -> Column:
             value = F.coalesce(value, F.lit(MISSING))
-            return F.when(vocabulary.isNull(), hash_bin(value, HASH_BINS)).otherwise(_code(value, vocabulary))
+            return F.when(lookup.isNull(), hash_bin(value, HASH_BINS)).otherwise(_code(value, lookup))
 
-        return F.zip_with(pack(self.vocabularies, "string"), self.literal(), code)
+        return F.zip_with(pack(self.vocabularies, "string"), self.lookups(), code)
 
     def indicators(self) -> Column:
         """The name of the one indicator that is set for each feature of a row."""
         return F.zip_with(constant(self.indicator_names, "array<array<string>>"), self.codes(), F.get)
 
 
-def _code(value: Column, vocabulary: Column) -> Column:
-    place = F.array_position(vocabulary["values"], value).cast("int")
-    return F.when(place > 0, place - 1).otherwise(vocabulary["missing"])
+def _lookup(values: list[str]) -> dict:
+    """A vocabulary's codes, dealt into tiny maps by checksum, because Spark searches a map entry by entry."""
+    buckets = [{} for _ in values]
+    for code, value in enumerate(values):
+        buckets[zlib.crc32(value.encode()) % len(buckets)][value] = code
+    return {"buckets": buckets, "missing": values.index(MISSING)}
+
+
+def _code(value: Column, lookup: Column) -> Column:
+    bucket = F.get(lookup["buckets"], (F.crc32(value) % F.size(lookup["buckets"])).cast("int"))
+    return F.coalesce(bucket[value], lookup["missing"])
 
 
 def _most_frequent(counts: DataFrame, names: Sequence[str], limit: int) -> dict[str, list[Row]]:

@@ -45,6 +45,7 @@ def churn_segment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = named.groupBy("segment", "reason").agg(
         F.count("*").alias("n_customers"), F.expr("count_if(coalesce(place, 0) = 0) AS n_first")
     )
+    # Reasons are feature names, so a segment has only a few rows left here.
     segment = Window.partitionBy("segment")
     return (
         counts.withColumn("share", F.col("n_customers") / F.sum("n_first").over(segment))

@@ -69,7 +69,7 @@ def read_chats(spark: SparkSession, path: str) -> DataFrame:
     if file_format(spark, path) == "parquet":
         return spark.read.parquet(path)
     chats = spark.read.schema(SCHEMAS["chat_examples"]).json(path)
-    if chats.where("example_id IS NULL").isEmpty():
+    if not chats.where("example_id IS NULL").count():
         return chats
     return number_file_rows(chats, "position").selectExpr("position AS example_id", "messages")
 

@@ -13,7 +13,7 @@ from emberline.sources import storage
 # A Parquet file up to the larger size is usually one row group, which only one task can read.
 # Below the smaller size, one task finishes sooner than a shuffle would.
 ROW_GROUP_BYTES = 128 * 2**20
-WORTH_SPREADING_BYTES = 512 * 2**10
+WORTH_SPREADING_BYTES = 256 * 2**10
 
 
 def table_path(data_dir: str, name: str) -> str:

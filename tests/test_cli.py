@@ -36,7 +36,7 @@ def test_from_the_raw_csv_to_risk_classes(run, spark, tiny_dir, tmp_path):
     write_csv(raw, f"{tmp_path}/raw")
     run("ingest-export --input @raw --output @data")
     run(f"clean-export --input @data/risk_export.parquet --headers {tiny_dir}/risk_headers.parquet --output @clean")
-    run("train-risk --input @clean/model_ready_ascii --kind boosted --trials 2 --trial-rounds 2 --output @runs")
+    run("train-risk --input @clean/model_ready_ascii --kind boosted --trials 2 --min-gain 0.2 --output @runs")
     (folder,) = (tmp_path / "runs").iterdir()
     layout = json_file(folder / "model/preparation.json")["layout"]
     assert "col_16" in layout["dates"] and "col_8" in layout["categories"] and "col" not in layout["categories"]

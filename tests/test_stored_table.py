@@ -37,6 +37,14 @@ def test_a_failed_merge_leaves_the_last_table_and_can_be_repeated(spark, totals)
     assert dict(totals.read().collect()) == {0: 2, 1: 2, 2: 1}
 
 
+def test_a_second_writer_is_refused_rather_than_overwritten(spark, totals):
+    totals.merge(counts(spark, 1), "first")
+    StoredTable(spark, totals.path, totals.combine).merge(counts(spark, 1), "intruder")
+    with pytest.raises(RuntimeError, match="another writer"):
+        totals.merge(counts(spark, 1), "second")
+    assert dict(totals.read().collect()) == {0: 2}
+
+
 def test_folding_parts_changes_no_row_and_disturbs_no_reader(spark, totals, monkeypatch):
     monkeypatch.setattr(stored_table, "MAX_PARTS", 2)
     totals.merge(counts(spark, 1), "0")

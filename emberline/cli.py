@@ -28,6 +28,9 @@ from emberline.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
+# Recording the Python call site of every expression would slow down the building of wide plans.
+SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 _SEARCHING_KINDS = ("boosted", "subset_tuned")
 
 
@@ -223,5 +226,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("emberline").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName("emberline").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("emberline").config(map=SESSION_SETTINGS)
     args.action(SparkSession.getActiveSession() or builder.getOrCreate(), args)

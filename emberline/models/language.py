@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ class Reply(NamedTuple):
     token_count: int
 
 
-Generator = Callable[[Sequence[str]], Sequence[Reply]]
+ReplyGenerator = Callable[[Sequence[str]], Sequence[Reply]]
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -89,9 +90,9 @@ def token_masks(texts: DataFrame, tokenizer_json: str, max_tokens: int = MAX_TOK
 
 
 def generate_replies(
-    prompts: DataFrame, load_generator: Callable[[], Generator], prompts_per_call: int = 64
+    prompts: DataFrame, load_generator: Callable[[], ReplyGenerator], prompts_per_call: int = 64
 ) -> DataFrame:
-    """Answer the ``prompt`` of every ``case_id``, logging finish reason, token count and seconds.
+    """Answer the ``prompt`` of every ``case_id``, logging finish reason, token count, seconds and UTC time.
 
     ``load_generator`` runs once in each task that has prompts, and returns the function that answers a list of
     them. A call's time is shared equally among its replies.
@@ -111,10 +112,14 @@ def generate_replies(
                     "finish_reason": pa.array(reasons, pa.string()),
                     "token_count": pa.array(counts, pa.int32()),
                     "seconds": [seconds] * len(batch),
+                    "finished_at": [datetime.now(UTC).replace(tzinfo=None)] * len(batch),
                 }
             )
 
-    schema = "case_id bigint, reply string, finish_reason string, token_count int, seconds double"
+    schema = (
+        "case_id bigint, reply string, finish_reason string, token_count int, seconds double, "
+        "finished_at timestamp_ntz"
+    )
     return prompts.select("case_id", "prompt").mapInArrow(generate, schema)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from emberline.functions.columns import constant, ratio
 from emberline.operators.ordering import running_totals
 from emberline.schema import N_CLASSES, RISK_CLASSES
-from emberline.sources.tables import materialize
+from emberline.sources.tables import materialize, small_table
 
 MIN_PROBABILITY = 1e-15
 BINS_PER_LOGIT = 512
@@ -106,10 +106,10 @@ def summary_metrics(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _count_by_threshold(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def _count_by_threshold(scored: DataFrame, by: Sequence[str], *details: Column) -> DataFrame:
     positive = F.col("positive")
     return scored.groupBy(*by, "threshold").agg(
-        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
+        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"), *details
     )
 
 
@@ -136,30 +136,38 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return curve.groupBy(*by).agg(*_curve_areas(), brier)
 
 
+def _narrow_bin(score: Column) -> Column:
+    """One of a bounded number of bins, rising with a probability.
+
+    Bins are equally wide in log-odds. Round scores, which many rows tend to share, get a bin to themselves.
+    """
+    log_odds = F.log(F.greatest(score, F.lit(1e-30))) - F.log(F.greatest(1 - score, F.lit(1e-30)))
+    thousandths = F.rint(score * 1000)
+    return F.floor(log_odds * BINS_PER_LOGIT) + 2 * thousandths + F.signum(score - thousandths / 1000)
+
+
 def estimated_ranking_metrics(scored: DataFrame, tolerance: float) -> DataFrame:
     """``auc`` and ``average_precision`` of probabilities to within ``tolerance``, usually from one pass.
 
-    Scores are counted in narrow bins of their log-odds, of which doubles allow only a bounded number. The
-    counts also tell how far any order within the bins could move either figure. If that exceeds the
-    tolerance, the exact metrics are computed instead.
+    Scores are counted in narrow bins. The counts also tell how far any order within the bins could move either
+    figure. If that exceeds the tolerance, the exact metrics are computed instead.
     """
-    log_odds = F.expr("log(greatest(score, 1E-30)) - log(greatest(1 - score, 1E-30))")
-    bins = _count_by_threshold(scored.withColumn("threshold", F.floor(-log_odds * BINS_PER_LOGIT)), [])
+    binned = scored.withColumn("threshold", -_narrow_bin(F.col("score")))
+    bins = _count_by_threshold(binned, [], F.expr("IF(min(score) = max(score), 0, count_if(positive)) AS unordered"))
     so_far = Window.orderBy("threshold")
-    curve = bins.withColumns(
-        {"hits": F.sum("positives").over(so_far), "false_alarms": F.sum("negatives").over(so_far)}
-    )
+    curve = bins.withColumns({"hits": F.sum("positives").over(so_far), "false_alarms": F.sum("negatives").over(so_far)})
     best = "try_divide(hits, hits + false_alarms - negatives)"
     worst = "(hits - positives + 1) / (hits - positives + 1 + false_alarms)"
     slack = F.expr(
         "greatest(0D, "
-        "try_divide(sum(positives / 2 * negatives), double(sum(positives)) * sum(negatives)), "
-        f"try_divide(sum(positives * ({best} - {worst})), sum(positives))) AS slack"
+        "try_divide(sum(unordered / 2 * negatives), double(sum(positives)) * sum(negatives)), "
+        f"try_divide(sum(unordered * ({best} - {worst})), sum(positives))) AS slack"
     )
-    estimate = materialize(curve.agg(*_curve_areas(), slack))
-    if estimate.first().slack > tolerance:
+    *figures, largest_error = curve.agg(*_curve_areas(), slack).first()
+    if largest_error > tolerance:
         return ranking_metrics(scored).drop("brier")
-    return estimate.drop("slack")
+    schema = "n_rows bigint, n_positive bigint, auc double, average_precision double"
+    return small_table(scored.sparkSession, [figures], schema)
 
 
 def one_vs_rest_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -21,6 +21,8 @@ from emberline.schema import MISSING, ROW_ID
 # Features with up to this many values are one-hot encoded; the others are hashed into this many bins.
 MAX_ONE_HOT_VALUES = 128
 HASH_BINS = 32
+# Up to this rank, Spark keeps only each task's leaders before it shuffles.
+MAX_CAP = 1000
 
 
 def category_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -85,6 +87,8 @@ class CategoryCoder:
 
         A feature whose values fit keeps them in order of first appearance; any other keeps the most frequent.
         """
+        if not 1 < cap <= MAX_CAP:
+            raise ValueError(f"a cap must lie from 2 to {MAX_CAP}; larger vocabularies are tables")
         vocabularies = {}
         for name, leaders in _most_frequent(counts, names, cap).items():
             kept = sorted(leaders, key=lambda row: row.first_row_no) if len(leaders) < cap else leaders[:-1]
@@ -148,7 +152,7 @@ def _code(value: Column, lookup: Column) -> Column:
 
 
 def _most_frequent(counts: DataFrame, names: Sequence[str], limit: int) -> dict[str, list[Row]]:
-    """Each feature's ``limit`` most frequent values. Spark applies the limit in each task before shuffling."""
+    """Each feature's ``limit`` most frequent values, the earliest first on ties."""
     by_frequency = Window.partitionBy("position").orderBy(F.desc("n_rows"), "first_row_no")
     top = counts.withColumn("place", F.row_number().over(by_frequency)).where(F.col("place") <= limit)
     leaders = {name: [] for name in names}

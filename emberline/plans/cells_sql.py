@@ -49,6 +49,11 @@ def finite(value: str) -> str:
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
+def is_probability(value: str) -> str:
+    """From 0 to 1. DuckDB drops a bound that Parquet's statistics satisfy, which would let NaN through."""
+    return f"isfinite({value}) AND {value} BETWEEN 0 AND 1"
+
+
 def number(text: str) -> str:
     """The number that a text spells."""
     return finite(f"try_cast(regexp_extract({text}, '^{SPACE}*({_NUMBER}){SPACE}*$', 1) AS DOUBLE)")

@@ -1,5 +1,6 @@
 """The jobs of :mod:`emberline.plans.evaluation` as DuckDB SQL. ROC AUC comes from mean ranks here."""
 
+from emberline.plans.cells_sql import is_probability
 from emberline.plans.votes_sql import USABLE_SCORES
 
 _CONTESTS = f"""
@@ -16,8 +17,7 @@ _CONTESTS = f"""
         FROM contests GROUP BY model_no, split, risk_class
     )"""
 
-_OUTCOMES = """
-    outcomes AS (FROM churn_scores WHERE isfinite(p_churn) AND p_churn BETWEEN 0 AND 1 AND churn_status IN (0, 1))"""
+_OUTCOMES = f"outcomes AS (FROM churn_scores WHERE {is_probability('p_churn')} AND churn_status IN (0, 1))"
 
 CONFUSION_MATRIX = f"""
     WITH {_CONTESTS}

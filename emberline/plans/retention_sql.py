@@ -1,7 +1,7 @@
 """The jobs of :mod:`emberline.plans.retention` as DuckDB SQL."""
 
 from emberline.operators.retention import DEFAULT_ACTIONS
-from emberline.plans.cells_sql import finite, segment, texts, trim
+from emberline.plans.cells_sql import finite, is_probability, segment, texts, trim
 from emberline.plans.reports_sql import TYPED_LINES
 
 LATEST_SCORES = """
@@ -15,7 +15,7 @@ _CUSTOMERS = f"""
     customers AS (
         SELECT *, {segment("p_churn")} AS segment, count(*) OVER (PARTITION BY segment) AS segment_size,
             list_filter([{trim("piece")} FOR piece IN string_split(top_reasons, ',')], lambda it: it != '') AS reasons
-        FROM latest WHERE p_churn BETWEEN 0 AND 1
+        FROM latest WHERE {is_probability("p_churn")}
     )"""
 
 SEGMENT_SUMMARY = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.scores import risk_level
-from emberline.operators.voting import VOTERS, explanation, gather_voters, is_rated, vote_on_complete
+from emberline.operators.voting import VOTERS, explanation, gather_voters, is_rated, vote_on_complete, with_vote
 from emberline.sources.files import write_json_lines
 from emberline.sources.storage import output_folder
 from emberline.sources.tables import materialize, read_table, write_table
@@ -12,11 +12,11 @@ from emberline.sources.tables import materialize, read_table, write_table
 
 def vote_majority(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One risk class per case, with agreement, confidence and level. Cases lacking a voter are written out."""
-    gathered = materialize(gather_voters(read_table(spark, data_dir, "voter_scores")))
-    lacking = gathered.where("size(lacking) > 0").select("case_id", "lacking")
+    voted = with_vote(gather_voters(read_table(spark, data_dir, "voter_scores")))
+    cases = materialize(voted.select("case_id", "votes", "risk_class", "agreement", "confidence", "lacking"))
+    lacking = cases.where("size(lacking) > 0").select("case_id", "lacking")
     write_table(lacking, f"{output_folder(spark, out_dir, 'vote')}/lacking_voters")
-    level = risk_level(F.col("risk_class")).alias("risk_level")
-    return vote_on_complete(gathered).select("case_id", "votes", "risk_class", "agreement", "confidence", level)
+    return cases.where("size(lacking) = 0").drop("lacking").withColumn("risk_level", risk_level(F.col("risk_class")))
 
 
 def vote_explain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,13 +1,13 @@
 """The jobs of :mod:`emberline.plans.votes` as DuckDB SQL."""
 
-from emberline.plans.cells_sql import level
+from emberline.plans.cells_sql import is_probability, level
 
-USABLE_SCORES = """
+USABLE_SCORES = f"""
     usable AS (
         SELECT DISTINCT *, list_position(probs, list_max(probs)) AS predicted,
             split IS NOT NULL AND true_class BETWEEN 1 AND 10 AS is_rated
         FROM voter_scores
-        WHERE model_no IN (1, 2, 3) AND len(probs) = 10 AND len([p FOR p IN probs IF p BETWEEN 0 AND 1]) = 10
+        WHERE model_no IN (1, 2, 3) AND len(probs) = 10 AND len([p FOR p IN probs IF {is_probability("p")}]) = 10
     )"""
 
 VOTED_CASES = f"""

@@ -22,6 +22,7 @@ _CSV_DIALECT = {
 }
 # Spark reads both an absent cell and this text as null. A noncharacter keeps a quoted "" apart from null.
 _NEVER_A_CELL = "\uffff"
+_MAX_HEADER_LINES = 20
 
 
 def file_format(spark: SparkSession, path: str) -> str:
@@ -41,6 +42,16 @@ def write_csv(rows: DataFrame, path: str, *partition_by: str, whole_seconds: boo
     writer.save(path, "csv", "overwrite", partition_by or None)
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """What ends the header. A quoted title may itself span lines."""
+    header = ""
+    for (line,) in spark.read.text(path, lineSep="\n").take(_MAX_HEADER_LINES):
+        header += line
+        if header.count('"') % 2 == 0:
+            break
+    return "\r\n" if header.endswith("\r") else "\n"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -57,10 +68,9 @@ def read_csv(
     files without such cells split.
     """
     storage.require_paths(spark, "input", path)
-    first_line = spark.read.text(path, lineSep="\n").first()
     # Naming the line end stops the parser from rewriting line breaks inside quoted cells.
-    line_end = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
-    options = dict(_CSV_DIALECT, multiLine=multiline, lineSep=line_end, mode="FAILFAST", nullValue=_NEVER_A_CELL)
+    layout = {"lineSep": _line_end(spark, path), "multiLine": multiline}
+    options = _CSV_DIALECT | layout | {"mode": "FAILFAST", "nullValue": _NEVER_A_CELL}
     header = [title.removeprefix(BYTE_ORDER_MARK) for title in spark.read.options(**options).csv(path).columns]
     names = list(names or header)
     if len(names) != len(header):

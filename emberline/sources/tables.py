@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 from emberline.sources import storage
 
 # A Parquet file up to the larger size is usually one row group, which only one task can read.
-# Below the smaller size, one task finishes sooner than a shuffle would.
+# With less than the smaller size of it, a further task costs more than it saves.
 ROW_GROUP_BYTES = 128 * 2**20
-WORTH_SPREADING_BYTES = 256 * 2**10
+MIN_BYTES_PER_TASK = 384 * 2**10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,21 +34,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def is_worth_spreading(spark: SparkSession, file: str) -> bool:
-    """Whether a lone file is too small to split by itself, yet large enough to keep one task busy."""
-    return WORTH_SPREADING_BYTES <= storage.size_in_bytes(spark, file) <= ROW_GROUP_BYTES
-
-
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that come from one modest file out over all cores, ahead of much work per row.
+    """Deal rows that come from one modest file out over several cores, ahead of much work per row.
 
     Larger inputs split by themselves and are never shuffled for this.
     """
     # The list stays in the JVM: a large table has far too many files to fetch their names one by one.
-    spark, files = rows.sparkSession, rows._jdf.inputFiles()
-    if len(files) == 1 and is_worth_spreading(spark, unquote(files[0])):
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    files = rows._jdf.inputFiles()
+    return spread_file(rows, unquote(files[0])) if len(files) == 1 else rows
+
+
+def spread_file(rows: DataFrame, file: str) -> DataFrame:
+    """:func:`spread` for rows whose only file is known, as it is to a stream."""
+    size = storage.size_in_bytes(rows.sparkSession, file)
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
+    return rows.repartition(n_tasks) if n_tasks > 1 and size <= ROW_GROUP_BYTES else rows
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from emberline.schema import SCHEMAS
 from emberline.sources import storage
 from emberline.sources.stored_table import Routes, merge_together
-from emberline.sources.tables import is_worth_spreading, table_path
+from emberline.sources.tables import spread_file, table_path
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -36,8 +40,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     if not storage.is_file(spark, path):
         return reader.parquet(path)
     # A stream source must be a folder or a pattern, so a lone file is named by a pattern.
-    rows = reader.parquet(table_path(data_dir, f"{{{name}}}"))
-    return rows.repartition(spark.sparkContext.defaultParallelism) if is_worth_spreading(spark, path) else rows
+    return spread_file(reader.parquet(table_path(data_dir, f"{{{name}}}")), path)
 
 
 def with_arrival(rows: DataFrame) -> DataFrame:
@@ -94,11 +97,11 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     Rows count however late they come, so state never expires and must not be bounded by the heap.
     """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    unchosen = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unchosen:
+            spark.conf.unset(key)

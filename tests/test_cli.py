@@ -74,6 +74,8 @@ def test_from_two_request_files_to_a_reply(run, risk_run, churn_run, tmp_path):
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     run(f"generate --risk @risk/documents --churn @churn/documents --loader {__name__}:load_echo --output @advice")
-    (reply,) = stored(tmp_path / "advice/replies")
+    (reply,) = stored(tmp_path / "advice/advisor_replies.parquet")
     assert reply["reply"].endswith("<start_of_turn>model\n") and '"coverage":"fire"' in reply["reply"]
     assert (reply["finish_reason"], reply["token_count"]) == ("stop", len(reply["reply"])) and reply["seconds"] > 0
+    run("run generation_stats --input @advice --output @stats")
+    assert [row["total_tokens"] for row in stored(tmp_path / "stats/result")] == [reply["token_count"]]

@@ -51,6 +51,14 @@ def test_estimated_churn_metrics(spark, data_dir):
     assert list(estimate) == pytest.approx(list(exact.values())[:4], abs=0.005)
 
 
+def test_heavily_tied_scores_still_take_one_pass(spark, monkeypatch):
+    scores = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0.7D, rand(1)) AS score", "rand(2) AS luck")
+    scored = scores.selectExpr("score", "luck < score AS positive")
+    exact = metrics.ranking_metrics(scored).first()
+    monkeypatch.delattr(metrics, "ranking_metrics")
+    assert list(metrics.estimated_ranking_metrics(scored, 0.005).first()) == pytest.approx(exact[:4], abs=0.005)
+
+
 def test_scores_too_close_to_bin_get_exact_metrics(spark):
     scored = spark.range(200).selectExpr("0.3D + id * 1e-9 AS score", "id >= 150 AS positive")
     estimate = metrics.estimated_ranking_metrics(scored, 0.005).first()

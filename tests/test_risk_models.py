@@ -168,10 +168,11 @@ def test_each_request_is_answered_or_rejected_once(odd_dir, answered):
         body = brute_force.json_object(bodies[request_id])
         fields = None if body is None else brute_force.as_object(body.get("values", body))
         if fields is None:
-            assert list(row.values())[2:] == ["rejected", None, None, None, None, None]
+            assert list(row.values())[2:] == ["rejected", *[None] * 7]
             continue
         assert row["risk_class_score"] == brute_force.majority(row["votes"])
         assert row["agreement"] == row["votes"].count(row["risk_class_score"]) / 3
+        assert row["confidence"] == pytest.approx(np.mean(row["member_probs"], axis=0).max())
         fields.pop("risk_class_score", None)
         ordered = {name: fields[name] for name in RISK_FEATURES if name in fields} | fields
         values = json.loads(row["result_json"])["values"]

@@ -19,20 +19,19 @@ MIN_VALUES_PER_TASK = 400_000
 MAX_VALUES_PER_TASK = 20_000_000
 
 
-def settle_for_training(rows: DataFrame, n_values: int) -> DataFrame:
-    """Checkpoint rows in evenly filled partitions, in a random order that depends only on their ids.
+def shuffle_for_training(rows: DataFrame, n_values: int) -> DataFrame:
+    """Put rows into evenly filled partitions, in a random order that depends only on their ids.
 
-    ``n_values`` is rows times features. Training then gives the same model however the input was stored, and
-    survives lost executors without recomputing the features.
+    ``n_values`` is rows times features. Training then gives the same model however the input was stored.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(1, min(n_cores, n_values // MIN_VALUES_PER_TASK), math.ceil(n_values / MAX_VALUES_PER_TASK))
-    return checkpoint(rows.repartition(n_tasks, ROW_ID).sortWithinPartitions(F.xxhash64(ROW_ID)))
+    return rows.repartition(n_tasks, ROW_ID).sortWithinPartitions(F.xxhash64(ROW_ID))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Prepared rows with ``label``, ``split`` and a class ``weight``.
+    """Checkpointed rows with ``label``, ``split``, ``numerics``, ``codes`` and the MLlib vector ``features``.
 
     The preparation and the weights are learned from the train rows alone. Models fit on train and may stop
     early on val; they never read test.
@@ -67,7 +66,8 @@ class TrainingSet:
         if lacks_val:
             raise ValueError("too few labelled rows to train and validate a risk model")
         n_values = sum(balance.counts) * (len(preparation.numeric_names) + len(layout.categories))
-        return cls(target, preparation, balance, settle_for_training(preparation.encode(typed), n_values))
+        prepared = checkpoint(preparation.with_vector(shuffle_for_training(preparation.encode(typed), n_values)))
+        return cls(target, preparation, balance, prepared)
 
     @property
     def spark(self) -> SparkSession:
@@ -75,10 +75,9 @@ class TrainingSet:
         return self.prepared.sparkSession
 
     def part(self, *splits: str) -> DataFrame:
-        """The rows of the given splits, with ``weight``, the flag ``is_val`` and the MLlib vector ``features``."""
+        """The rows of the given splits, with their class ``weight`` and the flag ``is_val``."""
         rows = self.prepared.where(F.col("split").isin(*splits))
-        is_val = F.expr("split = 'val' AS is_val")
-        return rows.select("*", self.balance.weight().alias("weight"), is_val, self.preparation.vector())
+        return rows.withColumns({"weight": self.balance.weight(), "is_val": F.col("split") == "val"})
 
     def tuning_subset(self) -> "TrainingSet":
         """A cheap stand-in for searches: it trains on the rows marked for tuning and keeps all of val."""

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.execution import run_together
@@ -112,26 +113,33 @@ class Preparation:
         """Type and encode raw rows. Absent features take their defaults."""
         return self.encode(self.layout.typed(rows))
 
-    def vector(self) -> Column:
-        """``numerics`` and ``codes`` as one MLlib vector: codes become indicators or unordered categories."""
+    def with_vector(self, encoded: DataFrame) -> DataFrame:
+        """Add ``numerics`` and ``codes`` as the MLlib vector ``features``.
+
+        The codes become sparse indicators or, where vocabularies are capped, unordered categories.
+        """
         sizes, first = self.coder.sizes, len(self.numeric_names)
-        if self.encoding.cap is None:
-            indicators = (
-                f"array_repeat(0D, codes[{at}]), array(1D), array_repeat(0D, {size - 1} - codes[{at}])"
-                for at, size in enumerate(sizes)
-            )
-            values = F.expr(f"concat({', '.join(['numerics', *indicators])})")
+        if self.encoding.cap is None and sizes:
+            rows, vector = self._with_indicator_vector(encoded), F.col("features")
             kinds = {"binary": [{"idx": first + at} for at in range(sum(sizes))]}
         else:
-            values = F.expr("concat(numerics, CAST(codes AS array<double>))")
+            rows, vector = encoded, array_to_vector(F.expr("concat(numerics, CAST(codes AS array<double>))"))
             kinds = {"nominal": [{"idx": first + at, "num_vals": max(n, 2)} for at, n in enumerate(sizes)]}
         kinds["numeric"] = [{"idx": at} for at in range(first)]
         attributes = {"num_attrs": len(self.vector_sources), "attrs": kinds}
-        return array_to_vector(values).alias("features", metadata={"ml_attr": attributes})
+        return rows.select(*map(quote, encoded.columns), vector.alias("features", metadata={"ml_attr": attributes}))
+
+    def _with_indicator_vector(self, encoded: DataFrame) -> DataFrame:
+        parts = {"_names": self.coder.indicators(F.col("codes")), "_numerics": array_to_vector("numerics")}
+        names = [name for feature in self.coder.indicator_names for name in feature]
+        counted = CountVectorizerModel.from_vocabulary(names, "_names", "_set").transform(encoded.withColumns(parts))
+        assembler = VectorAssembler(inputCols=["_numerics", "_set"], outputCol="features")
+        sized = counted.withMetadata("_numerics", {"ml_attr": {"num_attrs": len(self.numeric_names)}})
+        return assembler.transform(sized)
 
     @property
     def vector_sources(self) -> list[str]:
-        """For each entry of :meth:`vector`, the table feature that it is derived from."""
+        """For each entry of ``features``, the table feature that it is derived from."""
         layout = self.layout
         widths = self.coder.sizes if self.encoding.cap is None else [1] * len(layout.categories)
         return [

@@ -133,9 +133,9 @@ class CategoryCoder:
 
         return F.zip_with(pack(self.vocabularies, "string"), self.lookups(), code)
 
-    def indicators(self) -> Column:
-        """The name of the one indicator that is set for each feature of a row."""
-        return F.zip_with(constant(self.indicator_names, "array<array<string>>"), self.codes(), F.get)
+    def indicators(self, codes: Column) -> Column:
+        """The name of the indicator that each of a row's :meth:`codes` sets."""
+        return F.zip_with(constant(self.indicator_names, "array<array<string>>"), codes, F.get)
 
 
 def _lookup(values: list[str]) -> dict:

@@ -78,7 +78,8 @@ def feature_one_hot_hashed(spark: SparkSession, data_dir: str, out_dir: str | No
     coder = vocabulary.CategoryCoder.one_hot_or_hashed(_training_counts(cases), CATEGORIES)
     names = [name for feature in coder.indicator_names for name in feature]
     write_record(spark, f"{output_folder(spark, out_dir, 'indicators')}/indicator_names.json", names)
-    return map_texts(spread(cases), CATEGORIES, tidy).select(ROW_ID, coder.indicators().alias("indicators"))
+    indicators = coder.indicators(coder.codes()).alias("indicators")
+    return map_texts(spread(cases), CATEGORIES, tidy).select(ROW_ID, indicators)
 
 
 def feature_standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """Running a tokenizer or a language model over a table, loading it once per task."""
 
 import time
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.sources import storage
 
+if TYPE_CHECKING:
+    from tokenizers import Encoding
+
 MAX_TOKENS = 8192
 # The label that training frameworks leave out of the loss.
 IGNORED_LABEL = -100
@@ -67,12 +71,8 @@ def token_masks(texts: DataFrame, tokenizer_json: str, max_tokens: int = MAX_TOK
         tokenizer.no_padding()
         for batch in _in_calls(batches, _TEXTS_PER_CALL):
             encodings = tokenizer.encode_batch(batch["chat_text"].to_pylist(), add_special_tokens=False)
-            spans = zip(batch["span_starts"].to_pylist(), batch["span_lengths"].to_pylist(), strict=True)
             ids = [np.array(encoding.ids, np.int32) for encoding in encodings]
-            labels = [
-                np.where(_inside_spans(encoding.offsets, *span), tokens, IGNORED_LABEL)
-                for encoding, span, tokens in zip(encodings, spans, ids, strict=True)
-            ]
+            labels = map(_labels, encodings, ids, batch["span_starts"].to_pylist(), batch["span_lengths"].to_pylist())
             lists = [pa.array(values, pa.list_(pa.int32())) for values in (ids, labels)]
             yield pa.record_batch([batch["example_id"], *lists], ["example_id", "input_ids", "labels"])
 
@@ -129,8 +129,11 @@ def _in_calls(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             yield batch.slice(start, size)
 
 
-def _inside_spans(offsets: list[tuple[int, int]], starts: list[int], lengths: list[int]) -> np.ndarray:
-    """For each token's character range, whether it lies within one of the spans."""
-    first, end = np.array(offsets, int).reshape(-1, 2).T
-    span_ends = np.array([-1, *np.add(starts, lengths)])
-    return end <= span_ends[np.searchsorted(starts, first, side="right")]
+def _labels(encoding: "Encoding", ids: np.ndarray, starts: list[int], lengths: list[int]) -> np.ndarray:
+    """The ids of the tokens that lie wholly within a span, and the ignored label for all others."""
+    labels, tokens = np.full_like(ids, IGNORED_LABEL), range(len(ids))
+    for start, length in zip(starts, lengths, strict=True):
+        first = bisect_left(tokens, start, key=lambda token: encoding.token_to_chars(token)[0])
+        end = bisect_right(tokens, start + length, key=lambda token: encoding.token_to_chars(token)[1])
+        labels[first:end] = ids[first:end]
+    return labels

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.execution import shuffle_width
+from emberline.sources.tables import materialize
 
 RANGES_PER_TASK = 4
 
@@ -51,6 +52,12 @@ def number_rows(rows: DataFrame, order: str, name: str, by: Sequence[str] = ())
     return running_totals(rows, order, {name: F.lit(1)}, by)
 
 
+def rank_rows(rows: DataFrame, order: Sequence[Column], name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`number_rows` for any sort order, at the price of a distributed sort that is stored."""
+    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    return number_rows(placed, "_place", name, by).drop("_place")
+
+
 def share_of_total(count: str) -> Column:
     """A row's share of a column's total. Only for summaries with a fixed, small number of rows."""
     return F.col(count) / F.sum(count).over(Window.partitionBy())

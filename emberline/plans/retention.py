@@ -1,12 +1,12 @@
 """Churn segments, their reasons, and the retention offer for each reported case."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.scores import churn_segment
 from emberline.functions.text import trim
 from emberline.operators.examples import pair_by_customer
-from emberline.operators.ordering import share_of_total
+from emberline.operators.ordering import rank_rows, share_of_total
 from emberline.operators.reports import parse_report_lines
 from emberline.operators.retention import DEFAULT_POLICY, RetentionPolicy, latest_scores
 from emberline.schema import CHURN_LABEL, ROW_ID
@@ -45,12 +45,13 @@ def churn_segment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = named.groupBy("segment", "reason").agg(
         F.count("*").alias("n_customers"), F.expr("count_if(coalesce(place, 0) = 0) AS n_first")
     )
-    # Reasons are feature names, so a segment has only a few rows left here.
-    segment = Window.partitionBy("segment")
+    # Nothing limits how many different reasons a log holds, so a segment is not ranked in a single window.
+    ranked = rank_rows(counts, [F.isnull("reason"), F.desc("n_customers"), F.asc("reason")], "rank_no", ["segment"])
+    three_segments = ranked.groupBy("segment").agg(F.sum("n_first").alias("size"))
     return (
-        counts.withColumn("share", F.col("n_customers") / F.sum("n_first").over(segment))
-        .where("reason IS NOT NULL")
-        .withColumn("rank_no", F.row_number().over(segment.orderBy(F.desc("n_customers"), "reason")))
+        ranked.where("reason IS NOT NULL")
+        .join(F.broadcast(three_segments), "segment")
+        .selectExpr(*counts.columns, "n_customers / size AS share", "int(rank_no) AS rank_no")
     )
 
 

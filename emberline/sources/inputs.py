@@ -7,11 +7,10 @@ from emberline.functions.documents import as_integer, field, with_document
 from emberline.functions.names import require_columns
 from emberline.functions.numbers import parse_number
 from emberline.functions.text import drop_byte_order_mark, trim
-from emberline.operators.ordering import number_rows
+from emberline.operators.ordering import rank_rows
 from emberline.operators.reports import parse_report_lines, report_file_entries, typed_reports
 from emberline.schema import CHURN_LABEL, CUSTOMER_FIELD, SCHEMAS
 from emberline.sources.files import file_format, number_file_rows, read_csv_or_table
-from emberline.sources.tables import materialize
 
 
 def read_policies(spark: SparkSession, path: str) -> DataFrame:
@@ -88,9 +87,8 @@ def read_reports(spark: SparkSession, path: str, key_field: str = CUSTOMER_FIELD
         return parse_report_lines(lines, key_field)
     files = number_file_rows(spark.read.text(path, wholetext=True), "file_id")
     entries = report_file_entries(files.selectExpr("file_id", "file_name", "value AS content"))
-    in_order = entries.withColumn("_order", F.shiftleft("file_id", 31) + F.col("line_no"))
-    typed = materialize(typed_reports(in_order, key_field).drop("file_id", "file_format", "report_no"))
-    return number_rows(typed, "_order", "line_id").drop("_order")
+    ranked = rank_rows(typed_reports(entries, key_field), [F.asc("file_id"), F.asc("line_no")], "line_id")
+    return ranked.drop("file_id", "file_format", "report_no")
 
 
 def _lower_case_names(rows: DataFrame) -> DataFrame:

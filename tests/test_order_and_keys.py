@@ -6,11 +6,21 @@ from pyspark.sql import functions as F
 
 from emberline.operators import quantiles
 from emberline.operators.keys import keep_latest, lookup_join
-from emberline.operators.ordering import number_rows
+from emberline.operators.ordering import number_rows, rank_rows
 
 SHARES = [0, 0.01, 0.25, 0.5, 0.99, 1]
 
 
+@pytest.fixture
+def unhelped(spark):
+    """A session that neither broadcasts nor merges tasks, as with large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
 @pytest.mark.parametrize(("fan_out", "small_bucket"), [(quantiles.FAN_OUT, quantiles.SMALL_BUCKET), (16, 8)])
 def test_quantiles_are_exact_however_many_passes_they_take(spark, monkeypatch, fan_out, small_bucket):
     monkeypatch.setattr(quantiles, "FAN_OUT", fan_out)
@@ -39,6 +49,13 @@ def test_rows_are_numbered_without_gaps_in_each_group(spark):
     assert list(numbered.number) == list(numbered.groupby("kind", dropna=False).cumcount() + 1)
 
 
+def test_rows_are_ranked_across_tasks_by_any_order(unhelped):
+    rows = unhelped.range(3000).selectExpr("id % 2 AS kind", "id % 7 AS weight", "string(id) AS name")
+    ranked = rank_rows(rows, [F.desc("weight"), F.asc("name")], "place", by=["kind"]).toPandas()
+    ranked = ranked.sort_values(["weight", "name"], ascending=[False, True])
+    assert list(ranked.place) == list(ranked.groupby("kind").cumcount() + 1)
+
+
 def test_the_latest_row_wins_whole_and_null_keys_are_equal(spark):
     versions = [(1, 1, "old"), (1, 2, None), (None, 4, "b"), (None, 3, "a")]
     rows = spark.createDataFrame(versions, "key int, at int, value string")
@@ -46,13 +63,9 @@ def test_the_latest_row_wins_whole_and_null_keys_are_equal(spark):
 
 
 @pytest.fixture
-def facts_and_lookup(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    facts = session.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
-    return facts, session.range(4000).selectExpr("int(id) AS key", "-id AS found")
+def facts_and_lookup(unhelped):
+    facts = unhelped.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    return facts, unhelped.range(4000).selectExpr("int(id) AS key", "-id AS found")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

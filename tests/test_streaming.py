@@ -1,9 +1,15 @@
 """Streams end at the batch result, whatever the arrival order, batch boundaries and stops."""
 
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from emberline.sources.stored_table import StoredTable
 from emberline.streaming import cases, cases_sql, quality, quality_sql
+from emberline.streaming.runner import Pace
 from tests.restarts import run_with_a_stop
 from tests.support import assert_same_rows, records, run_sql
 
@@ -31,3 +37,20 @@ def test_cleaned_rows_are_appended_once(spark, odd_dir, out):
     for _ in range(2):
         n_rows = quality.stream_export_cleaning(spark, odd_dir, out).first().n_rows
     assert StoredTable(spark, f"{out}/cleaned").read().count() == n_rows > 0
+
+
+def test_with_an_interval_a_stream_takes_files_as_they_come(spark, odd_dir, tmp_path, out):
+    inbox = tmp_path / "voter_scores.parquet"
+    inbox.mkdir()
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(cases.stream_vote, spark, str(tmp_path), out, pace=Pace("100 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for file in Path(odd_dir, inbox.name).iterdir():
+                Path(shutil.copy(file, tmp_path)).rename(inbox / file.name)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(records(running.result()), run_sql(cases_sql.CASE_VOTES, odd_dir))

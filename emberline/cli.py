@@ -20,7 +20,7 @@ from emberline.operators.repair import CAP_SHARES
 from emberline.operators.retention import DEFAULT_POLICY, RetentionPolicy
 from emberline.plans import churn_scoring, churn_training, export, finetuning, prompts, risk_scoring
 from emberline.plans.risk_training import QUICK_SEARCH, TRAINERS, train_risk
-from emberline.schema import AS_OF, CUSTOMER_FIELD, EXPORT_COLUMNS, ROW_ID
+from emberline.schema import AS_OF, CUSTOMER_FIELD, EXPORT_COLUMNS
 from emberline.sources import inputs
 from emberline.sources.files import read_csv_or_table
 from emberline.sources.tables import write_table
@@ -50,6 +50,10 @@ def folder_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
+def _policy(args: argparse.Namespace) -> RetentionPolicy:
+    return RetentionPolicy(max_discount_pct=args.max_discount, per_case=args.per_case_limits)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a batch or streaming job on a folder of tables, and write its result."""
     job = folder_jobs()[args.job]
@@ -126,15 +130,15 @@ def _answer_churn(spark: SparkSession, args: argparse.Namespace) -> None:
 def _build_blocks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Combine risk and churn result documents into the language model's input blocks."""
     messages = inputs.read_results(spark, args.risk, args.churn)
-    policy = RetentionPolicy(max_discount_pct=args.max_discount, per_case=args.per_case_limits)
-    prompts.build_input_blocks(messages, args.output, policy=policy, as_of=args.as_of)
+    prompts.build_input_blocks(messages, args.output, policy=_policy(args), as_of=args.as_of)
 
 
 def _build_sft(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pair underwriting reports with churn scores into a fine-tuning set."""
     lines = inputs.read_reports(spark, args.reports, args.key or CUSTOMER_FIELD)
     scores = inputs.read_churn_scores(spark, args.scores, args.key)
-    finetuning.build_sft_dataset(lines, scores, args.output, keyed=bool(args.key), strict=args.strict)
+    wording = {"policy": _policy(args), "system_prompt": args.system_prompt}
+    finetuning.build_sft_dataset(lines, scores, args.output, keyed=bool(args.key), strict=args.strict, **wording)
 
 
 def _render_chats(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,7 +151,8 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a language model over the prompt of every case that has both results."""
     messages = inputs.read_results(spark, args.risk, args.churn)
     prompt = chat.turn_prompt if args.format == "turns" else chat.tagged_prompt
-    prompts.advise_cases(messages, args.loader, pkgutil.resolve_name(args.loader), args.output, prompt)
+    wording = {"prompt": prompt, "policy": _policy(args), "system_prompt": args.system_prompt, "as_of": args.as_of}
+    prompts.advise_cases(messages, args.loader, pkgutil.resolve_name(args.loader), args.output, **wording)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -162,6 +167,10 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{path}", required=True, metavar="PATH")
         return options.add_argument
 
+    def add_limits(add: Callable[..., argparse.Action]) -> None:
+        add("--max-discount", type=int, default=DEFAULT_POLICY.max_discount_pct, metavar="PERCENT")
+        add("--per-case-limits", action="store_true", help="state each case's own discount cap and actions")
+
     as_of = {"default": AS_OF, "metavar": "DATE", "help": "stands in for an absent expiry (default: %(default)s)"}
     target = {"metavar": "COLUMN", "help": "found by its usual names if not given"}
     chat_format = {"choices": ("turns", "tagged"), "default": "turns"}
@@ -173,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--interval", help='keeps a stream running, looking for files this often, such as "30 seconds"')
 
     add = command(_ingest_export, "input")
-    add("--names", nargs="+", default=[ROW_ID, *EXPORT_COLUMNS], help="replace the header by position")
+    add("--names", nargs="+", default=EXPORT_COLUMNS, help="replace the header by position")
 
     add = command(_clean_export, "input")
     add("--headers", metavar="PATH", help="a table of column_name and header, to title the written files")
@@ -204,13 +213,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--as-of", **as_of)
 
     add = command(_build_blocks, "risk", "churn")
-    add("--max-discount", type=int, default=DEFAULT_POLICY.max_discount_pct, metavar="PERCENT")
-    add("--per-case-limits", action="store_true", help="state each case's own discount cap and actions")
     add("--as-of", **as_of)
+    add_limits(add)
 
     add = command(_build_sft, "reports", "scores")
-    add("--key", metavar="FIELD", help=f"such as {CUSTOMER_FIELD}; without it, rows are paired by position")
+    add("--key", metavar="FIELD", help=f"an integer field such as {CUSTOMER_FIELD}; without it, rows pair by position")
     add("--strict", action="store_true", help="fail on a bad report line")
+    add("--system-prompt", default=chat.SYSTEM_PROMPT, metavar="TEXT")
+    add_limits(add)
 
     add = command(_render_chats, "input")
     add("--format", **chat_format)
@@ -218,6 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_generate, "risk", "churn")
     add("--loader", required=True, metavar="MODULE:FUNCTION", help="loads the model, once in each task")
     add("--format", **chat_format)
+    add("--system-prompt", default=chat.SYSTEM_PROMPT, metavar="TEXT")
+    add("--as-of", **as_of)
+    add_limits(add)
     return parser
 
 

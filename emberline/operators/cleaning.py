@@ -141,9 +141,7 @@ def clean_export(
     contents = profile.column_contents(raw, names, with_kinds=True, rowwise=only_true_copies)
     verdicts = judge_columns(contents, headers or {}, target)
     kinds = {name: contents[name].kind for name, verdict, *_ in verdicts if verdict == "kept"}
-    numbers, dates, texts = (
-        [name for name in kinds if kinds[name] == kind] for kind in ("numeric", "date", "text")
-    )
+    numbers, dates, texts = ([name for name in kinds if kinds[name] == kind] for kind in ("numeric", "date", "text"))
 
     typed = raw.drop(*(name for name in names if name not in kinds and name != target))
     typed = map_texts(typed, numbers, tidy, null_if_placeholder, parse_grouped_number)

@@ -62,10 +62,10 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files as text cells, character for character, with a bigint ``row_no``.
 
-    ``names`` replace the header by position. A header or row of another width fails the read. Cells that are
-    exactly one of ``null_tokens`` become null. Files without a ``row_no`` column are numbered in reading
-    order. Cells may hold line breaks, which makes each file one task; pass ``multiline=False`` to have large
-    files without such cells split.
+    ``names`` replace the header by position, and may leave out a leading ``row_no``. Files without that column
+    are numbered in reading order. A header or row of another width fails the read. Cells that are exactly one of
+    ``null_tokens`` become null. Cells may hold line breaks, which makes each file one task; pass
+    ``multiline=False`` to have large files without such cells split.
     """
     storage.require_paths(spark, "input", path)
     # Naming the line end stops the parser from rewriting line breaks inside quoted cells.
@@ -73,6 +73,8 @@ def read_csv(
     options = _CSV_DIALECT | layout | {"mode": "FAILFAST", "nullValue": _NEVER_A_CELL}
     header = [title.removeprefix(BYTE_ORDER_MARK) for title in spark.read.options(**options).csv(path).columns]
     names = list(names or header)
+    if header[:1] == [ROW_ID] and ROW_ID not in names:
+        names.insert(0, ROW_ID)
     if len(names) != len(header):
         raise ValueError(f"{path} has {len(header)} columns, but {len(names)} names are declared")
 

@@ -76,13 +76,13 @@ def read_chats(spark: SparkSession, path: str) -> DataFrame:
 def read_reports(spark: SparkSession, path: str, key_field: str = CUSTOMER_FIELD) -> DataFrame:
     """Typed report lines from a table of lines, from JSON-lines files, or from ``.json`` files.
 
-    JSON-lines files are split over tasks. A ``.json`` file is read whole, and its content decides whether it
-    is one array or lines.
+    JSON-lines files are split over tasks. Files named ``.json``, or that open like an array, are read whole, and
+    each one's content decides whether it is one array or lines.
     """
     layout = file_format(spark, path)
     if layout == "parquet":
         return parse_report_lines(spark.read.parquet(path), key_field)
-    if layout == "jsonl":
+    if layout == "jsonl" and not _opens_like_an_array(spark, path):
         lines = number_file_rows(spark.read.text(path), "line_id").withColumnRenamed("value", "line")
         return parse_report_lines(lines, key_field)
     files = number_file_rows(spark.read.text(path, wholetext=True), "file_id")
@@ -91,5 +91,11 @@ def read_reports(spark: SparkSession, path: str, key_field: str = CUSTOMER_FIELD
     return ranked.drop("file_id", "file_format", "report_no")
 
 
+def _opens_like_an_array(spark: SparkSession, path: str) -> bool:
+    text = trim(drop_byte_order_mark(F.col("value")))
+    first = spark.read.text(path).where(text != "").select(text.startswith("[")).first()
+    return bool(first and first[0])
+
+
 def _lower_case_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.lower() for name in rows.columns))

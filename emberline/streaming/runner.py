@@ -44,7 +44,10 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
 
 
 def with_arrival(rows: DataFrame) -> DataFrame:
-    """Stamp each row with the time of its micro-batch. Spark logs that time, so a replayed batch keeps it."""
+    """Stamp each row with the time of its micro-batch, which is taken to rise from batch to batch.
+
+    Spark logs that time, so a replayed batch keeps it.
+    """
     return rows.withColumn("_arrival", F.current_timestamp())
 
 
@@ -59,9 +62,8 @@ def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     On a stream, ``dropDuplicates`` shuffles every copy to its key's task. This aggregation merges the copies
     within each task first, so a row that is delivered a great many times overloads none.
     """
-    merged = with_arrival(rows).groupBy(key).agg(
-        F.first(F.struct(*rows.columns)).alias("row"), is_news(F.lit(True)).alias("is_news")
-    )
+    row = F.first(F.struct(*rows.columns)).alias("row")
+    merged = with_arrival(rows).groupBy(key).agg(row, is_news(F.lit(True)).alias("is_news"))
     return merged.where("is_news").select("row.*")
 
 

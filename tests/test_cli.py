@@ -53,8 +53,10 @@ def test_from_the_policy_csv_to_training_text(run, spark, tiny_dir, tmp_path):
     customer = next(int(row["customer_id"]) for row in csv_rows(tmp_path / "scored/scored_csv") if row["customer_id"])
     reports = [{"input": {"Customer_ID": key}, "short_summary": "کم\u200cخطر"} for key in (-1, customer)]
     (tmp_path / "reports.json").write_text(json.dumps(reports))
-    run("build-sft --reports @reports.json --scores @scored/scored_csv --key Customer_ID --strict --output @sft")
+    options = "--key Customer_ID --strict --system-prompt Advise."
+    run(f"build-sft --reports @reports.json --scores @scored/scored_csv {options} --output @sft")
     (chat,) = json_lines(tmp_path / "sft/chats")
+    assert chat["messages"][0] == {"role": "system", "content": "Advise."}
     assert len(json.loads(chat["messages"][1]["content"])["churn"]["top_reasons"]) == 2
     run("render-chats --input @sft/chats --output @text")
     (text,) = stored(tmp_path / "text/texts")

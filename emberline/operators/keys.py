@@ -1,5 +1,6 @@
 """Keyed reductions and joins that stay balanced when one key holds much of a table."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from emberline.execution import shuffle_width
 from emberline.functions.columns import quote
+from emberline.operators.ordering import even_quantiles
 
-MAX_SALTS = 1000
+SALTS_PER_TASK = 4
+MAX_SALTS = 2000
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -27,22 +30,32 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
+def _salt_counts(facts: DataFrame, key_hash: str) -> dict[int, int]:
+    """The hashes of the hot keys, each with a number of salts in proportion to its share of the rows.
+
+    A key's share shows in how many evenly spaced quantiles of the hashes it occupies.
+    """
+    n_shares = min(SALTS_PER_TASK * shuffle_width(facts.sparkSession), MAX_SALTS)
+    occupied = Counter(even_quantiles(facts, F.expr(key_hash), n_shares))
+    return {key: count for key, count in occupied.items() if count > 1}
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` table of any size that has one row per key, salting the hot keys.
 
-    One pass over the fact keys finds those that would overfill a task; there are at most ``MAX_SALTS`` of
-    them. Their rows are dealt over all tasks by the id column ``spread_by``, and only their lookup rows are
-    copied. Adaptive execution can't do this by itself where the lookup side is an aggregation.
+    One pass over the fact keys finds those that would overfill a task. Their rows are dealt over several tasks
+    by the id column ``spread_by``, and only their lookup rows are copied, at most ``MAX_SALTS`` times in all.
+    Adaptive execution can't do this by itself where the lookup side is an aggregation.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    n_salts = min(2 * shuffle_width(facts.sparkSession), MAX_SALTS)
-    key_hash = f"xxhash64({', '.join(map(quote, keys))})"
-    hot = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / n_salts).first()[0]
+    key_hash = f"hash({', '.join(map(quote, keys))})"
+    hot = _salt_counts(facts, key_hash)
     if not hot:
         return facts.join(lookup, list(keys), how)
-    salts = f"IF({key_hash} IN ({', '.join(f'{value}L' for value in hot)}), {n_salts}, 1)"
+    counts = ", ".join(f"{key}, {count}" for key, count in hot.items())
+    salts = f"IF({key_hash} IN ({', '.join(map(str, hot))}), map({counts})[{key_hash}], 1)"
     key_types = dict(facts.dtypes)
     salted = facts.withColumn("_salt", F.expr(f"pmod(xxhash64({quote(spread_by)}), {salts})"))
     copied = lookup.withColumns({key: F.col(quote(key)).cast(key_types[key]) for key in keys}).withColumn(

@@ -13,24 +13,34 @@ from emberline.sources.tables import materialize
 RANGES_PER_TASK = 4
 
 
-def _range_edges(rows: DataFrame, order: str) -> list[float]:
-    """Values that cut the numeric column ``order`` into ranges with about equally many rows."""
-    n_ranges = RANGES_PER_TASK * shuffle_width(rows.sparkSession)
-    shares = F.expr(f"array({', '.join(f'{step / n_ranges!r}D' for step in range(1, n_ranges))})")
-    edges = rows.agg(F.percentile_approx(F.col(order).cast("double"), shares, 10 * n_ranges)).first()[0]
-    return sorted({edge + 0.0 for edge in edges or [0.0]})
+def even_quantiles(rows: DataFrame, value: Column, n_parts: int) -> list:
+    """The ``n_parts - 1`` values that cut a numeric column into parts with about equally many rows."""
+    if n_parts < 2:
+        return []
+    shares = F.expr(f"array({', '.join(f'{step / n_parts!r}D' for step in range(1, n_parts))})")
+    return rows.agg(F.percentile_approx(value, shares, 10 * n_parts)).first()[0] or []
+
+
+def with_range_number(rows: DataFrame, order: str, name: str, n_ranges: int) -> DataFrame:
+    """Cut the numeric column ``order`` into at most ``n_ranges`` even ranges, and number them from 0.
+
+    The edges are fixed values, so every pass and every retried task sees the same ranges.
+    """
+    edges = sorted({edge + 0.0 for edge in even_quantiles(rows, F.col(order).cast("double"), n_ranges)})
+    if not edges:
+        return rows.withColumn(name, F.lit(0))
+    ranged = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=order, outputCol=name).transform(rows)
+    return ranged.withColumn(name, F.col(name).cast("int"))
 
 
 def running_totals(rows: DataFrame, order: str, amounts: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """Add, for each of ``amounts``, its sum over the group's rows up to and including the current one.
 
     ``order`` is a numeric column that is unique within each group of ``by``. The table is cut into ranges of
-    it; a window sums within each range, and the totals of all earlier ranges are added as an offset. The
-    ranges are fixed values, so a retried task sees the same ones. ``rows`` is scanned three times, so it
-    should be a stored table.
+    it; a window sums within each range, and the totals of all earlier ranges are added as an offset.
+    ``rows`` is scanned three times, so it should be a stored table.
     """
-    splits = [-math.inf, *_range_edges(rows, order), math.inf]
-    ranged = Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows)
+    ranged = with_range_number(rows, order, "_range", RANGES_PER_TASK * shuffle_width(rows.sparkSession))
     ranged = ranged.withColumn("_range", F.struct(*by, F.col("_range").alias("_number")))
 
     earlier_ranges = (

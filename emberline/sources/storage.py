@@ -2,7 +2,6 @@
 
 import json
 import logging
-import tempfile
 import uuid
 from typing import Any
 
@@ -19,16 +18,16 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Where it is unset, a folder in the session's warehouse serves, unless that is one machine's disk in a cluster.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="emberline-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/checkpoints"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:

@@ -6,6 +6,7 @@ the only one that is compatible with the last token of what comes before. An Aho
 suffixes in one pass, and following the last tokens back from the end gives the ids. The time is linear in the text.
 """
 
+import codecs
 import json
 import math
 import re
@@ -21,6 +22,8 @@ from emberline.llm import batches
 from emberline.llm.segments import SegmentEncoder
 
 MAX_REMEMBERED_PAIRS = 2**20
+# Most segments are this, which the splitter would leave in one piece.
+ONE_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def _byte_values() -> dict[str, int]:
@@ -58,6 +61,7 @@ class BytePairCodec:
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         # Which characters are letters depends on the Unicode version, so the library's own splitter is used.
         self._splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)
+        self._byte_chars = "".join(sorted(byte_values, key=byte_values.get))
 
         ordinary = vocabulary.keys() - self.added_tokens.keys()
         spelled = {vocabulary[text]: bytes(map(byte_values.get, text)) for text in ordinary}
@@ -136,6 +140,8 @@ class BytePairCodec:
         for part in self._added_pattern.split(text):
             if part in self.added_tokens:
                 ids.append(self.added_tokens[part])
+            elif ONE_LATIN_WORD.fullmatch(part):
+                ids += self._encode_piece(codecs.charmap_decode(part.encode(), "strict", self._byte_chars)[0])
             else:
                 for piece, _ in self._splitter.pre_tokenize_str(part):
                     ids += self._encode_piece(piece)

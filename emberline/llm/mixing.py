@@ -132,4 +132,4 @@ def mixing_schedule(docs: DataFrame, n_tokens: Column | None = None, mixture: Mi
 def mix_documents(docs: DataFrame, n_tokens: Column | None = None, mixture: Mixture = Mixture()) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as :func:`mixing_schedule` draws it."""
     docs = one_row_per_id(docs)
-    return docs.join(_draws(docs, n_tokens, mixture).select("doc_id"), "doc_id").select(docs["*"])
+    return docs.join(_draws(docs, n_tokens, mixture).select("doc_id").hint("merge"), "doc_id").select(docs["*"])

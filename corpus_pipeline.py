@@ -23,7 +23,8 @@ from emberline.sources.tables import read_table, spread
 
 
 def _without_copies(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs["*"])
+    copies = verdicts.where("NOT kept").select("doc_id")
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs["*"])
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

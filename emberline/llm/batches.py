@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays are many times the size of their input, so Spark's batches are taken in smaller slices.
-SLICE_SIZE = 4 * 2**20
+SLICE_SIZE = 2 * 2**20
 
 Kernel = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
@@ -62,6 +62,12 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Like :func:`as_lists`, with the bytes of each list as one value, which Spark moves far more cheaply."""
+    buffers = (offsets * values.itemsize).astype(np.int32), values
+    return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as one array of structs."""
     return pa.record_batch(fields).to_struct_array()

@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from tokenizers import pre_tokenizers
 
 from emberline.llm import batches
-from emberline.llm.segments import SegmentEncoder
+from emberline.llm.segments import SegmentEncoder, pack
 
 MAX_REMEMBERED_PAIRS = 2**20
 # Most segments are this, which the splitter would leave in one piece.
@@ -147,6 +147,11 @@ class BytePairCodec:
                     ids += self._encode_piece(piece)
         return ids
 
+    def encode_all(self, slices: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        """:meth:`encode` for the texts of one task, working on each distinct word once."""
+        encoder = SegmentEncoder(lambda segments: map(pack, map(self.encode, segments)), list(self.added_tokens))
+        return (encoder.encode(texts.fill_null("")) for texts in slices)
+
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
         offsets = batches.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
@@ -166,8 +171,7 @@ def encode(text: Column, codec: BytePairCodec) -> Column:
 
     @batches.batch_function("array<int>")
     def bpe_encode(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = SegmentEncoder(lambda segments: map(codec.encode, segments), list(codec.added_tokens))
-        return (encoder.encode(texts.fill_null("")) for texts in slices)
+        return codec.encode_all(slices)
 
     return bpe_encode(text)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from emberline.llm import batches, bpe, rans
+from emberline.llm import batches, bpe
 from emberline.llm.corpus import text_or_empty, words
 from emberline.llm.exact_dedup import exact_duplicates
 from emberline.llm.html_text import extract_main_text
@@ -129,10 +129,10 @@ def token_archive(
     """Write all documents' token ids as an archive in ``out_dir``, read it back, and give each one's place and CRC."""
     definition = tokenizer_definition(spark, WORD_TOKENIZER, tokenizer_dir)
     path = storage.output_folder(spark, out_dir, "token_archive")
-    ids = library_ids(text_or_empty(), definition, END_OF_DOCUMENT, by_segment=True)
+    ids = library_ids(text_or_empty(), definition, END_OF_DOCUMENT, by_word=True)
     write_archive(_documents(spark, data_dir), ids, Tokenizer.from_str(definition).get_vocab_size(), path)
-    checksum = _digest(F.col("ids"), rans.checksum, "long").alias("ids_crc32")
-    return read_archive(spark, path).select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum)
+    stored = read_archive(spark, path, binary=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from emberline.llm import batches
 # First bytes in UTF-8 of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 SENTENCE_MARKS = b",.;:!?"
-CACHE_BYTES = 128 * 2**20
+# Frequent segments turn up early, so a full cache simply takes no more.
+CACHE_BYTES = 48 * 2**20
 BYTES_PER_ENTRY = 128
 
 
@@ -26,6 +27,11 @@ def _among(data: np.ndarray, members: Iterable[int]) -> np.ndarray:
     return np.frombuffer(bytearray(data).translate(table.tobytes()), bool)
 
 
+def pack(ids: Iterable[int]) -> bytes:
+    """Ids as 32-bit integers, the form in which the encodings of segments are remembered."""
+    return array("i", ids).tobytes()
+
+
 class SegmentEncoder:
     """Encodes texts with ``encode_segments``, which is asked only about segments that are not remembered.
 
@@ -33,7 +39,7 @@ class SegmentEncoder:
     ``added_tokens`` are the strings that the tokenizer takes out of a text first.
     """
 
-    def __init__(self, encode_segments: Callable[[list[str]], Iterable[list[int]]], added_tokens: Sequence[str]):
+    def __init__(self, encode_segments: Callable[[list[str]], Iterable[bytes]], added_tokens: Sequence[str]):
         self._encode_segments = encode_segments
         self._word_starts = set(range(ord("!"), 256)) - {*WIDE_SPACE_LEADS, *(text.encode()[0] for text in added_tokens)}
         self._known: dict[str, bytes] = {}
@@ -60,14 +66,14 @@ class SegmentEncoder:
         return segments, np.searchsorted(edges, offsets)
 
     def _packed_ids(self, segments: list[str]) -> list[bytes]:
-        if self._n_bytes > CACHE_BYTES:
-            self._known, self._n_bytes = {}, 0
         packed = list(map(self._known.get, segments))
         places = [place for place, ids in enumerate(packed) if ids is None]
         new = [segments[place] for place in places]
-        for place, segment, ids in zip(places, new, self._encode_segments(new), strict=True):
-            packed[place] = self._known[segment] = array("i", ids).tobytes()
-        self._n_bytes += BYTES_PER_ENTRY * len(new) + 3 * sum(map(len, new))
+        for place, ids in zip(places, self._encode_segments(new), strict=True):
+            packed[place] = ids
+        if self._n_bytes < CACHE_BYTES:
+            self._known.update(zip(new, map(packed.__getitem__, places), strict=True))
+            self._n_bytes += BYTES_PER_ENTRY * len(new) + 3 * sum(map(len, new))
         return packed
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

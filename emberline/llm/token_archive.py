@@ -11,9 +11,10 @@ An archive is a folder of:
 """
 
 import math
+import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,42 +27,67 @@ from tokenizers import Tokenizer
 from emberline.execution import shuffle_width
 from emberline.llm import batches, rans
 from emberline.llm.corpus import one_row_per_id, stage
-from emberline.llm.segments import SegmentEncoder
+from emberline.llm.segments import SegmentEncoder, pack
 from emberline.operators.ordering import with_range_number
 from emberline.sources import storage
 
 FORMAT = "emberline-rans-1"
 FRAMES = "start long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 MAX_VOCABULARY = 2**20
+SEPARATOR = "^"
+WORDS_PER_CALL = 256
 # Frames are megabytes each, so the writer must look at its buffer after every one.
 FILE_OPTIONS = {"compression": "none", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 
 
-def library_ids(text: Column, tokenizer_json: str, end_id: int | None = None, by_segment: bool = False) -> Column:
+def _encode_words(tokenizer: Tokenizer, segments: list[str]) -> Iterator[bytes]:
+    """The packed ids of each segment, for a tokenizer that drops white space.
+
+    A call costs the library more than a word does, so many are sent as one text, with a rare word between them.
+    """
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    (separator, *rest), spaced = encode([SEPARATOR, f" \n {SEPARATOR} "])
+    if rest or spaced != [separator]:
+        raise ValueError("by_word needs a tokenizer that drops white space")
+    for some in map(list, batched(segments, WORDS_PER_CALL)):
+        ids = np.array(encode([f" {SEPARATOR} ".join([*some, ""])])[0], np.int32)
+        ends, packed = np.flatnonzero(ids == separator) * ids.itemsize, ids.tobytes()
+        if len(ends) == len(some):
+            yield from (packed[last + ids.itemsize : end] for last, end in pairwise([-ids.itemsize, *ends.tolist()]))
+        else:
+            yield from map(pack, encode(some))
+
+
+def library_ids(text: Column, tokenizer_json: str, end_id: int | None = None, by_word: bool = False) -> Column:
     """A text's ids as the ``tokenizers`` library gives them, without special tokens, and then ``end_id``.
 
-    ``by_segment`` is several times faster, for the tokenizers that :class:`SegmentEncoder` names. Null is empty.
+    ``by_word`` tokenizes each distinct word once per task. It is several times faster, and gives the same ids for
+    tokenizers that drop white space and split letters from punctuation. A null text is empty.
     """
 
     @batches.batch_function("array<int>")
     def tokenize(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A task has one core, on which the library's threads would only take memory and wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def encode(texts: list[str]) -> Iterator[list[int]]:
-            for first in range(0, len(texts), 256):
-                for encoding in tokenizer.encode_batch_fast(texts[first : first + 256], add_special_tokens=False):
-                    yield encoding.ids
+        def encode(texts: pa.Array) -> pa.ListArray:
+            encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+            return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.int32()))
 
-        added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        encoder = SegmentEncoder(encode, added_tokens) if by_segment else None
-        for texts in (texts.fill_null("") for texts in slices):
-            lists = encoder.encode(texts) if encoder else pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
+        if by_word:
+            added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+            encode = SegmentEncoder(partial(_encode_words, tokenizer), added_tokens).encode
+        for texts in slices:
+            ids, offsets = batches.flattened(encode(texts.fill_null("")))
             if end_id is not None:
-                ids, offsets = batches.flattened(lists)
-                lists = batches.as_lists(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
-            yield lists
+                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+            yield batches.as_lists(ids, offsets)
 
     return tokenize(text)
 
@@ -70,15 +96,14 @@ def _packed(ids: Column, vocab_size: int, id_type: np.dtype) -> Column:
     """Ids as one binary value, which is far cheaper to store and shuffle than an array."""
 
     @batches.batch_function("binary")
-    def pack(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def pack_ids(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in slices:
             values, offsets = batches.flattened(lists)
             if len(values) and not 0 <= values.min() <= values.max() < vocab_size:
                 raise ValueError(f"token ids must lie between 0 and {vocab_size - 1}")
-            buffers = (offsets * id_type.itemsize).astype(np.int32), values.astype(id_type)
-            yield pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, *map(pa.py_buffer, buffers)])
+            yield batches.as_binaries(values.astype(id_type), offsets)
 
-    return pack(ids)
+    return pack_ids(ids)
 
 
 def _count_ids(docs: DataFrame, vocab_size: int, id_type: np.dtype) -> np.ndarray:
@@ -122,7 +147,7 @@ def _frames(docs: DataFrame, frequencies: np.ndarray, id_type: np.dtype, n_shard
 
 
 def write_archive(
-    docs: DataFrame, ids: Column, vocab_size: int, path: str, frame_ids: int = 2**22, shard_ids: int = 2**29
+    docs: DataFrame, ids: Column, vocab_size: int, path: str, frame_ids: int = 2**21, shard_ids: int = 2**29
 ) -> None:
     """Write each document's ``ids`` as a new archive, in frames and files of about ``frame_ids`` and ``shard_ids``.
 
@@ -146,8 +171,11 @@ def write_archive(
     storage.write_record(spark, f"{path}/manifest.json", manifest)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Each document's ``doc_id``, ``start`` (the number of ids before it) and ``ids``, with all checksums verified."""
+def read_archive(spark: SparkSession, path: str, *, binary: bool = False) -> DataFrame:
+    """Each document's ``doc_id``, ``start`` (the number of ids before it) and ``ids``, with all checksums verified.
+
+    The ids are an array or, with ``binary``, one value of little-endian unsigned 32-bit integers.
+    """
     manifest = storage.read_record(spark, f"{path}/manifest.json")
     if manifest.get("format") != FORMAT:
         raise ValueError(f"{path} is not a token archive of format {FORMAT}")
@@ -159,8 +187,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             ids, offsets = coder.decode(frame["blocks"].as_py()), batches.offsets_of(frame["lengths"].values.to_numpy())
             if len(ids) != offsets[-1]:
                 raise ValueError(f"the frame at {frame['start']} is damaged: it has {len(ids)} of {offsets[-1]} ids")
-            starts, lists = frame["start"].as_py() + offsets[:-1], batches.as_lists(ids.view(np.int32), offsets)
+            starts = frame["start"].as_py() + offsets[:-1]
+            lists = batches.as_binaries(ids, offsets) if binary else batches.as_lists(ids.astype(np.int32), offsets)
             yield pa.record_batch({"doc_id": frame["doc_ids"].values, "start": starts, "ids": lists})
 
     frames = spark.read.schema(FRAMES).parquet(f"{path}/frames")
-    return frames.mapInArrow(decode, "doc_id long, start long, ids array<int>")
+    return frames.mapInArrow(decode, f"doc_id long, start long, ids {'binary' if binary else 'array<int>'}")

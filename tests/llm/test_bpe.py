@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from emberline.llm import bpe
 from emberline.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_definition
-from emberline.llm.segments import SegmentEncoder
+from emberline.llm.segments import SegmentEncoder, pack
 from emberline.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, executed_plan, prose, with_clashes
 
@@ -60,7 +60,7 @@ def test_the_encodings_of_segments_add_up(spark, monkeypatch, name):
     monkeypatch.setattr("emberline.llm.segments.CACHE_BYTES", 50_000)
     tokenizer = Tokenizer.from_str(tokenizer_definition(spark, name))
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    encoder = SegmentEncoder(lambda segments: library_ids(tokenizer, segments), added)
+    encoder = SegmentEncoder(lambda segments: map(pack, library_ids(tokenizer, segments)), added)
 
     @THOROUGH
     @given(TEXTS)
@@ -86,7 +86,7 @@ def test_tokenizers_that_would_be_encoded_wrongly_are_refused(spark, definition)
 
 
 def test_a_table_of_odd_long_and_repeated_texts(spark, codec, library):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ab" * 200_000, " " * 50_000, " ".join(prose(900_000, 1)), "x<|endoftext|>y"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ab" * 200_000, " " * 50_000, " ".join(prose(400_000, 1)), "x<|endoftext|>y"]
     encoded = with_clashes(documents(spark, texts), "ids").withColumn("ids", bpe.encode(F.col("text"), codec))
     rows = encoded.withColumn("text", bpe.decode(F.col("ids"), codec)).where("size(ids) >= 0")
     assert executed_plan(rows).count("bpe_encode") == 1

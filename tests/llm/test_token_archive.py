@@ -85,10 +85,10 @@ def test_an_empty_archive_is_readable_and_never_replaced(spark, out):
     assert read_archive(spark, out).isEmpty()
 
 
-@pytest.mark.parametrize("by_segment", [True, False])
-def test_texts_get_the_librarys_ids_and_an_end(spark, by_segment):
-    definition, texts = tokenizer_definition(spark, WORD_TOKENIZER), [*ODD_TEXTS, " ".join(prose(30_000, 1))]
+@pytest.mark.parametrize("by_word", [True, False])
+def test_texts_get_the_librarys_ids_and_an_end(spark, by_word):
+    definition, texts = tokenizer_definition(spark, WORD_TOKENIZER), [*ODD_TEXTS, " ".join(prose(30_000, 1)), "x ^ 2^"]
     tokenizer = Tokenizer.from_str(definition)
-    found = documents(spark, texts).select("doc_id", library_ids(F.col("text"), definition, 2, by_segment))
+    found = documents(spark, texts).select("doc_id", library_ids(F.col("text"), definition, 2, by_word))
     expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
     assert sorted(map(tuple, found.collect())) == list(enumerate(expected))

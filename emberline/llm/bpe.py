@@ -187,3 +187,18 @@ def decode(ids: Column, codec: BytePairCodec) -> Column:
         return map(codec.decode, slices)
 
     return bpe_decode(ids)
+
+
+def round_trip(text: Column, codec: BytePairCodec) -> Column:
+    """:func:`encode` and then :func:`decode` in one Python worker, to verify a corpus.
+
+    The result has the ``ids``, as one binary value of little-endian unsigned 32-bit integers, and the ``decoded`` text.
+    """
+
+    @batches.batch_function("ids binary, decoded string")
+    def bpe_round_trip(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in codec.encode_all(slices):
+            ids, offsets = batches.flattened(lists)
+            yield batches.as_structs(ids=batches.as_binaries(ids.astype("<u4"), offsets), decoded=codec.decode(lists))
+
+    return bpe_round_trip(text)

@@ -4,19 +4,14 @@ The jobs apply production settings to whole tables. Where an operator's output i
 digests of it, by which two runs can be compared.
 """
 
-import hashlib
 import os
-from collections.abc import Callable, Iterator
-from itertools import pairwise
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from emberline.llm import batches, bpe
+from emberline.llm import bpe
 from emberline.llm.corpus import text_or_empty, words
 from emberline.llm.exact_dedup import exact_duplicates
 from emberline.llm.html_text import extract_main_text
@@ -57,17 +52,6 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def _digest(ids: Column, digest: Callable[[np.ndarray], int | str], returns: str) -> Column:
-    """A digest of a list of ids as little-endian unsigned 32-bit integers."""
-
-    @batches.batch_function(returns)
-    def ids_digest(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values, offsets in map(batches.flattened, slices):
-            yield pa.array([digest(values[start:end].astype("<u4")) for start, end in pairwise(offsets)])
-
-    return ids_digest(ids)
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
@@ -97,12 +81,9 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the byte-level vocabulary, decode it again, and digest the ids and the text."""
     codec = bpe.BytePairCodec(tokenizer_definition(spark, BYTE_TOKENIZER, tokenizer_dir))
-    encoded = _documents(spark, data_dir).select("doc_id", bpe.encode(text_or_empty(), codec).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest(F.col("ids"), lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), codec), 256).alias("decoded_sha256"),
+    coded = _documents(spark, data_dir).select("doc_id", bpe.round_trip(text_or_empty(), codec).alias("coded"))
+    return coded.select("doc_id", "coded.*").selectExpr(
+        "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 

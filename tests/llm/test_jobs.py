@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from emberline.llm import jobs, jobs_sql
+from emberline.llm.url_filter import apply_rules, fit_url_model, judge_urls
 from tests.llm.corpora import split
 from tests.llm.test_neighbours import true_pairs
 from tests.support import by_key
@@ -44,10 +45,16 @@ def test_deduplication_agrees_with_its_sql(spark, small_dir, job, sql):
         assert sorted(map(tuple, found.collect())) == sorted(expected.fetchall())
 
 
-def test_the_url_models_follow_the_rules_that_taught_them(spark, small_dir):
+def test_the_url_models_predict_the_rules_on_unseen_pages(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/sf0.1/pages.parquet")
+    model = fit_url_model(apply_rules(pages.where("page_id % 4 != 0"), jobs.URL_RULES))
+    rows = judge_urls(pages.where("page_id % 4 = 0"), jobs.URL_RULES, model).drop("html").collect()
+    assert np.mean([(row.p_allow >= 0.5) == (row.verdict == "allow") for row in rows if row.rule]) > 0.9
+
+
+def test_every_page_gets_a_verdict(spark, small_dir):
     rows = jobs.url_filter(spark, small_dir).collect()
     assert sorted(row.page_id for row in rows) == columns(small_dir, "pages")["page_id"]
-    assert np.mean([(row.p_allow >= 0.5) == (row.verdict == "allow") for row in rows if row.rule]) > 0.9
     assert {row.verdict for row in rows if not row.rule} == {"allow", "block"}
 
 

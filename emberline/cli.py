@@ -19,7 +19,7 @@ from emberline.operators.cleaning import clean_export
 from emberline.operators.repair import CAP_SHARES
 from emberline.operators.retention import DEFAULT_POLICY, RetentionPolicy
 from emberline.plans import churn_scoring, churn_training, export, finetuning, prompts, risk_scoring
-from emberline.plans.risk_training import QUICK_SEARCH, TRAINERS, train_risk
+from emberline.plans.risk_training import SEARCHES, TRAINERS, train_risk
 from emberline.schema import AS_OF, CUSTOMER_FIELD, EXPORT_COLUMNS
 from emberline.sources import inputs
 from emberline.sources.files import read_csv_or_table
@@ -31,8 +31,6 @@ log = logging.getLogger(__name__)
 # Recording the Python call site of every expression would slow down the building of wide plans.
 SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
-_SEARCHING_KINDS = ("boosted", "subset_tuned")
-
 
 def _is_folder_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
@@ -91,8 +89,9 @@ def _clean_export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train_risk(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and save a risk model, in a new folder for each run."""
     run_dir = f"{args.output}/{args.kind}-{datetime.now(UTC):%Y%m%d-%H%M%S}"
-    space = replace(QUICK_SEARCH, n_trials=args.trials, min_gain=args.min_gain)
-    options = {"space": space} if args.kind in _SEARCHING_KINDS else {}
+    wishes = {"n_trials": args.trials, "patience": args.patience, "min_gain": args.min_gain}
+    given = {name: value for name, value in wishes.items() if value is not None}
+    options = {"space": replace(SEARCHES[args.kind], **given)} if args.kind in SEARCHES else {}
     train_risk(read_csv_or_table(spark, args.input), args.kind, run_dir, target=args.target, **options)
     log.info("saved %s/model", run_dir)
 
@@ -135,7 +134,7 @@ def _build_blocks(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build_sft(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pair underwriting reports with churn scores into a fine-tuning set."""
-    lines = inputs.read_reports(spark, args.reports, args.key or CUSTOMER_FIELD)
+    lines = inputs.read_reports(spark, args.reports, args.key)
     scores = inputs.read_churn_scores(spark, args.scores, args.key)
     wording = {"policy": _policy(args), "system_prompt": args.system_prompt}
     finetuning.build_sft_dataset(lines, scores, args.output, keyed=bool(args.key), strict=args.strict, **wording)
@@ -194,8 +193,9 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_train_risk, "input")
     add("--kind", choices=list(TRAINERS), default="ensemble")
     add("--target", **target)
-    add("--trials", type=int, default=QUICK_SEARCH.n_trials, help=f"for {' and '.join(_SEARCHING_KINDS)}")
-    add("--min-gain", type=float, default=QUICK_SEARCH.min_gain, help="these stop once a round gains a smaller share")
+    add("--trials", type=int, help=f"settings to try, for the kinds that search: {', '.join(SEARCHES)}")
+    add("--patience", type=int, metavar="ROUNDS", help="how long these boost on without improving")
+    add("--min-gain", type=float, help="the fall in validation log loss that counts as improving")
 
     command(_score_risk, "input", "model")
     command(_answer_risk, "input", "model")
@@ -217,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     add_limits(add)
 
     add = command(_build_sft, "reports", "scores")
-    add("--key", metavar="FIELD", help=f"an integer field such as {CUSTOMER_FIELD}; without it, rows pair by position")
+    add("--key", metavar="FIELD", help=f"a field such as {CUSTOMER_FIELD}; without it, rows pair by position")
     add("--strict", action="store_true", help="fail on a bad report line")
     add("--system-prompt", default=chat.SYSTEM_PROMPT, metavar="TEXT")
     add_limits(add)

@@ -1,7 +1,6 @@
 """Running a tokenizer or a language model over a table, loading it once per task."""
 
 import time
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from typing import TYPE_CHECKING, NamedTuple
@@ -9,6 +8,7 @@ from typing import TYPE_CHECKING, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.sources import storage
 
@@ -42,24 +42,20 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
     return storage.read_bytes(spark, path).decode()
 
 
-def byte_tokenizer() -> str:
-    """A tokenizer for when no model's own is given: one token per byte.
-
-    Its counts are an upper bound on those of any byte-level vocabulary.
-    """
-    from tokenizers import Tokenizer, decoders, models, pre_tokenizers
-
-    alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
-    tokenizer = Tokenizer(models.BPE({symbol: number for number, symbol in enumerate(alphabet)}, []))
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    tokenizer.decoder = decoders.ByteLevel()
-    return tokenizer.to_str()
+def stored_tokenizer(tokenizer_files: DataFrame, name: str) -> str:
+    """The ``content`` of the first saved tokenizer of a name, checked as in :func:`read_tokenizer`."""
+    small = F.when(F.octet_length("content") <= MAX_TOKENIZER_BYTES, F.col("content"))
+    content = tokenizer_files.where(F.col("name") == name).agg(F.min_by(small, "tokenizer_id")).first()[0]
+    if content is None:
+        raise ValueError(f"there is no saved tokenizer {name!r} of at most {MAX_TOKENIZER_BYTES} bytes")
+    return content
 
 
 def token_masks(texts: DataFrame, tokenizer_json: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Tokenize each whole ``chat_text`` and label only the tokens that lie inside its trained spans.
 
-    Nothing is truncated: ``fits_limit`` says whether a text has at most ``max_tokens`` tokens.
+    Nothing is truncated: ``fits_limit`` says whether a text has at most ``max_tokens`` tokens, counting those that
+    the tokenizer's own template adds, such as a start marker.
     """
     definition = texts.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -70,7 +66,7 @@ def token_masks(texts: DataFrame, tokenizer_json: str, max_tokens: int = MAX_TOK
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in _in_calls(batches, _TEXTS_PER_CALL):
-            encodings = tokenizer.encode_batch(batch["chat_text"].to_pylist(), add_special_tokens=False)
+            encodings = tokenizer.encode_batch(batch["chat_text"].to_pylist())
             ids = [np.array(encoding.ids, np.int32) for encoding in encodings]
             labels = map(_labels, encodings, ids, batch["span_starts"].to_pylist(), batch["span_lengths"].to_pylist())
             lists = [pa.array(values, pa.list_(pa.int32())) for values in (ids, labels)]
@@ -131,9 +127,9 @@ def _in_calls(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 
 def _labels(encoding: "Encoding", ids: np.ndarray, starts: list[int], lengths: list[int]) -> np.ndarray:
     """The ids of the tokens that lie wholly within a span, and the ignored label for all others."""
-    labels, tokens = np.full_like(ids, IGNORED_LABEL), range(len(ids))
+    first, end = np.array(encoding.offsets, int).reshape(-1, 2).T
+    is_trained = np.zeros(len(ids), bool)
     for start, length in zip(starts, lengths, strict=True):
-        first = bisect_left(tokens, start, key=lambda token: encoding.token_to_chars(token)[0])
-        end = bisect_right(tokens, start + length, key=lambda token: encoding.token_to_chars(token)[1])
-        labels[first:end] = ids[first:end]
-    return labels
+        is_trained |= (start <= first) & (end <= start + length)
+    is_from_template = end == 0
+    return np.where(is_trained & ~is_from_template, ids, IGNORED_LABEL)

@@ -11,48 +11,58 @@ from emberline.operators.labels import ClassBalance, labelled
 from emberline.operators.layout import RISK_LAYOUT, FeatureLayout
 from emberline.operators.preparation import Encoding, Preparation
 from emberline.operators.sampling import with_stratified_split
+from emberline.operators.vocabulary import category_counts
 from emberline.schema import RISK_TARGET, ROW_ID
 from emberline.sources.tables import checkpoint, materialize, spread
 
 # Training makes hundreds of passes, so a task should be neither all overhead nor too large to cache.
 MIN_VALUES_PER_TASK = 400_000
 MAX_VALUES_PER_TASK = 20_000_000
+USUAL_TASKS = 8
+
+# The columns that MLlib's trees read, and those that the network reads.
+VECTOR = ("features",)
+ARRAYS = ("numerics", "codes")
 
 
 def shuffle_for_training(rows: DataFrame, n_values: int) -> DataFrame:
     """Put rows into evenly filled partitions, in a random order that depends only on their ids.
 
-    ``n_values`` is rows times features. Training then gives the same model however the input was stored.
+    ``n_values`` is rows times features. The layout follows from that alone, so training gives the same model
+    however the input was stored and however many cores there are.
     """
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(n_cores, n_values // MIN_VALUES_PER_TASK), math.ceil(n_values / MAX_VALUES_PER_TASK))
+    n_tasks = max(1, min(USUAL_TASKS, n_values // MIN_VALUES_PER_TASK), math.ceil(n_values / MAX_VALUES_PER_TASK))
     return rows.repartition(n_tasks, ROW_ID).sortWithinPartitions(F.xxhash64(ROW_ID))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed rows with ``label``, ``split``, ``numerics``, ``codes`` and the MLlib vector ``features``.
+    """Checkpointed rows with ``label``, ``split``, and the features as ``VECTOR``, ``ARRAYS`` or both.
 
     The preparation and the weights are learned from the train rows alone. Models fit on train and may stop
-    early on val; they never read test.
+    early on val; they never read test. ``hashed_values`` counts the train values of the features that are hashed,
+    and ``n_values`` is train rows times features.
     """
 
     target: str
     preparation: Preparation
     balance: ClassBalance
     prepared: DataFrame
+    hashed_values: DataFrame
+    n_values: int
 
     @classmethod
     def build(
         cls,
         cases: DataFrame,
         encoding: Encoding,
+        inputs: tuple[str, ...] = VECTOR,
         *,
         layout: FeatureLayout = RISK_LAYOUT,
         target: str = RISK_TARGET,
         test_share: float = 0.15,
     ) -> "TrainingSet":
-        """Split the labelled cases within each class and prepare them."""
+        """Split the labelled cases within each class, prepare them, and store the ``inputs`` that models need."""
         split = with_stratified_split(labelled(cases, target), test_share=test_share)
         kept = {ROW_ID, "label", "split", "in_tuning", *layout.features}
         typed = materialize(layout.typed(spread(split.drop(*(set(split.columns) - kept)))))
@@ -65,9 +75,10 @@ class TrainingSet:
         )
         if lacks_val:
             raise ValueError("too few labelled rows to train and validate a risk model")
-        n_values = sum(balance.counts) * (len(preparation.numeric_names) + len(layout.categories))
-        prepared = checkpoint(preparation.with_vector(shuffle_for_training(preparation.encode(typed), n_values)))
-        return cls(target, preparation, balance, prepared)
+        n_values = sum(balance.counts) * preparation.n_inputs
+        prepared = preparation.with_vector(shuffle_for_training(preparation.encode(typed), n_values))
+        stored = checkpoint(prepared.drop(*set(VECTOR + ARRAYS).difference(inputs)))
+        return cls(target, preparation, balance, stored, category_counts(train, preparation.coder.hashed), n_values)
 
     @property
     def spark(self) -> SparkSession:
@@ -75,13 +86,12 @@ class TrainingSet:
         return self.prepared.sparkSession
 
     def part(self, *splits: str) -> DataFrame:
-        """The rows of the given splits, with their class ``weight`` and the flag ``is_val``."""
-        rows = self.prepared.where(F.col("split").isin(*splits))
-        return rows.withColumns({"weight": self.balance.weight(), "is_val": F.col("split") == "val"})
+        """The rows of the given splits, with their class ``weight``."""
+        return self.prepared.where(F.col("split").isin(*splits)).withColumn("weight", self.balance.weight())
 
     def tuning_subset(self) -> "TrainingSet":
         """A cheap stand-in for searches: it trains on the rows marked for tuning and keeps all of val."""
         roles = F.expr("array_compact(array(IF(in_tuning, 'train', NULL), IF(split = 'val', 'val', NULL)))")
-        n_tasks = math.ceil(self.prepared.rdd.getNumPartitions() / 3)
-        subset = self.prepared.withColumn("split", F.explode(roles)).coalesce(n_tasks)
-        return replace(self, prepared=checkpoint(subset))
+        subset = self.prepared.withColumn("split", F.explode(roles))
+        n_values = self.prepared.where("in_tuning").count() * self.preparation.n_inputs
+        return replace(self, prepared=checkpoint(shuffle_for_training(subset, n_values)), n_values=n_values)

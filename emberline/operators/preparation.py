@@ -39,7 +39,9 @@ class Scaling:
         offset = F.coalesce(F.col("value") - median, F.lit(0.0))
         moments = melt(rows, names, "double").groupBy("position").agg(F.avg(offset), F.stddev_pop(offset))
         means, deviations = dict(medians), dict.fromkeys(names, 1.0)
-        for position, mean_offset, deviation in moments.collect():
+        for position, *exact in moments.collect():
+            # The last digits depend on the order of summation, and would move values across a tree's thresholds.
+            mean_offset, deviation = (float(f"{value:.12g}") for value in exact)
             means[names[position]] += mean_offset
             if deviation >= MIN_DEVIATION:
                 deviations[names[position]] = deviation
@@ -59,15 +61,18 @@ class Encoding:
     """How categories reach a model.
 
     With a ``cap``, as codes into vocabularies of at most that many entries, leaving out values that fewer
-    than ``min_rows`` training rows hold. Without one, as one-hot or hashed indicators.
+    than ``min_rows``, or a share below ``min_share``, of the training rows hold. Without one, as one-hot or
+    hashed indicators.
     """
 
     cap: int | None = None
     min_rows: int = 1
+    min_share: float = 0.0
 
     def fit(self, rows: DataFrame, names: Sequence[str]) -> CategoryCoder:
         """Learn the coder for the named category columns."""
-        counts = category_counts(rows, names).where(F.col("n_rows") >= self.min_rows)
+        least = max(self.min_rows, self.min_share and self.min_share * rows.count())
+        counts = category_counts(rows, names).where(F.col("n_rows") >= least)
         if self.cap is None:
             return CategoryCoder.one_hot_or_hashed(counts, names)
         return CategoryCoder.capped(counts, names, self.cap)
@@ -101,6 +106,11 @@ class Preparation:
         """What the entries of ``numerics`` are: the numeric features, then the calendar features."""
         return list(self.scaling.medians)
 
+    @property
+    def n_inputs(self) -> int:
+        """How many numerics and codes a row has."""
+        return len(self.numeric_names) + len(self.layout.categories)
+
     def encode(self, typed_rows: DataFrame) -> DataFrame:
         """Replace the typed feature columns by ``numerics`` and ``codes``."""
         numerics = F.expr(f"array({', '.join(self.scaling.expressions().values())})").cast("array<double>")

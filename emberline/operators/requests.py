@@ -1,6 +1,7 @@
 """JSON scoring requests: validating them, reading their features and writing their result documents."""
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from emberline.operators.layout import FeatureLayout
 from emberline.operators.wide import unpack
 from emberline.schema import POLICY_DATE_FIELDS, POLICY_NUMBER_FIELDS
 
+# From where the last match ended: everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
+
 
 def distinct_requests(requests: DataFrame, kind: str) -> DataFrame:
     """The requests of one kind, each once however often it was delivered."""
@@ -73,15 +77,21 @@ def _in_document_order(request: Column) -> Column:
 
 
 def with_result_json(parsed: DataFrame, *scores: str) -> DataFrame:
-    """Add ``result_json``: a readable request's fields and then the columns ``scores``, in a ``values`` envelope."""
-    given = F.map_entries(F.col("fields").try_cast("map<string,variant>"))
+    """Add ``result_json``: a readable request's fields and then the columns ``scores``, in a ``values`` envelope.
+
+    Numbers keep their spelling, whatever their size: they pass through the parser as marked strings.
+    """
+    mark = uuid.uuid4().hex
+    document = F.try_parse_json(F.regexp_replace("body", _NEXT_NUMBER, f'$1"{mark}$2"'))
+    given = F.map_entries(let(document, lambda it: F.coalesce(field(it, "values"), it)).try_cast("map<string,variant>"))
     request = F.struct(
         F.filter(given, lambda entry: ~entry["key"].isin(*scores)).alias("entries"),
         F.expr("json_object_keys(coalesce(get_json_object(body, '$.values'), body)) AS sent"),
     )
     added = [F.struct(F.lit(name).alias("key"), F.col(name).cast("variant").alias("value")) for name in scores]
     values = F.map_from_entries(F.concat(let(request, _in_document_order), F.array(added)))
-    return parsed.withColumn("result_json", F.when(F.isnull("problem"), json_text(F.struct(values.alias("values")))))
+    result = F.regexp_replace(json_text(F.struct(values.alias("values"))), f'"{mark}([^"]*)"', "$1")
+    return parsed.withColumn("result_json", F.when(F.isnull("problem"), result))
 
 
 def outcomes(scored: DataFrame, *scores: str) -> DataFrame:

@@ -104,6 +104,11 @@ class CategoryCoder:
             vocabularies[name] = sorted({MISSING, *(row.category for row in leaders)}) if is_narrow else None
         return cls(vocabularies)
 
+    @property
+    def hashed(self) -> list[str]:
+        """The features that have no vocabulary."""
+        return [name for name, values in self.vocabularies.items() if not values]
+
     @property
     def sizes(self) -> list[int]:
         """How many codes each feature has."""

@@ -50,24 +50,24 @@ def risk_export_samples(spark: SparkSession, data_dir: str, out_dir: str | None
 def write_clean_export(export: CleanedExport, headers: Mapping[str, str], out_dir: str) -> None:
     """Write the cleaned and model-ready tables as CSV, each under the original headers and ASCII names.
 
-    Fails if a model-ready feature still has a null. ``decisions.json`` records what was done to each column.
+    Fails first if a feature has no value to fill its gaps. ``decisions.json`` records what was done to each column.
     """
     spark, model_ready = export.cleaned.sparkSession, export.model_ready
+    unfilled = [name for name in export.kinds if export.fills.get(name) is None]
+    if unfilled and not model_ready.isEmpty():
+        raise ValueError(f"model-ready features still have nulls: {unfilled}")
 
     def write(rows: DataFrame, titles: Mapping[str, str], name: str) -> None:
         titled = rows.toDF(*(titles.get(column, column) for column in rows.columns))
         write_csv(titled, f"{out_dir}/{name}", whole_seconds=True)
 
-    gaps, *_ = run_together(
+    run_together(
         spark,
-        lambda: profile.null_counts(model_ready, list(export.kinds)).where("n_nulls > 0").collect(),
         partial(write, export.cleaned, headers, "cleaned"),
         partial(write, model_ready, headers, "model_ready"),
         partial(write, export.cleaned, export.ascii_names, "cleaned_ascii"),
         partial(write, model_ready, export.ascii_names, "model_ready_ascii"),
     )
-    if gaps:
-        raise ValueError(f"model-ready features still have nulls: {[row.column_name for row in gaps]}")
     write_record(spark, f"{out_dir}/decisions.json", export.decisions())
 
 

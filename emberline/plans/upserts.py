@@ -10,24 +10,22 @@ from emberline.operators.churn_features import current_policies
 from emberline.operators.keys import keep_latest
 from emberline.operators.replies import advice_text, with_advice
 from emberline.schema import ROW_ID
-from emberline.sources.storage import output_folder
+from emberline.sources.storage import output_folder, scratch_folder
 from emberline.sources.stored_table import StoredTable, merge_together
-from emberline.sources.tables import read_table
+from emberline.sources.tables import read_table, write_table
 
 
 def monthly_deliveries(rows: DataFrame, moment: str, id_column: str) -> Iterator[tuple[str, DataFrame]]:
     """Cut a table into calendar months, oldest first, for a backfill.
 
     A delivery is named after its month and its ids. A restart therefore skips the months that are merged, but
-    takes a month again if rows have been added to it since.
+    takes a month again if rows have been added to it since. The source is read once, into a folder per month.
     """
-    months = rows.groupBy(F.trunc(F.col(moment).cast("date"), "month")).agg(
-        F.count("*"), F.bit_xor(F.xxhash64(id_column))
-    )
+    month = F.substring(F.col(moment).cast("string"), 1, 7)
+    staged = write_table(rows.withColumn("_month", month), f"{scratch_folder(rows.sparkSession)}/months", "_month")
+    months = staged.groupBy("_month").agg(F.count("*"), F.bit_xor(F.xxhash64(id_column)))
     for month, n_rows, digest in sorted(months.collect()):
-        start = f"TIMESTAMP_NTZ '{month}'"
-        delivered = rows.where(f"{moment} >= {start} AND {moment} < {start} + INTERVAL 1 MONTH")
-        yield f"{month:%Y-%m}/{n_rows}/{digest}", delivered
+        yield f"{month}/{n_rows}/{digest}", staged.where(F.col("_month") == month).drop("_month")
 
 
 def policy_table(spark: SparkSession, out_dir: str) -> StoredTable:
@@ -42,6 +40,7 @@ def policy_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     table.create(policies)
     for name, delivered in monthly_deliveries(policies, "exported_at", ROW_ID):
         table.merge(delivered, name)
+    table.compact()
     return table.read()
 
 
@@ -69,4 +68,5 @@ def case_advice_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     advice.create(routes[advice](judge(replies)))
     for name, delivered in monthly_deliveries(replies, "finished_at", "reply_id"):
         merge_together(judge(delivered), routes, name)
+    advice.compact()
     return advice.read()

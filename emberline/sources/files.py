@@ -1,12 +1,20 @@
 """CSV and JSON-lines files."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import csv
+import re
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from emberline.functions.columns import quote
 from emberline.functions.text import BYTE_ORDER_MARK, CSV_NULL_TOKENS
+from emberline.operators.ordering import running_totals
 from emberline.operators.wide import map_texts
 from emberline.schema import ROW_ID
 from emberline.sources import storage
@@ -20,9 +28,9 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark reads both an absent cell and this text as null. A noncharacter keeps a quoted "" apart from null.
-_NEVER_A_CELL = "\uffff"
-_MAX_HEADER_LINES = 20
+# Spark reads both an absent cell and this text as null. One that no file holds keeps a quoted "" apart from null.
+_NEVER_A_CELL = uuid.uuid4().hex
+MAX_HEADER_LINES = 100
 
 
 def file_format(spark: SparkSession, path: str) -> str:
@@ -42,49 +50,81 @@ def write_csv(rows: DataFrame, path: str, *partition_by: str, whole_seconds: boo
     writer.save(path, "csv", "overwrite", partition_by or None)
 
 
-def _line_end(spark: SparkSession, path: str) -> str:
-    """What ends the header. A quoted title may itself span lines."""
-    header = ""
-    for (line,) in spark.read.text(path, lineSep="\n").take(_MAX_HEADER_LINES):
-        header += line
-        if header.count('"') % 2 == 0:
-            break
-    return "\r\n" if header.endswith("\r") else "\n"
+def reader_paths(file_paths: Iterable[str]) -> list[str]:
+    """Values of ``_metadata.file_path`` as paths that a reader takes literally."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for path in file_paths]
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    names: Sequence[str] | None = None,
-    *,
-    null_tokens: Sequence[str] = CSV_NULL_TOKENS,
-    multiline: bool = True,
-) -> DataFrame:
-    """Read CSV files as text cells, character for character, with a bigint ``row_no``.
+def placed_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Each line's ``value`` with its ``file``, and a ``place`` by which the lines of a file sort."""
+    place = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("at"))
+    lines = spark.read.text(path, **options)
+    return lines.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+
 
-    ``names`` replace the header by position, and may leave out a leading ``row_no``. Files without that column
-    are numbered in reading order. A header or row of another width fails the read. Cells that are exactly one of
-    ``null_tokens`` become null. Cells may hold line breaks, which makes each file one task; pass
-    ``multiline=False`` to have large files without such cells split.
+def _csv_layouts(spark: SparkSession, path: str) -> list[Row]:
+    """The ``files`` that share a raw ``header`` and whether they are ``multiline``, in the order of their names.
+
+    A line with an odd number of quotes opens or closes a cell that holds a line break.
     """
-    storage.require_paths(spark, "input", path)
-    # Naming the line end stops the parser from rewriting line breaks inside quoted cells.
-    layout = {"lineSep": _line_end(spark, path), "multiLine": multiline}
-    options = _CSV_DIALECT | layout | {"mode": "FAILFAST", "nullValue": _NEVER_A_CELL}
-    header = [title.removeprefix(BYTE_ORDER_MARK) for title in spark.read.options(**options).csv(path).columns]
+    lines = placed_lines(spark, path, lineSep="\n").where(F.col("value").rlike(r"[^\r]"))
+    lines = lines.withColumn("odd", F.regexp_count("value", F.lit('"')) % 2)
+    in_order = Window.partitionBy("file").orderBy("place")
+    first = lines.withColumn("number", F.row_number().over(in_order)).where(F.col("number") <= MAX_HEADER_LINES)
+    headers = first.withColumn("is_closed", F.sum("odd").over(in_order) % 2 == 0).groupBy("file").agg(
+        F.sort_array(F.collect_list(F.struct("number", "value"))).alias("lines"),
+        F.min(F.when(F.col("is_closed"), F.col("number"))).alias("n_lines"),
+    )
+    breaks = lines.groupBy("file").agg(F.expr(r"bool_or(odd = 1 OR value RLIKE '\r(?!\\z)') AS multiline"))
+    header = F.array_join(F.slice("lines.value", 1, F.col("n_lines")), "\n").alias("header")
+    layouts = headers.join(breaks, "file").groupBy(header, "multiline")
+    return sorted(layouts.agg(F.sort_array(F.collect_list("file")).alias("files")).collect(), key=lambda row: row.files)
+
+
+def _read_alike(spark: SparkSession, layout: Row, names: Sequence[str] | None) -> DataFrame:
+    """Read the files of one layout under ``names``, or under their own titles."""
+    if layout.header is None:
+        raise ValueError(f"the header of {layout.files[0]} does not end within {MAX_HEADER_LINES} lines")
+    options = _CSV_DIALECT | {"mode": "FAILFAST", "nullValue": _NEVER_A_CELL, "multiLine": layout.multiline}
+    if layout.multiline:
+        # Naming the line end stops the parser from rewriting line breaks inside quoted cells.
+        options["lineSep"] = "\r\n" if layout.header.endswith("\r") else "\n"
+    titles = next(csv.reader([layout.header.removeprefix(BYTE_ORDER_MARK)]))
+    # Blank and repeated titles get their position appended, as Spark's own reader does it.
+    n_uses = Counter(title.lower() for title in titles)
+    header = [title if title and n_uses[title.lower()] == 1 else f"{title or '_c'}{at}" for at, title in enumerate(titles)]
     names = list(names or header)
     if header[:1] == [ROW_ID] and ROW_ID not in names:
         names.insert(0, ROW_ID)
     if len(names) != len(header):
-        raise ValueError(f"{path} has {len(header)} columns, but {len(names)} names are declared")
-
+        raise ValueError(f"{layout.files[0]} has {len(header)} columns, but {len(names)} names are declared")
     schema = StructType([StructField(name, StringType()) for name in names])
-    rows = spark.read.options(**options).csv(path, schema)
-    if ROW_ID in names:
-        rows = rows.withColumn(ROW_ID, F.col(ROW_ID).cast("bigint"))
+    return spark.read.options(**options).csv(reader_paths(layout.files), schema)
+
+
+def read_csv(
+    spark: SparkSession, path: str, names: Sequence[str] | None = None, *, null_tokens: Sequence[str] = CSV_NULL_TOKENS
+) -> DataFrame:
+    """Read CSV files as text cells, character for character, with a bigint ``row_no``.
+
+    ``names`` replace the header by position, and may leave out a leading ``row_no``; without them, each file's
+    columns are matched by title. Files without ``row_no`` are numbered in reading order. A header or row of another
+    width fails the read. Cells that are exactly one of ``null_tokens`` become null.
+
+    Every file is read with its own line end, and is split over tasks unless one of its cells holds a line break.
+    """
+    storage.require_paths(spark, "input", path)
+    parts = [_read_alike(spark, layout, names) for layout in _csv_layouts(spark, path)]
+    if not parts:
+        raise ValueError(f"{path} has no header")
+    columns = parts[0].columns
+    if unshared := {name for part in parts for name in set(part.columns) ^ set(columns)}:
+        raise ValueError(f"only some files of {path} have the columns {sorted(unshared)}")
+    if ROW_ID in columns:
+        rows = reduce(lambda rows, part: rows.unionByName(part), parts).withColumn(ROW_ID, F.col(ROW_ID).cast("bigint"))
     else:
-        rows = number_file_rows(rows, ROW_ID).drop("file_name", "line_no")
-    cells = [name for name in names if name != ROW_ID] if null_tokens else []
+        rows = number_file_rows(parts, ROW_ID).select(ROW_ID, *map(quote, columns))
+    cells = [name for name in columns if name != ROW_ID] if null_tokens else []
     return map_texts(rows, cells, lambda cell: F.when(~cell.isin(*null_tokens), cell))
 
 
@@ -95,23 +135,21 @@ def read_csv_or_table(spark: SparkSession, path: str, **csv_options) -> DataFram
     return spark.read.parquet(path)
 
 
-def number_file_rows(rows: DataFrame, id_column: str) -> DataFrame:
-    """Number rows that come straight from a file reader, taking the files in name order.
+def number_file_rows(readers: Sequence[DataFrame], id_column: str) -> DataFrame:
+    """Number rows that come straight from file readers, taking the files in name order.
 
     Adds ``id_column``, counted from 1 over all files, ``file_name`` and ``line_no``, counted within the file.
     Each task numbers the file splits it reads; only one count per split is needed to join the numbers up.
     """
-    split = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))
-    placed = materialize(rows.select("*", split.alias("_split"), F.monotonically_increasing_id().alias("_at")))
+    split = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start")).alias("_split")
+    rows = reduce(lambda rows, more: rows.unionByName(more), (reader.select("*", split) for reader in readers))
+    placed = materialize(rows.withColumn("_at", F.monotonically_increasing_id()))
     splits = placed.groupBy("_split").agg(F.count("*").alias("size"), F.min("_at").alias("first"))
-
-    def shift(window: Window) -> Column:
-        return F.sum("size").over(window.orderBy("_split")) - F.col("size") - F.col("first") + 1
-
-    shifts = splits.select(
-        "_split",
-        shift(Window.partitionBy()).alias("_overall"),
-        shift(Window.partitionBy("_split.file_path")).alias("_in_file"),
+    splits = materialize(splits.orderBy("_split").withColumn("place", F.monotonically_increasing_id()))
+    in_file = F.sum("size").over(Window.partitionBy("_split.file_path").orderBy("place"))
+    before = F.col("size") + F.col("first") - 1
+    shifts = running_totals(splits, "place", {"overall": F.col("size")}).select(
+        "_split", (F.col("overall") - before).alias("_overall"), (in_file - before).alias("_in_file")
     )
     numbered = placed.join(shifts, "_split").select(
         (F.col("_at") + F.col("_overall")).alias(id_column),

@@ -9,8 +9,8 @@ from emberline.functions.numbers import parse_number
 from emberline.functions.text import drop_byte_order_mark, trim
 from emberline.operators.ordering import rank_rows
 from emberline.operators.reports import parse_report_lines, report_file_entries, typed_reports
-from emberline.schema import CHURN_LABEL, CUSTOMER_FIELD, SCHEMAS
-from emberline.sources.files import file_format, number_file_rows, read_csv_or_table
+from emberline.schema import CHURN_LABEL, SCHEMAS
+from emberline.sources.files import file_format, number_file_rows, placed_lines, read_csv_or_table, reader_paths
 
 
 def read_policies(spark: SparkSession, path: str) -> DataFrame:
@@ -23,31 +23,30 @@ def read_policies(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_churn_scores(spark: SparkSession, path: str, key_column: str | None = None) -> DataFrame:
-    """Scored churn rows. ``key_column``, in any case, is the column that serves as ``customer_id``."""
+    """Scored churn rows. ``key_column``, in any case, is the column whose text serves as ``customer_id``."""
     rows = _lower_case_names(read_csv_or_table(spark, path))
     require_columns(rows.columns, ["p_churn", "top_reasons", *([key_column.lower()] if key_column else [])], path)
     if key_column:
-        rows = rows.withColumn("customer_id", F.col(key_column.lower()).try_cast("bigint"))
+        rows = rows.withColumn("customer_id", F.col(key_column.lower()).cast("string"))
     return rows.withColumn("p_churn", F.col("p_churn").try_cast("double"))
 
 
 def read_requests(spark: SparkSession, path: str, kind: str, id_column: str = "request_id") -> DataFrame:
     """JSON requests or results of one kind: a table of them, JSON lines, or one document per ``.json`` file.
 
-    Documents from files are numbered in reading order. One that has no ``case_id`` key is a case of its own
-    with that number.
+    Documents from files are numbered in reading order. If none has a ``case_id`` key, each is a case of its own
+    with that number. Otherwise those without one belong to no case, since any number might be a real case's.
     """
     layout = file_format(spark, path)
     if layout == "parquet":
         return spark.read.parquet(path).where(F.col("kind") == kind)
     texts = spark.read.text(path, wholetext=layout == "json").where(trim(F.col("value")) != "")
-    bodies = number_file_rows(texts, id_column).withColumn("body", drop_byte_order_mark(F.col("value")))
-    document = F.col("document")
-    return with_document(bodies, F.col("body")).select(
+    bodies = number_file_rows([texts], id_column).withColumn("body", drop_byte_order_mark(F.col("value")))
+    parsed, document = with_document(bodies, F.col("body")), F.col("document")
+    names_no_case = parsed.where(field(document, "case_id").isNotNull()).isEmpty()
+    return parsed.select(
         id_column,
-        F.when(field(document, "case_id").isNull(), F.col(id_column))
-        .otherwise(as_integer(field(document, "case_id")))
-        .alias("case_id"),
+        (F.col(id_column) if names_no_case else as_integer(field(document, "case_id"))).alias("case_id"),
         F.lit(kind).alias("kind"),
         field(document, "sent_at").try_cast("timestamp_ntz").alias("sent_at"),
         "body",
@@ -61,40 +60,46 @@ def read_results(spark: SparkSession, risk_path: str, churn_path: str) -> DataFr
 
 
 def read_chats(spark: SparkSession, path: str) -> DataFrame:
-    """Chats from a table or from JSON lines. Lines without an ``example_id`` are numbered in reading order.
+    """Chats from a table or from JSON lines.
 
+    Given ids are kept. A line without one gets its place in reading order, counted on from the highest given id.
     A line that doesn't fit the declared schema becomes a chat without messages, which the jobs set aside.
     """
     if file_format(spark, path) == "parquet":
         return spark.read.parquet(path)
     chats = spark.read.schema(SCHEMAS["chat_examples"]).json(path)
-    if not chats.where("example_id IS NULL").count():
+    n_unnamed, highest = chats.agg(F.count_if(F.isnull("example_id")), F.max("example_id")).first()
+    if not n_unnamed:
         return chats
-    return number_file_rows(chats, "position").selectExpr("position AS example_id", "messages")
+    example_id = F.coalesce("example_id", F.col("position") + (highest or 0)).alias("example_id")
+    return number_file_rows([chats], "position").select(example_id, "messages")
 
 
-def read_reports(spark: SparkSession, path: str, key_field: str = CUSTOMER_FIELD) -> DataFrame:
-    """Typed report lines from a table of lines, from JSON-lines files, or from ``.json`` files.
+def read_reports(spark: SparkSession, path: str, text_key: str | None = None) -> DataFrame:
+    """Typed report lines from a table of lines, or from files that each hold JSON lines or one JSON array.
 
-    JSON-lines files are split over tasks. Files named ``.json``, or that open like an array, are read whole, and
-    each one's content decides whether it is one array or lines.
+    Every file's own opening decides which it is. Files of lines are split over tasks; an array is parsed whole, so
+    it has to fit a task's memory. ``text_key`` is as for :func:`emberline.operators.reports.typed_reports`.
     """
-    layout = file_format(spark, path)
-    if layout == "parquet":
-        return parse_report_lines(spark.read.parquet(path), key_field)
-    if layout == "jsonl" and not _opens_like_an_array(spark, path):
-        lines = number_file_rows(spark.read.text(path), "line_id").withColumnRenamed("value", "line")
-        return parse_report_lines(lines, key_field)
-    files = number_file_rows(spark.read.text(path, wholetext=True), "file_id")
-    entries = report_file_entries(files.selectExpr("file_id", "file_name", "value AS content"))
-    ranked = rank_rows(typed_reports(entries, key_field), [F.asc("file_id"), F.asc("line_no")], "line_id")
-    return ranked.drop("file_id", "file_format", "report_no")
-
-
-def _opens_like_an_array(spark: SparkSession, path: str) -> bool:
+    if file_format(spark, path) == "parquet":
+        return parse_report_lines(spark.read.parquet(path), text_key)
+    arrays = _array_files(spark, path)
+    lines = number_file_rows([spark.read.text(path).where(~F.col("_metadata.file_path").isin(arrays))], "line_id")
+    from_lines = parse_report_lines(lines.withColumnRenamed("value", "line"), text_key)
+    if not arrays:
+        return from_lines
+    files = spark.read.text(reader_paths(arrays), wholetext=True)
+    entries = report_file_entries(files.selectExpr("_metadata.file_path AS file_name", "value AS content"))
+    from_arrays = typed_reports(entries, text_key).drop("file_format", "report_no")
+    together = from_lines.where("status != 'skipped'").drop("line_id").unionByName(from_arrays)
+    return rank_rows(together, [F.asc("file_name"), F.asc("line_no")], "line_id")
+
+
+def _array_files(spark: SparkSession, path: str) -> list[str]:
     text = trim(drop_byte_order_mark(F.col("value")))
-    first = spark.read.text(path).where(text != "").select(text.startswith("[")).first()
-    return bool(first and first[0])
+    opens_array = F.min_by(text.startswith("["), "place").alias("opens_array")
+    openings = placed_lines(spark, path).where(text != "").groupBy("file").agg(opens_array)
+    return [row.file for row in openings.where("opens_array").collect()]
 
 
 def _lower_case_names(rows: DataFrame) -> DataFrame:

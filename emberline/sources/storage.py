@@ -77,6 +77,34 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes when a data file under the paths is added, removed or rewritten. No content is read."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return "{}/{}".format(*files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+
+
+class OwnFiles:
+    """The files and folders that one object has made, which are the only ones that it can remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: set[str] = set()
+
+    def claim(self, path: str) -> str:
+        """Note a path that is about to be written. It must not exist yet."""
+        if exists(self._spark, path):
+            raise FileExistsError(path)
+        self._paths.add(path)
+        return path
+
+    def keep_only(self, needed: set[str]) -> None:
+        """Remove the claimed paths that are not among the ``needed``."""
+        for path in self._paths - needed:
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+        self._paths &= needed
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file. A new file appears under its name only once it is whole."""
     file_system, location = _locate(spark, path)

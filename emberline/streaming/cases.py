@@ -1,6 +1,6 @@
 """Keeping each customer's score, each case's vote and each case's input block current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import finite
@@ -11,7 +11,7 @@ from emberline.operators.voting import VOTERS, gather_voters, is_usable, vote_on
 from emberline.schema import CHURN_FEATURES, ROW_ID
 from emberline.sources.storage import output_folder
 from emberline.sources.stored_table import StoredTable
-from emberline.streaming.runner import Pace, is_news, read_stream, run_stream, with_arrival
+from emberline.streaming.runner import Pace, WaitingRoom, first_arrivals, read_stream, run_stream
 
 
 def _last_score_and_count(rows: DataFrame) -> DataFrame:
@@ -42,19 +42,23 @@ def stream_latest_churn_scores(
 def stream_vote(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
     """Append each case's vote to a stored table as soon as its third voter has arrived; return that table.
 
-    Waiting cases are held in the stream's state. A case is passed on only by the batch that brings its last
-    voter for the first time, so repeated rows never repeat a vote.
+    Each voter's row for a case is passed on once, so repeated rows never repeat a vote. The rows of undecided cases
+    wait in the table ``waiting``; of a decided case the stream keeps only the keys.
     """
     out = output_folder(spark, out_dir, "stream-vote")
-    usable = with_arrival(read_stream(spark, data_dir, "voter_scores", pace).where(is_usable()))
-    has_new_voter = F.greatest(*(is_news(F.col("model_no") == voter) for voter in VOTERS))
-    gathered = gather_voters(usable, F.max("scored_at").alias("decided_at"), has_new_voter.alias("has_new_voter"))
+    usable = read_stream(spark, data_dir, "voter_scores", pace).where(is_usable())
+    arrivals = first_arrivals(usable.select("case_id", "model_no", "probs", "scored_at"), "case_id", "model_no")
 
-    def decide(batch: DataFrame) -> DataFrame:
-        return vote_on_complete(batch).select("case_id", "risk_class", "agreement", "confidence", "decided_at")
+    def decide(pending: DataFrame) -> DataFrame:
+        voted = vote_on_complete(gather_voters(pending, F.max("scored_at").alias("decided_at")))
+        return voted.select("case_id", "risk_class", "agreement", "confidence", "decided_at")
 
-    votes = StoredTable(spark, f"{out}/votes")
-    run_stream(gathered.where("has_new_voter"), {votes: decide}, out, pace)
+    def undecided(pending: DataFrame) -> DataFrame:
+        counted = pending.withColumn("n_voters", F.count("*").over(Window.partitionBy("case_id")))
+        return counted.where(F.col("n_voters") < len(VOTERS)).drop("n_voters")
+
+    votes, waiting = StoredTable(spark, f"{out}/votes"), WaitingRoom(StoredTable(spark, f"{out}/waiting"), undecided)
+    run_stream(arrivals, {votes: decide}, out, pace, waiting=waiting)
     return votes.read()
 
 

@@ -1,17 +1,20 @@
 """Reading a table folder as a stream, and merging a stream into stored tables exactly once."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.execution import cached
 from emberline.schema import SCHEMAS
 from emberline.sources import storage
-from emberline.sources.stored_table import Routes, merge_together
-from emberline.sources.tables import spread_file, table_path
+from emberline.sources.stored_table import Routes, StoredTable, merge_together
+from emberline.sources.tables import small_table, spread_file, table_path
 
+_FOR_EVER = "36500d"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,55 +39,67 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     """The files of a table as a stream with the table's declared schema."""
     path = table_path(data_dir, name)
     storage.require_paths(spark, "input table", path)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
+    # By default Spark skips, without a word, files that are a week older than the newest it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_FOR_EVER)
     if not storage.is_file(spark, path):
         return reader.parquet(path)
     # A stream source must be a folder or a pattern, so a lone file is named by a pattern.
     return spread_file(reader.parquet(table_path(data_dir, f"{{{name}}}")), path)
 
 
-def with_arrival(rows: DataFrame) -> DataFrame:
-    """Stamp each row with the time of its micro-batch, which is taken to rise from batch to batch.
+def first_arrivals(rows: DataFrame, *key: str) -> DataFrame:
+    """Each key's row once, in the batch that first brings it, however late its copies come.
 
-    Spark logs that time, so a replayed batch keeps it.
+    The state holds only keys, and no clock is involved. Copies are dropped per reading task first, so a row that is
+    delivered a great many times overloads none.
     """
-    return rows.withColumn("_arrival", F.current_timestamp())
-
+    thinned = rows.withColumn("_reader", F.spark_partition_id()).dropDuplicates([*key, "_reader"])
+    return thinned.drop("_reader").dropDuplicates(list(key))
 
-def is_news(condition: Column) -> Column:
-    """Aggregate over stamped rows: did the group's first row that meets ``condition`` come with this batch?"""
-    return F.min(F.when(condition, F.col("_arrival"))) == F.max("_arrival")
 
+class WaitingRoom(NamedTuple):
+    """A ``table`` of the rows that a batch can't settle yet, as ``pick`` finds them. They join the next batch."""
 
-def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
-    """Each key's row once, in the batch that first brings it, however late its copies come.
-
-    On a stream, ``dropDuplicates`` shuffles every copy to its key's task. This aggregation merges the copies
-    within each task first, so a row that is delivered a great many times overloads none.
-    """
-    row = F.first(F.struct(*rows.columns)).alias("row")
-    merged = with_arrival(rows).groupBy(key).agg(row, is_news(F.lit(True)).alias("is_news"))
-    return merged.where("is_news").select("row.*")
+    table: StoredTable
+    pick: Callable[[DataFrame], DataFrame]
 
 
-def run_stream(rows: DataFrame, routes: Routes, out_dir: str, pace: Pace) -> None:
-    """Merge the new or changed ``rows`` of each micro-batch into the tables of ``routes``.
+def run_stream(
+    rows: DataFrame,
+    routes: Routes,
+    out_dir: str,
+    pace: Pace,
+    *,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    waiting: WaitingRoom | None = None,
+) -> None:
+    """Pass each micro-batch through ``prepare`` and merge it into the tables of ``routes``.
 
-    A batch is delivered under its number. If Spark replays it after a stop, the tables that have it skip it.
+    A batch is delivered under its number. If Spark replays it after a stop, the tables that have it skip it. The
+    waiting room is written last, so a replay finds it as it was before the batch.
     """
+    tables = [*routes, waiting.table] if waiting else list(routes)
 
     def deliver(batch: DataFrame, number: int) -> None:
         delivery = f"batch {number}"
-        if all(table.has(delivery) for table in routes):
+        if all(table.has(delivery) for table in tables):
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
+        elif waiting:
+            with cached(batch.unionByName(waiting.table.read())) as pending:
+                merge_together(prepare(pending), routes, delivery)
+                waiting.table.replace(waiting.pick(pending), delivery)
         else:
-            merge_together(batch, routes, delivery)
+            merge_together(prepare(batch), routes, delivery)
 
+    no_rows = small_table(rows.sparkSession, [], rows.schema.toDDL())
+    prepared = prepare(no_rows)
     for table, pick in routes.items():
-        table.create(pick(rows))
+        table.create(pick(prepared))
+    if waiting:
+        waiting.table.create(no_rows)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(deliver).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(deliver).trigger(**trigger)
     with _state_on_disk(rows.sparkSession):
         query = writer.start(checkpointLocation=f"{out_dir}/checkpoint")
     try:

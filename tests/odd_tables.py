@@ -191,7 +191,7 @@ class _Maker:
         return [{"file_id": at, "content": content} for at, content in enumerate(contents + BROKEN_JSON)]
 
     def chat_examples(self):
-        contents = [*TEXTS[1:], "stop<end_of_turn>\n<start_of_turn>model\n", "<|im_end|>", "word " * 2000]
+        contents = [*TEXTS[1:], "stop<end_of_turn>\n<start_of_turn>model\n", "<|im_end|>", "word 17 " * 2000]
         shapes = [
             *("system user assistant", "user assistant", "user", "system", "system user assistant user assistant user"),
             *("user user", "assistant user", "User assistant", "system system user", "user tool assistant", ""),
@@ -241,3 +241,4 @@ def write_odd_tables(folder, like):
     for name in TABLES:
         rows = getattr(maker, name)()
         write_rows(folder, name, maker.random.sample(rows, len(rows)), like, N_FILES)
+    write_rows(folder, "tokenizer_files", pq.read_table(f"{like}/tokenizer_files.parquet").to_pylist(), like)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from emberline.functions import chat
-from emberline.models.language import IGNORED_LABEL, byte_tokenizer, token_masks
+from emberline.models.language import IGNORED_LABEL, token_masks
 from emberline.operators.reports import parse_report_lines
 from emberline.operators.retention import DEFAULT_ACTIONS, RetentionPolicy
 from emberline.plans import finetuning, prompts, replies, reports
 from emberline.schema import CHURN_FEATURES, POLICY_DATE_FIELDS, POLICY_NUMBER_FIELDS
 from emberline.sources.tables import read_table, read_tables
 from tests.brute_force import SPACES, as_number, as_object, as_text, json_object, level, moment, segment
+from tests.odd_tables import write_rows
 from tests.support import by_key, json_file, json_lines, stored, table, text_lines
 
 
@@ -192,19 +193,26 @@ def test_a_fiftieth_of_the_tagged_texts_is_held_out(spark, data_dir, out):
 
 def test_tokens_give_back_the_text_and_labels_the_answers(spark, odd_dir):
     found = by_key(finetuning.finetune_token_masks(spark, odd_dir), "example_id")
-    tokenizer = Tokenizer.from_str(byte_tokenizer())
+    tokenizer = Tokenizer.from_str(table(odd_dir, "tokenizer_files")[0]["content"])
     assert {row["fits_limit"] for row in found.values()} == {True, False}
     for example in table(odd_dir, "chat_examples"):
         if expected := expected_turns(example["messages"]):
             row, (text, starts, lengths) = found.pop(example["example_id"]), expected
             trained = [label for label in row["labels"] if label != IGNORED_LABEL]
-            assert tokenizer.decode(row["input_ids"]) == text
+            assert tokenizer.decode(row["input_ids"], skip_special_tokens=False) == chat.TEXT_START + text
             answers = [text[at : at + length] for at, length in zip(starts, lengths, strict=True)]
-            assert tokenizer.decode(trained) == "".join(answers)
-            assert (row["n_tokens"], row["n_trained_tokens"]) == (len(text.encode()), len(trained))
+            assert tokenizer.decode(trained, skip_special_tokens=False) == "".join(answers)
+            assert (row["n_tokens"], row["n_trained_tokens"]) == (len(tokenizer.encode(text)), len(trained))
     assert not found
 
 
+def test_without_a_tokenizer_there_are_no_token_masks(spark, tiny_dir, tmp_path):
+    for name in "chat_examples", "tokenizer_files":
+        write_rows(tmp_path, name, [], tiny_dir)
+    with pytest.raises(ValueError, match="no saved tokenizer 'advisor-bpe'"):
+        finetuning.finetune_token_masks(spark, str(tmp_path))
+
+
 def test_a_models_own_tokenizer_never_truncates(spark):
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "ask": 1, "tell": 2}, "?"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()

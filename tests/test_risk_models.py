@@ -4,17 +4,23 @@ import json
 import math
 import shutil
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from emberline.models.boosting import BoostSettings, round_to_keep
 from emberline.models.neural import Network
-from emberline.models.risk import RiskScorer
+from emberline.models.risk import INDICATORS, RiskScorer
+from emberline.models.search import SearchSpace, best_trial, search
+from emberline.models.training_set import TrainingSet, shuffle_for_training
+from emberline.models.trees import OneVsRestBooster, OrdinalBooster, val_log_loss
+from emberline.operators.layout import FeatureLayout
 from emberline.operators.voting import with_vote
 from emberline.plans import risk_scoring, risk_training
 from emberline.schema import RISK_FEATURES
-from emberline.sources.tables import read_table
+from emberline.sources.tables import read_table, small_table
 from emberline.streaming.scoring import stream_risk_scoring
 from tests import brute_force
 from tests.odd_tables import write_rows
@@ -38,7 +44,7 @@ def held_out_recall(rows):
     [
         (risk_training.risk_train_boosted, ["trials", "feature_importance"]),
         (risk_training.risk_train_subset_tuned, ["trials", "feature_importance"]),
-        (risk_training.risk_train_one_vs_rest, ["feature_importance"]),
+        (risk_training.risk_train_one_vs_rest, ["trials", "feature_importance"]),
         (risk_training.risk_train_neural, ["epochs"]),
     ],
 )
@@ -51,7 +57,11 @@ def test_a_training_run_learns_reports_and_saves_what_it_evaluated(spark, small_
 
     metrics = {row["split"]: row for row in csv_rows(f"{out}/metrics")}
     assert float(metrics["test"]["recall_macro"]) == pytest.approx(held_out_recall(found.values()))
-    assert metrics["val"]["seen_in_fit"] == json.dumps(job is risk_training.risk_train_boosted)
+    refits = job in (risk_training.risk_train_boosted, risk_training.risk_train_one_vs_rest)
+    assert metrics["val"]["seen_in_fit"] == json.dumps(refits)
+    test = [row for row in found.values() if row["split"] == "test"]
+    contests = (zip(*((row["probs"][at], row["label"] == at + 1) for row in test), strict=True) for at in range(10))
+    assert float(metrics["test"]["macro_auc"]) == pytest.approx(np.mean([brute_force.roc_auc(*it) for it in contests]))
     assert len(csv_rows(f"{out}/class_report")) == len(csv_rows(f"{out}/confusion")) == 30
     assert all(csv_rows(f"{out}/{name}") for name in [*reports, "split_rows"])
 
@@ -91,6 +101,41 @@ def test_the_search_tries_different_settings_and_marks_the_best(spark, small_dir
     assert json_file(f"{out}/best_settings.json")["learning_rate"] == best["learning_rate"]
 
 
+def test_flat_rounds_end_boosting_only_when_patience_runs_out():
+    settings = BoostSettings(patience=3, min_gain=0.01, max_rounds=9)
+    assert round_to_keep([2.0, 1.5, 1.5, 1.6], settings) is None
+    assert round_to_keep([2.0, 1.5, 1.5, 1.6, 1.4, 1.395, 1.4, 1.4, 0.1], settings) == 5
+    assert round_to_keep([9, 8, 7, 6, 5, 4, 3, 2, 2], settings) == 8
+
+
+@pytest.fixture(scope="module")
+def rare_town_decides(spark):
+    """Made-up sites in 45 towns of falling size. The class follows the age, except in the 40th town."""
+    towns = [town for town in range(1, 46) for _ in range(100 - town)]
+    rows = [(at, f"town {town}", float(at % 7), 10 if town == 40 else 1 + at % 7 // 3) for at, town in enumerate(towns)]
+    cases = small_table(spark, rows, "row_no long, town string, age double, target_risk_class int")
+    return TrainingSet.build(cases, INDICATORS, layout=FeatureLayout.infer(cases, ["town", "age"]))
+
+
+@pytest.mark.parametrize("family", [OrdinalBooster, OneVsRestBooster])
+def test_a_trial_is_the_model_fitted_alone_and_learns_a_rare_category(rare_town_decides, family):
+    data, space = rare_town_decides, SearchSpace(4, (0.3, 0.6), (3, 3), min_leaf_rows=(5, 9), patience=2, min_gain=0.05)
+    trials = search(data, space, family)
+    worst = max(trials, key=lambda trial: trial.val_log_loss)
+    alone = family.fit(data, replace(worst.model.settings, max_rounds=worst.model.n_rounds + 2))
+    assert (alone.n_rounds, val_log_loss(alone, data)) == (worst.model.n_rounds, pytest.approx(worst.val_log_loss))
+    scored = best_trial(trials).model.with_probabilities(data.part("test")).select("label", "probs").collect()
+    assert all((row.probs[9] > 0.5) == (row.label == 10) for row in scored)
+
+
+def test_the_training_layout_ignores_the_number_of_cores(spark, monkeypatch):
+    layouts = []
+    for n_cores in 2, 64:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        layouts.append(shuffle_for_training(spark.range(99).toDF("row_no"), 2_000_000).rdd.glom().collect())
+    assert layouts[0] == layouts[1] and len(layouts[0]) == 5
+
+
 def test_early_stopping_keeps_the_last_improved_epoch(spark, tiny_dir, out):
     epochs, kept = records(risk_training.risk_early_stopping(spark, tiny_dir, out)), {"val_loss": math.inf}
     for number, epoch in enumerate(epochs, 1):
@@ -135,6 +180,25 @@ def test_every_row_gets_a_class_however_odd(spark, odd_dir):
         assert found[case["row_no"]]["pred_target_risk_class"] in range(1, 11)
 
 
+def test_batch_scores_are_accurate_and_equal_for_equal_features(spark, small_dir):
+    found = dict(risk_scoring.risk_score_batch(spark, small_dir).drop("is_labelled").collect())
+    cases, classes = table(small_dir, "risk_cases"), {}
+    rated = [{"label": case["target_risk_class"], "predicted": found[case["row_no"]]} for case in cases]
+    assert brute_force.macro_recall([row for row in rated if row["label"] in range(1, 11)]) >= 0.5
+    for case in cases:
+        assert classes.setdefault(repr([case[name] for name in RISK_FEATURES]), found[case["row_no"]]) == found[case["row_no"]]
+    assert len(classes) < len(cases)
+
+
+def test_an_unseen_category_counts_as_missing_even_where_categories_are_hashed(spark, risk_run):
+    scorer = RiskScorer.load(spark, f"{risk_run}/model")
+    hashed = scorer.preparation.coder.hashed
+    bodies = [json.dumps(dict.fromkeys([*hashed, "col_8"], value)) for value in (None, "never seen", "nor this")]
+    rows = small_table(spark, enumerate(bodies), "request_id long, body string").selectExpr("*", "1 case_id", "1 sent_at")
+    absent, *unseen = (row.member_probs for row in scorer.score_requests(rows).collect())
+    assert hashed and unseen == [absent] * 2
+
+
 def test_an_absent_column_scores_like_an_empty_one(spark, tiny_dir, risk_run, tmp_path):
     cases, model = read_table(spark, tiny_dir, "risk_cases"), f"{risk_run}/model"
     absent = cases.drop("col_3", "col_8", "col_16", "target_risk_class").withColumn("votes", F.lit("extra"))
@@ -181,6 +245,14 @@ def test_each_request_is_answered_or_rejected_once(odd_dir, answered):
     assert statuses == {"scored": len(json_lines(f"{folder}/documents")), "rejected": len(stored(f"{folder}/rejected"))}
 
 
+def test_the_batch_job_and_the_stream_train_the_same_models(spark, tiny_dir, out):
+    batch = risk_scoring.risk_ensemble_requests(spark, tiny_dir, out)
+    streamed = stream_risk_scoring(spark, tiny_dir).drop("risk_level")
+    assert by_key(streamed, "request_id") == by_key(batch.select(streamed.columns), "request_id")
+    assert len(json_lines(f"{out}/documents")) == batch.where("risk_class_score BETWEEN 1 AND 10").count() > 0
+    assert json_file(f"{out}/model/run.json")["val_seen"]
+
+
 def test_a_restarted_stream_scores_like_the_batch(spark, odd_dir, risk_run, answered, out):
     model = f"{risk_run}/model"
     streamed = run_with_a_stop(stream_risk_scoring, spark, odd_dir, out, after_merge=True, model_dir=model)

@@ -1,6 +1,7 @@
 """A stored table takes each delivery once, in any order, and never shows half of one."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from emberline.operators.keys import add_up
 from emberline.plans import upserts, upserts_sql
 from emberline.sources import stored_table
 from emberline.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, json_file, records, run_sql
 
 
 @pytest.fixture
@@ -61,7 +62,28 @@ def test_a_stopped_backfill_continues_with_the_months_it_lacks(spark, odd_dir, o
     policies = spark.read.parquet(f"{odd_dir}/policies.parquet")
     *_, (name, last_month) = upserts.monthly_deliveries(policies, "exported_at", "row_no")
     table.merge(last_month, name)
-    merged_before = set(table.read().inputFiles())
     finished = upserts.policy_upsert(spark, odd_dir, out)
     assert_same_rows(records(finished), run_sql(upserts_sql.CURRENT_POLICIES, odd_dir))
-    assert merged_before < set(finished.inputFiles()) == set(upserts.policy_upsert(spark, odd_dir, out).inputFiles())
+    deliveries = json_file(max(Path(table.path, "versions").glob("0*.json")))["deliveries"]
+    assert deliveries[0] == name and len(deliveries) == len(set(deliveries)) > 1
+    assert set(finished.inputFiles()) == set(upserts.policy_upsert(spark, odd_dir, out).inputFiles())
+
+
+def test_a_compacted_table_is_read_without_a_shuffle(spark, totals, capsys):
+    for number in range(3):
+        totals.merge(counts(spark, 2), str(number))
+    totals.compact()
+    totals.merge(counts(spark, 2), "1")
+    totals.read().explain()
+    assert "Exchange" not in capsys.readouterr().out and dict(totals.read().collect()) == {0: 3, 1: 3}
+
+
+def test_a_writer_removes_its_own_old_files_and_no_others(spark, totals, monkeypatch):
+    totals.merge(counts(spark, 1), "earlier run")
+    inherited = set(Path(totals.path).glob("*/[!.]*"))
+    monkeypatch.setattr(stored_table, "KEPT_VERSIONS", 2)
+    writer = StoredTable(spark, totals.path, totals.combine)
+    for number in range(1, 5):
+        writer.replace(counts(spark, number), str(number))
+    left = set(Path(totals.path).glob("*/[!.]*"))
+    assert inherited < left and len(left - inherited) == 2 + 2 and writer.read().count() == 4

@@ -1,5 +1,6 @@
 """Streams end at the batch result, whatever the arrival order, batch boundaries and stops."""
 
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -33,6 +34,23 @@ def test_a_stop_just_before_a_merge_loses_no_waiting_case(spark, odd_dir, out):
     assert_same_rows(records(result), run_sql(cases_sql.CASE_VOTES, odd_dir))
 
 
+def test_old_files_count_and_repeats_add_no_vote_nor_state(spark, odd_dir, tmp_path, out):
+    inbox = tmp_path / "voter_scores.parquet"
+    inbox.mkdir()
+    first, *others = sorted(Path(odd_dir, inbox.name).iterdir())
+    shutil.copy(first, inbox)
+    cases.stream_vote(spark, str(tmp_path), out)
+    a_month_ago = time.time() - 30 * 86_400
+    for file in first, *others:
+        os.utime(shutil.copy(file, inbox / f"late-{file.name}"), (a_month_ago, a_month_ago))
+    votes = cases.stream_vote(spark, str(tmp_path), out)
+    assert_same_rows(records(votes), run_sql(cases_sql.CASE_VOTES, odd_dir))
+    assert StoredTable(spark, f"{out}/waiting").read().join(votes, "case_id").isEmpty()
+    for operator in 0, 1:
+        state = spark.read.load(f"{out}/checkpoint", "statestore", operatorId=operator)
+        assert "double" not in state.schema.simpleString() and "timestamp" not in state.schema.simpleString()
+
+
 def test_cleaned_rows_are_appended_once(spark, odd_dir, out):
     for _ in range(2):
         n_rows = quality.stream_export_cleaning(spark, odd_dir, out).first().n_rows

@@ -173,7 +173,9 @@ def _links(dealt: DataFrame, meets: Column, texts: DataFrame, similarity: Simila
     screened = _tiles(placed, "component", "n_shingles", "registers").mapInArrow(
         partial(_screen, similarity=similarity), "tile array<long>, doc_id long, component long, partners binary"
     )
-    return _tiles(stage(screened).join(texts, "doc_id"), "component", "partners", "text").mapInArrow(
+    # The members grow with the corpus, so they are never broadcast, however well their file compresses.
+    with_texts = stage(screened).hint("merge").join(texts, "doc_id")
+    return _tiles(with_texts, "component", "partners", "text").mapInArrow(
         partial(_confirm, similarity=similarity), "node long, component long"
     )
 

@@ -89,7 +89,7 @@ def _deal(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> Da
     Members of the component that names the group are its core. The others fill the blocks below ``n_outer``, and
     the core fills those from there up to ``n_blocks``.
     """
-    members = stage(members.distinct().join(sketches.drop("digest"), "doc_id"))
+    members = stage(members.distinct().hint("merge").join(sketches, "doc_id"))
     in_core = F.col("component") == F.col("group")
     load = F.greatest("n_bytes", F.lit(similarity.block_bytes // similarity.block_rows))
     n_outer, n_core = (F.ceil(F.sum(F.when(side, load)) / similarity.block_bytes) for side in (~in_core, in_core))
@@ -196,6 +196,10 @@ def _unsettled(members: DataFrame) -> DataFrame:
 def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The connected components of documents whose sets all differ."""
     buckets = _shared_buckets(sketches, similarity)
+    # The corpus is shuffled only here. Both passes work on the documents that share a bucket, usually a small part.
+    involved = buckets.select("doc_id").distinct().hint("merge")
+    involved = stage(involved.join(sketches.drop("digest"), "doc_id").hint("merge").join(texts, "doc_id"))
+    sketches, texts = involved.drop("text"), involved.select("doc_id", "text")
     dealt = _deal(buckets.selectExpr("group", "doc_id", "doc_id AS component"), sketches, similarity)
     the_core = F.expr("IF(block < n_outer, sequence(n_outer, n_blocks - 1), sequence(0, n_outer - 1))")
     components = connected_components(_links(dealt, the_core, texts, similarity))

@@ -8,7 +8,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def fit_logistic(features: np.ndarray, n_positive: np.ndarray, n_negative: np.ndarray, prior: list[float]) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, n_positive: np.ndarray, n_negative: np.ndarray, prior: list[float]
+) -> np.ndarray:
     """The coefficients with which ``sigmoid(features @ coefficients)`` fits the counted outcomes best.
 
     The outcomes are softened as if each class had one more row of either kind, so separable scores stay finite. A

@@ -29,7 +29,14 @@ FURNITURE_NAMES = frozenset(
 # First words of class names that describe an element, such as "has-sidebar", rather than say what it is.
 DESCRIBING_NAMES = frozenset("category has no tag with without".split())
 # The open elements that a start tag ends, since their end tags may be left out.
-ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"tr", "td", "th"},
+}
 
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -58,11 +65,12 @@ class Block(NamedTuple):
 def _is_named_furniture(attributes: dict[str, str]) -> bool:
     names = map(NAME_WORD.findall, f"{attributes.get('class', '')} {attributes.get('id', '')}".split())
     telling = (words for words in names if words and words[0].lower() not in DESCRIBING_NAMES)
-    return attributes.get("role") in FURNITURE_ROLES or any(word.lower() in FURNITURE_NAMES for words in telling for word in words)
+    is_named = any(word.lower() in FURNITURE_NAMES for words in telling for word in words)
+    return is_named or attributes.get("role") in FURNITURE_ROLES
 
 
 def _inside(outer: Place, tag: str, attributes: dict[str, str]) -> Place:
-    """The place within an element. Some sites wrap all of a page in a form or a misnamed box; an article ends that."""
+    """The place within an element. A form around an article, or any box around the main part, only wraps the page."""
     if tag in ("html", "body"):
         return outer
     is_main = tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"

@@ -123,4 +123,5 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
             texts = ("\n\n".join(block.text for block in main_blocks(html, rules)) for html in some.to_pylist())
             yield pa.array(texts, pa.string())
 
-    return pages.withColumn("text", main_text(text_or_empty("html"))).withColumn("n_chars", F.length("text").cast("long"))
+    extracted = pages.withColumn("text", main_text(text_or_empty("html")))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))

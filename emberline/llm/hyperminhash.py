@@ -20,7 +20,7 @@ N_BUCKETS = 2**BUCKET_BITS
 # The bits of a hash that are ranked within its bucket: as many as a double holds exactly.
 RANKED_BITS = 53
 # Row i is the fixed, random order in which bucket i asks the others for a register when it is empty.
-LENDERS = batches.scramble(np.arange(1, N_BUCKETS**2 + 1, dtype=np.uint64)).reshape(N_BUCKETS, -1).argsort().astype("u1")
+LENDERS = np.uint8(batches.scramble(np.arange(1, N_BUCKETS**2 + 1, dtype=np.uint64)).reshape(N_BUCKETS, -1).argsort())
 
 
 @dataclass(frozen=True)

@@ -83,7 +83,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     codec = bpe.BytePairCodec(tokenizer_definition(spark, BYTE_TOKENIZER, tokenizer_dir))
     coded = _documents(spark, data_dir).select("doc_id", bpe.round_trip(text_or_empty(), codec).alias("coded"))
     return coded.select("doc_id", "coded.*").selectExpr(
-        "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

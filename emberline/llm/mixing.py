@@ -107,11 +107,13 @@ def _draws(docs: DataFrame, n_tokens: Column | None, mixture: Mixture) -> DataFr
     reads = reads.withColumn("start", F.expr("epoch * available + read - size")).where("start < budget")
 
     drawn = dealt.join(reads.select("source", "block", "epoch", "start"), ["source", "block"])
-    shuffled = Window.partitionBy("source", "block", "epoch").orderBy(F.xxhash64(F.lit(mixture.seed), "epoch", "doc_id"))
+    turn = F.xxhash64(F.lit(mixture.seed), "epoch", "doc_id")
+    shuffled = Window.partitionBy("source", "block", "epoch").orderBy(turn)
     position = F.col("start") + F.sum("n_tokens").over(shuffled) - F.col("n_tokens")
     drawn = drawn.withColumn("position", position).where("position < budget")
     progress = ((F.col("position") + F.col("n_tokens") / 2) / F.col("budget")).alias("progress")
-    return drawn.select("doc_id", "source.source", "n_tokens", "epoch", "position", progress, "exponent", "weight", "budget")
+    of_source = "exponent", "weight", "budget"
+    return drawn.select("doc_id", "source.source", "n_tokens", "epoch", "position", progress, *of_source)
 
 
 def mixing_schedule(docs: DataFrame, n_tokens: Column | None = None, mixture: Mixture = Mixture()) -> DataFrame:

@@ -190,7 +190,8 @@ def _unsettled(members: DataFrame) -> DataFrame:
     parts = members.groupBy("bucket", "component").count()
     largest = F.min_by("component", F.struct(-F.col("count"), "component"))
     buckets = parts.groupBy("bucket").agg(largest.alias("group"), F.count("*").alias("n_parts"))
-    return lookup_join(members, buckets.where("n_parts > 1"), ["bucket"], "doc_id").select("group", "doc_id", "component")
+    unsettled = lookup_join(members, buckets.where("n_parts > 1"), ["bucket"], "doc_id")
+    return unsettled.select("group", "doc_id", "component")
 
 
 def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

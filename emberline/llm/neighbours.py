@@ -90,7 +90,8 @@ class _Space:
         rows, length = _usable(rows), F.size("embedding")
         lengths = rows.groupBy(length.alias("length")).count()
         dimensions, n_rows = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
-        return cls(_usable(queries).where(length == dimensions), rows.where(length == dimensions), n_rows, dimensions, search)
+        queries, rows = (vectors.where(length == dimensions) for vectors in (_usable(queries), rows))
+        return cls(queries, rows, n_rows, dimensions, search)
 
     def top(self, find_candidates: CandidateFinder) -> DataFrame:
         """Each query's best ``k`` candidates by their exact inner products."""
@@ -102,8 +103,9 @@ class _Space:
         def rerank(block: pa.Table, shard: pa.Table) -> pa.Table:
             found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
             if len(block) and len(shard):
-                ids, vectors, asked = shard["vec_id"].to_numpy(), _matrix(shard["embedding"]), _matrix(block["embedding"])
-                for query_id, query, rows in zip(block["vec_id"].to_numpy(), asked, find_candidates(ids, vectors, asked)):
+                ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
+                query_ids, asked = block["vec_id"].to_numpy(), _matrix(block["embedding"])
+                for query_id, query, rows in zip(query_ids, asked, find_candidates(ids, vectors, asked), strict=True):
                     # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
                     best_ids, scores = _best(ids[rows], np.einsum("ij,j->i", vectors[rows], query), query_id, k)
                     found.append((np.full(len(scores), query_id), best_ids, scores))
@@ -121,8 +123,9 @@ class _Space:
                 n_blocks * n_shards, "tile"
             )
 
-        blocks, shards = tiled(self.queries, one_of(n_blocks), each_of(n_shards)), tiled(self.rows, each_of(n_blocks), one_of(n_shards))
-        scored = blocks.groupBy("tile").cogroup(shards.groupBy("tile")).applyInArrow(rerank, "query_id long, vec_id long, score double")
+        blocks = tiled(self.queries, one_of(n_blocks), each_of(n_shards)).groupBy("tile")
+        shards = tiled(self.rows, each_of(n_blocks), one_of(n_shards)).groupBy("tile")
+        scored = blocks.cogroup(shards).applyInArrow(rerank, "query_id long, vec_id long, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -155,7 +158,8 @@ def _fit_family(space: _Space, radius: float) -> HashFamily:
     def recall(width: float) -> float:
         trial = replace(family, width=width)
         keys = trial.keys(targets)
-        reached = (np.isin(keys[owners == query], probes).any(axis=1) for query, probes in enumerate(trial.probes(queries)))
+        probes = enumerate(trial.probes(queries))
+        reached = (np.isin(keys[owners == query], visited).any(axis=1) for query, visited in probes)
         return sum(hits.sum() for hits in reached) / len(targets)
 
     width = WIDTHS[bisect_left(WIDTHS[:-1], search.target_recall, key=recall)]
@@ -164,7 +168,7 @@ def _fit_family(space: _Space, radius: float) -> HashFamily:
 
 
 def exact_neighbours(queries: DataFrame, rows: DataFrame, search: Search = Search()) -> DataFrame:
-    """What :func:`nearest_neighbours` approximates, by scoring every row for every query. It serves to measure recall."""
+    """What :func:`nearest_neighbours` approximates, by scoring every row for every query, to measure recall."""
     return _Space.of(queries, rows, search).top(_all_rows)
 
 

@@ -59,7 +59,8 @@ class Network(NamedTuple):
         """The slope of the mean log loss in each parameter."""
         hidden, errors = self.hidden(features), (sigmoid(self.logits(features)) - labels) / len(labels)
         hidden_errors = np.outer(errors, self.output_weights) * (hidden > 0)
-        return Network(features.T @ hidden_errors, hidden_errors.sum(axis=0), errors @ hidden, errors.sum(keepdims=True))
+        hidden_layer = features.T @ hidden_errors, hidden_errors.sum(axis=0)
+        return Network(*hidden_layer, errors @ hidden, errors.sum(keepdims=True))
 
 
 def train_network(features: np.ndarray, labels: np.ndarray, training: Training) -> Network:
@@ -74,7 +75,8 @@ def train_network(features: np.ndarray, labels: np.ndarray, training: Training)
     for step in range(1, training.steps + 1):
         rows = random.integers(len(labels), size=training.batch_rows)
         rate = training.learning_rate * (1 - step / training.steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for values, slope, mean, square in zip(network, network.gradients(features[rows], labels[rows]), means, squares):
+        slopes = network.gradients(features[rows], labels[rows])
+        for values, slope, mean, square in zip(network, slopes, means, squares, strict=True):
             slope += training.weight_decay * values
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
@@ -100,7 +102,8 @@ class QualityModel:
         @batches.batch_function("double")
         def quality_score(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in slices:
-                yield pa.array(sigmoid(self.network.logits(pooled_vectors(texts, self.word_vectors)) / self.temperature))
+                logits = self.network.logits(pooled_vectors(texts, self.word_vectors))
+                yield pa.array(sigmoid(logits / self.temperature))
 
         scored = docs.withColumn("score", quality_score(text_or_empty()))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -141,7 +144,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = T
     def pooled(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (pa.array([row.tobytes() for row in pooled_vectors(texts, vectors)]) for texts in slices)
 
-    sample = _labelled_sample(docs, labels, training).select("quality", "draw", pooled(text_or_empty()).alias("features"))
+    labelled = _labelled_sample(docs, labels, training)
+    sample = labelled.select("quality", "draw", pooled(text_or_empty()).alias("features"))
     sample = sample.toArrow().sort_by([("quality", "ascending"), ("draw", "ascending")])
     features = batches.raw_bytes(sample["features"].combine_chunks())[0].view(np.float32).reshape(-1, N_FEATURES)
     classes = sample["quality"].to_numpy()

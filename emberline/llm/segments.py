@@ -41,7 +41,8 @@ class SegmentEncoder:
 
     def __init__(self, encode_segments: Callable[[list[str]], Iterable[bytes]], added_tokens: Sequence[str]):
         self._encode_segments = encode_segments
-        self._word_starts = set(range(ord("!"), 256)) - {*WIDE_SPACE_LEADS, *(text.encode()[0] for text in added_tokens)}
+        added_starts = {text.encode()[0] for text in added_tokens}
+        self._word_starts = set(range(ord("!"), 256)) - set(WIDE_SPACE_LEADS) - added_starts
         self._known: dict[str, bytes] = {}
         self._n_bytes = 0
         if len(self._cut(pa.array(added_tokens, pa.string()))[0]) > len(added_tokens):

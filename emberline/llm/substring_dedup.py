@@ -129,7 +129,8 @@ def _merge(matches: DataFrame) -> DataFrame:
     """Unite a document's matches that overlap or touch."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = matches.withColumn("is_new", F.col("start") > reach).withColumn("run", F.count_if("is_new").over(in_order))
+    marked = matches.withColumn("is_new", F.col("start") > reach)
+    numbered = marked.withColumn("run", F.count_if("is_new").over(in_order))
     bounds = [F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_id")]
     return numbered.groupBy("doc_id", "run").agg(*bounds).select(*MATCH)
 

@@ -8,6 +8,7 @@ held-out URLs calibrate into a probability.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -92,7 +93,7 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
 
 @dataclass(frozen=True)
 class MarkovModel:
-    """The kept ``grams`` in ascending order, each with its own probability and what its context leaves to shorter ones."""
+    """The kept ``grams``, ascending, each with its own probability and what its context leaves to shorter ones."""
 
     max_order: int
     grams: np.ndarray
@@ -145,10 +146,11 @@ def _count_grams(labelled: DataFrame, max_order: int) -> DataFrame:
         for batch in rows:
             parts = pa.table(batch).group_by(["verdict", "calibrates"]).aggregate([("address", "list")])
             for verdict, calibrates, addresses in zip(*parts.columns, strict=True):
-                for grams in (grams for some in batches.sliced(addresses.values) for grams in _grams(some, max_order)[0]):
+                by_slice = (_grams(some, max_order)[0] for some in batches.sliced(addresses.values))
+                for grams in chain.from_iterable(by_slice):
                     distinct, counts = np.unique(grams, return_counts=True)
-                    keys = {"verdict": pa.repeat(verdict, len(counts)), "calibrates": pa.repeat(calibrates, len(counts))}
-                    yield pa.record_batch({**keys, "gram": distinct, "count": counts})
+                    keys = (pa.repeat(key, len(counts)) for key in (verdict, calibrates))
+                    yield pa.record_batch([*keys, distinct, counts], ["verdict", "calibrates", "gram", "count"])
 
     addresses = labelled.select("verdict", "calibrates", F.concat("host", "path").alias("address"))
     counts = addresses.mapInArrow(count, "verdict string, calibrates boolean, gram long, count long")
@@ -165,7 +167,8 @@ def fit_url_model(examples: DataFrame, max_order: int = 5, min_share: float = 4e
     """
     if not 0 <= max_order <= LONGEST_CONTEXT:
         raise ValueError(f"max_order must lie between 0 and {LONGEST_CONTEXT}")
-    labelled = apply_rules(examples.where(F.col("verdict").isin(ALLOW, BLOCK)).selectExpr("url", "verdict AS given"), [])
+    given = examples.where(F.col("verdict").isin(ALLOW, BLOCK)).selectExpr("url", "verdict AS given")
+    labelled = apply_rules(given, [])
     calibrates = F.xxhash64("host", "path") % CALIBRATION_EVERY == 0
     labelled = labelled.select("host", "path", F.col("given").alias("verdict"), calibrates.alias("calibrates"))
     counts = _count_grams(labelled, max_order)
@@ -188,7 +191,9 @@ def fit_url_model(examples: DataFrame, max_order: int = 5, min_share: float = 4e
     return UrlModel(accepted, rejected, *line.tolist())
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[Rule], model: UrlModel | None = None, threshold: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Iterable[Rule], model: UrlModel | None = None, threshold: float = 0.5
+) -> DataFrame:
     """:func:`apply_rules`, with the model's ``log_ratio`` and ``p_allow``, and its ``verdict`` where no rule fits.
 
     Without a ``model``, one is learned from the pages that the rules decide. It allows a URL from ``threshold`` up.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm import batches
 from emberline.llm.corpus import text_or_empty
+from emberline.models.arrays import as_lists
 
 SPELLING_SLOTS = 2**15
 SHAPE_SLOTS = 2**12
@@ -73,7 +74,7 @@ def _context_sums(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             add(left, right, 1, counts)
             add(right, left, -1, counts)
     used = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch({"slot": used, "sums": batches.as_lists(sums[used].ravel(), np.arange(len(used) + 1) * DIMENSIONS)})
+    yield pa.record_batch({"slot": used, "sums": as_lists(sums[used])})
 
 
 def learn_word_vectors(docs: DataFrame) -> np.ndarray:

@@ -16,7 +16,8 @@ from emberline.llm.segments import SegmentEncoder, pack
 from emberline.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, executed_plan, prose, with_clashes
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.,!<aB7é\u0301Σ語😀", "  ", "'s", "the", "<|endoftext|>", "<|startoftext|>"]
+CHARACTERS = " \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.,!<aB7é\u0301Σ語😀"
+FRAGMENTS = [*CHARACTERS, "  ", "'s", "the", "<|endoftext|>", "<|startoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=8)
 THOROUGH = settings(max_examples=500, deadline=None, database=None, derandomize=True)
 

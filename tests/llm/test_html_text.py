@@ -8,7 +8,10 @@ from emberline.sources.tables import small_table
 from tests.llm.corpora import executed_plan, with_clashes
 
 MEDIUM = "The river rose in the night, and by morning it had covered all of the lower fields."
-LONG = f"{MEDIUM} The farmers were not surprised, for it does so in most years. They had moved their sheep to the hills a week before."
+LONG = (
+    f"{MEDIUM} The farmers were not surprised, for it does so in most years. "
+    "They had moved their sheep to the hills a week before."
+)
 OTHER = LONG.replace("river", "lake")
 LINKS = '<div><a href="/">Home</a> | <a href="/news">News</a></div>'
 KEYWORDS = "cheap shoes boots sandals trainers slippers laces polish insoles socks outlet discount sale"
@@ -60,7 +63,8 @@ def test_furniture_goes_however_well_it_reads():
 
 def test_a_marked_article_keeps_what_is_short_or_plain():
     article = f'<header><h1>Flood</h1></header><p class="ad">Buy<p>{KEYWORDS}<p>{LONG}</p>{LINKS}<p>End.</p>'
-    page = f'<body class="sidebar"><form><div class="has-sidebar"><p>{MEDIUM}</p><article>{article}</article></div></form>'
+    content = f"<p>{MEDIUM}</p><article>{article}</article>"
+    page = f'<body class="sidebar"><form><div class="has-sidebar">{content}</div></form>'
     assert texts(page) == ["Flood", KEYWORDS, LONG, "End."]
 
 
@@ -70,8 +74,8 @@ def test_teasers_are_not_taken_for_the_article():
 
 def test_a_table_of_odd_long_deep_and_repeated_pages(spark):
     pages = [None, "", LINKS, "<main>😀é</main>", "<main>😀é</main>", f"<div><p>{LONG}" * 20_000]
-    table = with_clashes(small_table(spark, [(None, html) for html in pages], "page_id long, html string"), "text", "n_chars")
-    extracted = extract_main_text(table)
+    table = small_table(spark, [(None, html) for html in pages], "page_id long, html string")
+    extracted = extract_main_text(with_clashes(table, "text", "n_chars"))
     assert "Exchange" not in executed_plan(extracted) and executed_plan(extracted).count("main_text") == 1
     expected = ["", "", "", "😀é", "😀é", "\n\n".join([LONG] * 20_000)]
     assert extracted.select("text", "n_chars").collect() == [(text, len(text)) for text in expected]

@@ -62,11 +62,13 @@ def test_the_main_text_is_the_article(spark, small_dir):
     pages, found = columns(small_dir, "pages"), by_key(jobs.html_extraction(spark, small_dir), "page_id")
     for page_id, markup in zip(pages["page_id"], pages["html"], strict=True):
         pieces = re.split("<[^>]*>", markup.partition("<article>")[2].partition("</article>")[0])
-        assert found[page_id]["text"] == "\n\n".join(filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces)))
+        blocks = (" ".join(html.unescape(piece).split()) for piece in pieces)
+        assert found[page_id]["text"] == "\n\n".join(filter(None, blocks))
 
 
 def test_the_round_trip_gives_the_librarys_digests(spark, small_dir):
-    docs, tokenizer = columns(small_dir, "documents"), Tokenizer.from_str(jobs.tokenizer_definition(spark, jobs.BYTE_TOKENIZER))
+    docs = columns(small_dir, "documents")
+    tokenizer = Tokenizer.from_str(jobs.tokenizer_definition(spark, jobs.BYTE_TOKENIZER))
     lists = [encoding.ids for encoding in tokenizer.encode_batch(docs["text"], add_special_tokens=False)]
     expected = [
         (doc_id, len(ids), hashlib.sha256(as_bytes(ids)).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
@@ -76,7 +78,8 @@ def test_the_round_trip_gives_the_librarys_digests(spark, small_dir):
 
 
 def test_the_archive_gives_back_the_librarys_ids(spark, small_dir):
-    docs, tokenizer = columns(small_dir, "documents"), Tokenizer.from_str(jobs.tokenizer_definition(spark, jobs.WORD_TOKENIZER))
+    docs = columns(small_dir, "documents")
+    tokenizer = Tokenizer.from_str(jobs.tokenizer_definition(spark, jobs.WORD_TOKENIZER))
     lists = [[*encoding.ids, 2] for encoding in tokenizer.encode_batch(docs["text"], add_special_tokens=False)]
     lengths = list(map(len, lists))
     expected = zip(docs["doc_id"], accumulate(lengths, initial=0), lengths, map(zlib.crc32, map(as_bytes, lists)))
@@ -93,12 +96,14 @@ def test_the_mix_is_as_large_as_the_corpus(spark, small_dir):
 def test_held_out_labels_are_predicted_and_never_learned(spark, small_dir, tmp_path):
     scored, labels = by_key(jobs.quality_classifier(spark, small_dir), "doc_id"), columns(small_dir, "labels")
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in scored.items())
-    held_out = [(scored[doc_id], label) for doc_id, label in zip(labels["doc_id"], labels["quality"]) if scored[doc_id]["held_out"]]
+    labelled = zip(map(scored.get, labels["doc_id"]), labels["quality"])
+    held_out = [(row, label) for row, label in labelled if row["held_out"]]
     assert np.mean([row["predicted"] == label for row, label in held_out]) >= 0.97
     assert np.mean([(row["score"] - label) ** 2 for row, label in held_out]) < 0.02
 
     (tmp_path / "documents.parquet").symlink_to(f"{small_dir}/documents.parquet")
-    spark.read.parquet(f"{small_dir}/labels.parquet").where(~jobs.is_held_out()).write.parquet(f"{tmp_path}/labels.parquet")
+    learnable = spark.read.parquet(f"{small_dir}/labels.parquet").where(~jobs.is_held_out())
+    learnable.write.parquet(f"{tmp_path}/labels.parquet")
     assert by_key(jobs.quality_classifier(spark, str(tmp_path)), "doc_id") == scored
 
 

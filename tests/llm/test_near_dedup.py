@@ -104,4 +104,5 @@ def test_components_of_a_long_path_a_star_and_random_links(spark):
     path, star = list(pairwise(draw.sample(range(100), 100))), [(299, leaf) for leaf in range(100, 299)]
     links = [*path, *star, *((draw.randrange(300, 400), draw.randrange(300, 400)) for _ in range(60)), (7, 7)]
     expected = {node: label for node, label in smallest_reachable(range(400), links).items() if node != label}
-    assert sorted(connected_components(small_table(spark, links, "x long, y long")).collect()) == sorted(expected.items())
+    found = connected_components(small_table(spark, links, "x long, y long"))
+    assert sorted(found.collect()) == sorted(expected.items())

@@ -49,7 +49,8 @@ def test_a_crowd_of_equal_vectors_ties_to_the_smallest_ids(spark):
 def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], [1.0, 2.0, 3.0]]
     sound = [(20, [1.0, 0.0]), (21, [-3e38, 0.0]), (22, [0.0, 1e-40]), (23, [2.0, 5.0]), (23, [2.0, 5.0])]
-    rows = with_clashes(small_table(spark, [*enumerate(odd), *sound, (None, [9.0, 9.0])], VECTORS), "norm", "score", "tile")
+    rows = small_table(spark, [*enumerate(odd), *sound, (None, [9.0, 9.0])], VECTORS)
+    rows = with_clashes(rows, "norm", "score", "tile")
     found = sorted(nearest_neighbours(rows, rows).collect())
     assert [row[:3] for row in found[:3]] == [(20, 1, 23), (20, 2, 22), (20, 3, 21)] and len(found) == 4 * 3
 

@@ -27,7 +27,8 @@ def docs(spark):
 def model(spark, docs):
     sound = [(doc_id, int(doc_id % 5 > 1)) for doc_id in range(400)]
     odd = [(None, 1), (401, None), (402, 7), (403, 0), (403, 1), (10**6, 0), sound[0]]
-    return fit_quality_model(with_clashes(docs, "quality", "draw"), small_table(spark, sound + odd, LABELS), Training(300))
+    labels = small_table(spark, sound + odd, LABELS)
+    return fit_quality_model(with_clashes(docs, "quality", "draw"), labels, Training(max_rows=300))
 
 
 def test_unlabelled_documents_are_told_apart(docs, model):

@@ -60,7 +60,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 
 def test_of_equally_long_rules_a_block_wins(spark):
-    page, rules = small_table(spark, [("x://a.org/b/c",)], "url string"), [Rule("allow", "a.org", "/"), Rule("block", "ORG", "/b/")]
+    page = small_table(spark, [("x://a.org/b/c",)], "url string")
+    rules = [Rule("allow", "a.org", "/"), Rule("block", "ORG", "/b/")]
     assert apply_rules(page, rules).first().verdict == apply_rules(page, rules[::-1]).first().verdict == "block"
 
 
@@ -84,7 +85,8 @@ def test_a_pruned_model_is_bounded_and_judges_unseen_urls(spark):
 
 def test_odd_long_and_repeated_urls_all_get_a_verdict(spark):
     urls = [None, "", "http://a.org/", "http://a.com/de/", "http://a.net/" + "é" * 300_000, "x://y", "x://y"]
-    pages = with_clashes(small_table(spark, [(None, url) for url in urls], "page_id long, url string"), "host", "rule", "verdict", "given")
+    pages = small_table(spark, [(None, url) for url in urls], "page_id long, url string")
+    pages = with_clashes(pages, "host", "rule", "verdict", "given")
     rows = judge_urls(pages, URL_RULES).collect()
     assert [row.url for row in rows] == urls and all(row.verdict in ("allow", "block") for row in rows)
     assert rows[0][2:] == rows[1][2:] and rows[-1] == rows[-2] and len(rows[4].path) == 300_001

@@ -92,7 +92,7 @@ def _read_alike(spark: SparkSession, layout: Row, names: Sequence[str] | None) -
     titles = next(csv.reader([layout.header.removeprefix(BYTE_ORDER_MARK)]))
     # Blank and repeated titles get their position appended, as Spark's own reader does it.
     n_uses = Counter(title.lower() for title in titles)
-    header = [title if title and n_uses[title.lower()] == 1 else f"{title or '_c'}{at}" for at, title in enumerate(titles)]
+    header = [text if text and n_uses[text.lower()] == 1 else f"{text or '_c'}{at}" for at, text in enumerate(titles)]
     names = list(names or header)
     if header[:1] == [ROW_ID] and ROW_ID not in names:
         names.insert(0, ROW_ID)

@@ -40,7 +40,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     path = table_path(data_dir, name)
     storage.require_paths(spark, "input table", path)
     # By default Spark skips, without a word, files that are a week older than the newest it has seen.
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_FOR_EVER)
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": _FOR_EVER}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     if not storage.is_file(spark, path):
         return reader.parquet(path)
     # A stream source must be a folder or a pattern, so a lone file is named by a pattern.

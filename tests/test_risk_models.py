@@ -186,7 +186,8 @@ def test_batch_scores_are_accurate_and_equal_for_equal_features(spark, small_dir
     rated = [{"label": case["target_risk_class"], "predicted": found[case["row_no"]]} for case in cases]
     assert brute_force.macro_recall([row for row in rated if row["label"] in range(1, 11)]) >= 0.5
     for case in cases:
-        assert classes.setdefault(repr([case[name] for name in RISK_FEATURES]), found[case["row_no"]]) == found[case["row_no"]]
+        features = repr([case[name] for name in RISK_FEATURES])
+        assert classes.setdefault(features, found[case["row_no"]]) == found[case["row_no"]]
     assert len(classes) < len(cases)
 
 
@@ -194,7 +195,8 @@ def test_an_unseen_category_counts_as_missing_even_where_categories_are_hashed(s
     scorer = RiskScorer.load(spark, f"{risk_run}/model")
     hashed = scorer.preparation.coder.hashed
     bodies = [json.dumps(dict.fromkeys([*hashed, "col_8"], value)) for value in (None, "never seen", "nor this")]
-    rows = small_table(spark, enumerate(bodies), "request_id long, body string").selectExpr("*", "1 case_id", "1 sent_at")
+    rows = small_table(spark, enumerate(bodies), "request_id long, body string")
+    rows = rows.selectExpr("*", "1 AS case_id", "localtimestamp() AS sent_at")
     absent, *unseen = (row.member_probs for row in scorer.score_requests(rows).collect())
     assert hashed and unseen == [absent] * 2
 

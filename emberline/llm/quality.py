@@ -92,6 +92,11 @@ class QualityModel:
     network: Network
     temperature: float
 
+    @property
+    def is_constant(self) -> bool:
+        """Whether the labels lacked a class, so that all texts get the same score."""
+        return not self.network.output_weights.any()
+
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add ``score``, the probability of label 1, and ``predicted``, which is 1 from ``threshold`` up.
 

@@ -19,7 +19,7 @@ from emberline.llm.jobs import BYTE_TOKENIZER, is_held_out, tokenizer_definition
 from emberline.llm.mixing import mix_documents
 from emberline.llm.near_dedup import near_duplicates
 from emberline.llm.quality import fit_quality_model
-from emberline.sources.tables import read_table, spread
+from emberline.sources.tables import read_table, read_tables, spread
 
 
 def _without_copies(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -28,12 +28,15 @@ def _without_copies(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that a classifier, learned from the ``labels`` table, scores at 0.7 or more.
+    """Keep the rows that a classifier, learned from the folder's ``documents`` and ``labels``, scores at 0.7 or more.
 
-    A null text is scored as the empty one, and repeated rows share their fate. Without any label to learn from,
-    every score is one half and nothing is kept.
+    A null text is scored as the empty one, and repeated rows share their fate. Unless the labels show both good and
+    bad documents there is nothing to tell them apart by, and all rows stay.
     """
-    model = fit_quality_model(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
+    corpus, labels = read_tables(spark, sf_dir, "documents", "labels")
+    model = fit_quality_model(spread(corpus), labels.where(~is_held_out()))
+    if model.is_constant:
+        return docs
     return model.score(docs.select(F.struct("*").alias("row"), "text")).where("predicted = 1").select("row.*")
 
 

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 import uuid
 from typing import Any
 
@@ -18,14 +19,18 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Where it is unset, a folder in the session's warehouse serves, unless that is one machine's disk in a cluster.
+    Where it is unset, a local session takes the folder in the environment variable ``EMBERLINE_LOCAL_DIR``. Failing
+    that, a folder in the session's warehouse serves, unless that is one machine's disk in a cluster.
     """
     context = spark.sparkContext
+    is_local = context.master.startswith("local")
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if is_local and not folder:
+        folder = os.environ.get("EMBERLINE_LOCAL_DIR")
     if folder:
         return folder.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:") and not context.master.startswith("local"):
+    if warehouse.startswith("file:") and not is_local:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{warehouse.rstrip('/')}/checkpoints"
 

@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.models.boosting import BoostSettings, round_to_keep
-from emberline.models.neural import Network
+from emberline.models.neural import Network, NetworkSettings, train_network
 from emberline.models.risk import INDICATORS, RiskScorer
 from emberline.models.search import SearchSpace, best_trial, search
-from emberline.models.training_set import TrainingSet, shuffle_for_training
+from emberline.models.training_set import ARRAYS, VECTOR, TrainingSet, shuffle_for_training
 from emberline.models.trees import OneVsRestBooster, OrdinalBooster, val_log_loss
 from emberline.operators.layout import FeatureLayout
 from emberline.operators.voting import with_vote
@@ -114,7 +114,7 @@ def rare_town_decides(spark):
     towns = [town for town in range(1, 46) for _ in range(100 - town)]
     rows = [(at, f"town {town}", float(at % 7), 10 if town == 40 else 1 + at % 7 // 3) for at, town in enumerate(towns)]
     cases = small_table(spark, rows, "row_no long, town string, age double, target_risk_class int")
-    return TrainingSet.build(cases, INDICATORS, layout=FeatureLayout.infer(cases, ["town", "age"]))
+    return TrainingSet.build(cases, INDICATORS, VECTOR + ARRAYS, layout=FeatureLayout.infer(cases, ["town", "age"]))
 
 
 @pytest.mark.parametrize("family", [OrdinalBooster, OneVsRestBooster])
@@ -128,6 +128,12 @@ def test_a_trial_is_the_model_fitted_alone_and_learns_a_rare_category(rare_town_
     assert all((row.probs[9] > 0.5) == (row.label == 10) for row in scored)
 
 
+def test_a_network_learns_from_several_partitions(rare_town_decides):
+    data = replace(rare_town_decides, prepared=rare_town_decides.prepared.repartition(4, "row_no"))
+    _, history = train_network(data, NetworkSettings(batch_rows=32))
+    assert history[-1].val_loss < min(0.5, history[0].val_loss)
+
+
 def test_the_training_layout_ignores_the_number_of_cores(spark, monkeypatch):
     layouts = []
     for n_cores in 2, 64:

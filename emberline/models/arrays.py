@@ -1,7 +1,15 @@
-"""Between Arrow list columns of fixed width and numpy matrices, inside tasks."""
+"""Between Arrow list columns of fixed width and numpy matrices, and passes over rows that are held as such."""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
+from pyspark.sql import DataFrame
+
+_RESULTS_PER_REDUCER = 64
 
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -13,3 +21,18 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     """A matrix as a column with a list per row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def as_blocks(rows: DataFrame, to_block: Callable[[pa.RecordBatch], tuple]) -> RDD:
+    """The rows as numpy blocks of one Arrow batch each, so that repeated passes pay for no row conversion."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"block": [pickle.dumps(to_block(batch))]}) for batch in batches)
+
+    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
+
+def sum_over_partitions(blocks: RDD, work: Callable[[int, Iterable], Iterator[tuple]]) -> tuple:
+    """Add up the tuples of arrays that ``work`` yields for each numbered partition, by a tree of reducers."""
+    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _RESULTS_PER_REDUCER)))
+    return blocks.mapPartitionsWithIndex(work).treeReduce(lambda a, b: tuple(map(np.add, a, b)), depth)

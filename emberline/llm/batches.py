@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are many times the size of their input, so Spark's batches are taken in smaller slices.
@@ -39,6 +40,23 @@ def batch_function(returns: str) -> Callable[[Kernel], Callable[[Column], Column
     return decorate
 
 
+def per_worker[Value](build: Callable[[], Value]) -> Callable[[], Value]:
+    """Wrap ``build`` so that a Python worker calls it once, and all its tasks share the result and its caches.
+
+    Spark unpacks a task's function anew each time, but keeps a broadcast value until a task comes that lacks it.
+    What ``build`` holds must be of bounded size, and no result may depend on what an earlier task left behind.
+    """
+    sent = SparkSession.active().sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def built() -> Value:
+        held = sent.value
+        if "result" not in held:
+            held["result"] = cloudpickle.loads(held["build"])()
+        return held["result"]
+
+    return built
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word once per task.
+"""Tokenizing each distinct word once per worker.
 
 Tokenizers split a text at white space and punctuation before they merge anything, so a text can be cut at such
 places into *segments* whose encodings add up to its own. Most segments of a corpus are repeats.
@@ -16,8 +16,10 @@ from emberline.llm import batches
 # First bytes in UTF-8 of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 SENTENCE_MARKS = b",.;:!?"
-# Frequent segments turn up early, so a full cache simply takes no more.
+# Frequent segments turn up early, so a full cache takes no more. As the texts may change their language, it starts
+# afresh once it has been offered several times its size.
 CACHE_BYTES = 48 * 2**20
+CACHE_LIFE = 8
 BYTES_PER_ENTRY = 128
 
 
@@ -72,9 +74,11 @@ class SegmentEncoder:
         new = [segments[place] for place in places]
         for place, ids in zip(places, self._encode_segments(new), strict=True):
             packed[place] = ids
+        if self._n_bytes > CACHE_LIFE * CACHE_BYTES:
+            self._known, self._n_bytes = {}, 0
         if self._n_bytes < CACHE_BYTES:
             self._known.update(zip(new, map(packed.__getitem__, places), strict=True))
-            self._n_bytes += BYTES_PER_ENTRY * len(new) + 3 * sum(map(len, new))
+        self._n_bytes += BYTES_PER_ENTRY * len(new) + 3 * sum(map(len, new))
         return packed
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

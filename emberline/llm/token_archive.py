@@ -12,7 +12,7 @@ An archive is a folder of:
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched, groupby, pairwise
 
@@ -61,28 +61,34 @@ def _encode_words(tokenizer: Tokenizer, segments: list[str]) -> Iterator[bytes]:
             yield from map(pack, encode(some))
 
 
+def _library_encoder(tokenizer_json: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
+    # A task has one core, on which the library's threads would only take memory and wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if by_word:
+        added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        return SegmentEncoder(partial(_encode_words, tokenizer), added_tokens).encode
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.int32()))
+
+    return encode
+
+
 def library_ids(text: Column, tokenizer_json: str, end_id: int | None = None, by_word: bool = False) -> Column:
     """A text's ids as the ``tokenizers`` library gives them, without special tokens, and then ``end_id``.
 
-    ``by_word`` tokenizes each distinct word once per task. It is several times faster, and gives the same ids for
+    ``by_word`` tokenizes each distinct word once per worker. It is several times faster, and gives the same ids for
     tokenizers that drop white space and split letters from punctuation. A null text is empty.
     """
+    shared = batches.per_worker(partial(_library_encoder, tokenizer_json, by_word))
 
     @batches.batch_function("array<int>")
     def tokenize(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # A task has one core, on which the library's threads would only take memory and wait for each other.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(texts: pa.Array) -> pa.ListArray:
-            encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-            return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.int32()))
-
-        if by_word:
-            added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-            encode = SegmentEncoder(partial(_encode_words, tokenizer), added_tokens).encode
+        encode = shared()
         for texts in slices:
             ids, offsets = batches.flattened(encode(texts.fill_null("")))
             if end_id is not None:

@@ -2,24 +2,28 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
+The command keeps each stage's rows under OUTPUT. If it is stopped, it goes on after the last finished stage.
+
 Every stage takes all documents that the one before it kept, and all but the last return them with their columns
 unchanged, whatever further columns there are. An empty table passes through every stage, and no text is ever cut.
 The stages that refer to documents by id leave out rows without one and count rows that share one once.
 """
 
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm import bpe
-from emberline.llm.corpus import one_row_per_id, stage, text_or_empty
+from emberline.llm.corpus import dropping_shuffle_files, one_row_per_id, stage, text_or_empty
 from emberline.llm.exact_dedup import exact_duplicates
 from emberline.llm.jobs import BYTE_TOKENIZER, is_held_out, tokenizer_definition
 from emberline.llm.mixing import mix_documents
 from emberline.llm.near_dedup import near_duplicates
 from emberline.llm.quality import fit_quality_model
-from emberline.sources.tables import read_table, read_tables, spread
+from emberline.sources import storage
+from emberline.sources.tables import read_table, read_tables, spread, table_path
 
 
 def _without_copies(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -84,6 +88,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, out_dir: str) -> str:
+    """Like :func:`run`, with results that outlive the application. Returns the path of the last stage's rows.
+
+    ``<out_dir>/<stage>/finished.json`` says where a stage's rows are, and how many came in and went out. A stage is
+    skipped while the files that it was finished from are unchanged. Every attempt writes a folder of its own, so
+    nothing is ever replaced and half-written rows are never read.
+    """
+    paths = [table_path(sf_dir, name) for name in ("documents", "labels")]
+    storage.require_paths(spark, "input table", *paths)
+    for name, apply in STAGES:
+        marker, inputs = f"{out_dir}/{name}/finished.json", storage.fingerprint(spark, *paths)
+        record = storage.read_record(spark, marker) if storage.exists(spark, marker) else {}
+        if record.get("inputs") != inputs or not storage.exists(spark, record["path"]):
+            docs, path = spark.read.parquet(paths[0]), f"{out_dir}/{name}/rows-{uuid.uuid4().hex}"
+            with dropping_shuffle_files(spark):
+                apply(spark, spread(docs), sf_dir).write.parquet(path)
+            counts = {"rows_in": docs.count(), "rows_out": spark.read.parquet(path).count()}
+            storage.write_record(spark, marker, record := {"inputs": inputs, "path": path, **counts})
+        paths = [record["path"]]
+    return paths[0]
+
+
 if __name__ == "__main__":
     source, target = sys.argv[1:]
-    run(SparkSession.builder.getOrCreate(), source).write.parquet(target)
+    print(run_resumably(SparkSession.builder.getOrCreate(), source, target))

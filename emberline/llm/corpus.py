@@ -1,8 +1,10 @@
 """What the corpus operators share: words, row identity and stored intermediate steps."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.sources.tables import materialize
@@ -36,15 +38,21 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return named.groupBy(F.col("row")[key]).agg(F.max_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files as soon as the query ends."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Store one step's rows in the shared folder, and have Spark drop the shuffle files that led to them.
 
     A lost executor then costs at most the current step, and local disks hold one step's shuffles at a time.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with dropping_shuffle_files(rows.sparkSession):
         return materialize(rows)
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)

@@ -177,10 +177,12 @@ def write_archive(
     storage.write_record(spark, f"{path}/manifest.json", manifest)
 
 
-def read_archive(spark: SparkSession, path: str, *, binary: bool = False) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, *, binary: bool = False, span: range | None = None) -> DataFrame:
     """Each document's ``doc_id``, ``start`` (the number of ids before it) and ``ids``, with all checksums verified.
 
-    The ids are an array or, with ``binary``, one value of little-endian unsigned 32-bit integers.
+    The ids are an array or, with ``binary``, one value of little-endian unsigned 32-bit integers. A ``span`` of
+    positions selects the whole documents that start in it, and only their frames are decoded. Adjoining spans so
+    share out the corpus, and training can go on from where it stopped.
     """
     manifest = storage.read_record(spark, f"{path}/manifest.json")
     if manifest.get("format") != FORMAT:
@@ -198,4 +200,10 @@ def read_archive(spark: SparkSession, path: str, *, binary: bool = False) -> Dat
             yield pa.record_batch({"doc_id": frame["doc_ids"].values, "start": starts, "ids": lists})
 
     frames = spark.read.schema(FRAMES).parquet(f"{path}/frames")
-    return frames.mapInArrow(decode, f"doc_id long, start long, ids {'binary' if binary else 'array<int>'}")
+    schema = f"doc_id long, start long, ids {'binary' if binary else 'array<int>'}"
+    if span is None:
+        return frames.mapInArrow(decode, schema)
+    start = F.col("start")
+    (last_before,) = frames.where(start < span.start).agg(F.max(start)).first()
+    reached = frames.where(start.between(last_before or 0, span.stop - 1))
+    return reached.mapInArrow(decode, schema).where(start.between(span.start, span.stop - 1))

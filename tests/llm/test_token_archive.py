@@ -1,6 +1,6 @@
 """Token ids survive the entropy coder and its files exactly, and damage is noticed."""
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,7 @@ from emberline.llm import rans
 from emberline.llm.jobs import WORD_TOKENIZER, tokenizer_definition
 from emberline.llm.token_archive import library_ids, read_archive, write_archive
 from emberline.sources.tables import small_table
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, documents, executed_plan, prose, with_clashes
 
 LISTS = "doc_id long, ids array<int>"
 
@@ -66,6 +66,16 @@ def test_an_archive_is_ordered_across_frames_and_files(spark, out):
     assert [doc_id for frames in files for frame in frames for doc_id in frame] == list(lists)
 
 
+def test_adjoining_spans_share_out_the_documents_and_skip_other_frames(spark, out):
+    lists = [(doc_id, [doc_id] * (doc_id % 3 * 5)) for doc_id in range(31)]
+    write_archive(small_table(spark, lists, LISTS), F.col("ids"), 31, out, frame_ids=30)
+    whole = sorted(read_archive(spark, out).collect())
+    for start, stop in pairwise([0, 30, 30, 97, 151]):
+        part = read_archive(spark, out, span=range(start, stop))
+        assert sorted(part.collect()) == [row for row in whole if start <= row.start < stop]
+    assert "GreaterThanOrEqual(start,90)" in executed_plan(part)
+
+
 def test_odd_ids_null_lists_and_clashing_columns(spark, out):
     docs = small_table(spark, [(3, [1, 2]), (3, [1, 2]), (None, [5]), (1, None), (9, [0])], LISTS)
     write_archive(with_clashes(docs, "packed", "shard", "length", "start"), F.col("ids"), 10, out)

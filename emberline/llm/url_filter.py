@@ -6,21 +6,23 @@ shorter one (Witten-Bell). A URL's evidence is the difference of the two log lik
 held-out URLs calibrate into a probability.
 """
 
+import io
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import constant
 from emberline.llm import batches
 from emberline.llm.calibration import fit_logistic
 from emberline.llm.corpus import stage, text_or_empty
+from emberline.sources import storage
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -138,6 +140,19 @@ class UrlModel:
     slope: float
     intercept: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one ``.npz`` file, to judge later crawls by."""
+        content = io.BytesIO()
+        np.savez(content, [self.slope, self.intercept], *vars(self.accepted).values(), *vars(self.rejected).values())
+        storage.write_bytes(spark, path, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "UrlModel":
+        """Read a model written by :meth:`save`."""
+        line, *arrays = np.load(io.BytesIO(storage.read_bytes(spark, path))).values()
+        models = (MarkovModel(int(order), *tables) for order, *tables in batched(arrays, len(arrays) // 2))
+        return cls(*models, *line.tolist())
+
 
 def _count_grams(labelled: DataFrame, max_order: int) -> DataFrame:
     """The count of every gram by ``verdict`` and ``calibrates``. Each batch is reduced before it leaves Python."""

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from emberline.llm.jobs import URL_RULES
-from emberline.llm.url_filter import Rule, apply_rules, fit_url_model, judge_urls
+from emberline.llm.url_filter import Rule, UrlModel, apply_rules, fit_url_model, judge_urls
 from emberline.sources.tables import small_table
 from tests.llm.corpora import with_clashes
 
@@ -83,6 +83,13 @@ def test_a_pruned_model_is_bounded_and_judges_unseen_urls(spark):
     assert {row.verdict for row in judge_urls(unseen, [Rule("allow", "com")], model).collect()} == {"allow"}
 
 
+def test_a_saved_model_gives_the_same_probabilities(spark, out):
+    model = fit_url_model(small_table(spark, examples(200, 1), EXAMPLES))
+    model.save(spark, f"{out}/urls.npz")
+    unseen, loaded = small_table(spark, examples(30, 2), EXAMPLES), UrlModel.load(spark, f"{out}/urls.npz")
+    assert judge_urls(unseen, [], loaded).collect() == judge_urls(unseen, [], model).collect()
+
+
 def test_odd_long_and_repeated_urls_all_get_a_verdict(spark):
     urls = [None, "", "http://a.org/", "http://a.com/de/", "http://a.net/" + "é" * 300_000, "x://y", "x://y"]
     pages = small_table(spark, [(None, url) for url in urls], "page_id long, url string")

@@ -142,6 +142,21 @@ def test_the_training_layout_ignores_the_number_of_cores(spark, monkeypatch):
     assert layouts[0] == layouts[1] and len(layouts[0]) == 5
 
 
+def test_predictions_ignore_the_cores_and_the_partitions_of_the_input(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr("emberline.models.training_set.MIN_VALUES_PER_TASK", 2500)
+    predictions = []
+    for n_cores in 2, 7:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        cases = read_table(spark, tiny_dir, "risk_cases").repartition(n_cores)
+        data = TrainingSet.build(cases, INDICATORS, VECTOR + ARRAYS)
+        assert data.prepared.rdd.getNumPartitions() > 2
+        network, _ = train_network(data, NetworkSettings(max_epochs=1))
+        models = network, OrdinalBooster.fit(data, BoostSettings(max_rounds=3))
+        scored = (model.with_probabilities(data.part("test")).select("row_no", "probs") for model in models)
+        predictions.append([[probs for _, probs in sorted(rows.collect())] for rows in scored])
+    np.testing.assert_allclose(*predictions, atol=1e-9)
+
+
 def test_early_stopping_keeps_the_last_improved_epoch(spark, tiny_dir, out):
     epochs, kept = records(risk_training.risk_early_stopping(spark, tiny_dir, out)), {"val_loss": math.inf}
     for number, epoch in enumerate(epochs, 1):

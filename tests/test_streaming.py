@@ -1,6 +1,7 @@
 """Streams end at the batch result, whatever the arrival order, batch boundaries and stops."""
 
 import os
+import re
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from emberline.sources import storage
 from emberline.sources.stored_table import StoredTable
 from emberline.streaming import cases, cases_sql, quality, quality_sql
 from emberline.streaming.runner import Pace
@@ -40,6 +42,11 @@ def test_old_files_count_and_repeats_add_no_vote_nor_state(spark, odd_dir, tmp_p
     first, *others = sorted(Path(odd_dir, inbox.name).iterdir())
     shutil.copy(first, inbox)
     cases.stream_vote(spark, str(tmp_path), out)
+    # The first batch is dated an hour ahead, so that the restart finds its clock turned back.
+    log, in_an_hour = f"{out}/checkpoint/offsets/0", b"%d" % (1000 * (time.time() + 3600))
+    redated, n_dates = re.subn(rb'(?<="batchTimestampMs":)\d+', in_an_hour, storage.read_bytes(spark, log))
+    assert n_dates == 1
+    storage.write_bytes(spark, log, redated)
     a_month_ago = time.time() - 30 * 86_400
     for file in first, *others:
         os.utime(shutil.copy(file, inbox / f"late-{file.name}"), (a_month_ago, a_month_ago))

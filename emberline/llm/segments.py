@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word once per worker.
+"""Tokenizing a word once and remembering its ids.
 
 Tokenizers split a text at white space and punctuation before they merge anything, so a text can be cut at such
 places into *segments* whose encodings add up to its own. Most segments of a corpus are repeats.

@@ -1,15 +1,17 @@
 """Judging URLs: by allow and block rules where one fits, and elsewhere by two character language models.
 
 One model is learned from accepted URLs and one from rejected URLs. Both are variable-order Markov models over the
-UTF-8 bytes of host and path: a longer context is used as far as it is frequent, and is smoothed with the next
+UTF-8 bytes of host and path: a longer context is used as far as it was seen, and is smoothed with the next
 shorter one (Witten-Bell). A URL's evidence is the difference of the two log likelihoods per character, which
 held-out URLs calibrate into a probability.
+
+A model is a table of all its grams. The frequent ones are sent with the tasks, and the others are looked up by a join.
 """
 
-import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain
+from functools import cached_property, reduce
+from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -22,6 +24,8 @@ from emberline.functions.columns import constant
 from emberline.llm import batches
 from emberline.llm.calibration import fit_logistic
 from emberline.llm.corpus import stage, text_or_empty
+from emberline.llm.lookups import map_with_lookups
+from emberline.models.arrays import as_lists
 from emberline.sources import storage
 
 ALLOW, BLOCK = "allow", "block"
@@ -32,6 +36,8 @@ N_SYMBOLS = 256
 # A gram is a 64-bit integer: a 1, then the bytes of the context, then the byte that follows it.
 LONGEST_CONTEXT = 6
 CALIBRATION_EVERY = 5
+# Every byte of a block of addresses may ask for a gram and a context of each order.
+BLOCK_BYTES = 2**18
 
 
 class Rule(NamedTuple):
@@ -86,49 +92,102 @@ def _grams(addresses: pa.Array, max_order: int) -> tuple[Iterator[np.ndarray], n
     return by_order(), batches.offsets_of(lengths + 1)
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    places = keys.searchsorted(wanted).clip(max=len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+class Shares(NamedTuple):
+    """Some rows of a model's table, by ascending key."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "Shares":
+        """Take them from a table of ``key`` and ``share``."""
+        return cls(*(column.to_numpy() for column in rows.select(["key", "share"]).sort_by("key").columns))
+
+    def get(self, wanted: np.ndarray, default: float | np.ndarray) -> np.ndarray:
+        """The share of each wanted key, or the default where it is not among these rows."""
+        if not len(self.keys):
+            return np.full(len(wanted), default)
+        places = self.keys.searchsorted(wanted).clip(max=len(self.keys) - 1)
+        return np.where(self.keys[places] == wanted, self.values[places], default)
+
+
+def _context_keys(grams: np.ndarray) -> np.ndarray:
+    return -(grams >> 8)
 
 
 @dataclass(frozen=True)
 class MarkovModel:
-    """The kept ``grams``, ascending, each with its own probability and what its context leaves to shorter ones."""
+    """A ``table`` of ``key``, ``share`` and ``is_frequent``, with a row for every gram and context that was seen.
+
+    A gram's share is its own probability. A context's key is negated, and its share is what it leaves to shorter ones.
+    """
 
     max_order: int
-    grams: np.ndarray
-    own_shares: np.ndarray
-    left_shares: np.ndarray
+    table: DataFrame
 
     @classmethod
     def from_counts(cls, counts: DataFrame, max_order: int, min_share: float) -> "MarkovModel":
-        """Smooth a table of ``gram`` and ``count``. Pruned grams leave their probability to the shorter context."""
+        """Smooth a table of ``gram`` and ``count``. Grams at ``min_share`` of the positions or more are frequent."""
         counts = counts.groupBy("gram").agg(F.sum("count").alias("count"))
         n_symbols = counts.where(F.col("gram") < 2 * N_SYMBOLS).agg(F.sum("count")).first()[0] or 0
-        context = Window.partitionBy(F.shiftright("gram", 8))
-        is_kept = F.col("count") >= min_share * n_symbols
-        shares = counts.withColumn("own", F.when(is_kept, F.col("count") / F.sum(F.col("count") + 1).over(context)))
-        kept = shares.select("gram", "own", 1 - F.sum("own").over(context)).where("own IS NOT NULL")
-        return cls(max_order, *(column.to_numpy() for column in kept.toArrow().sort_by("gram").columns))
+        context, weight = -F.shiftright("gram", 8), F.sum(F.col("count") + 1)
+        is_frequent = F.col("count") >= min_share * n_symbols
+        own = counts.select("gram", F.col("count") / weight.over(Window.partitionBy(context)), is_frequent)
+        left = counts.groupBy(context).agg(F.count("*") / weight, F.bool_or(is_frequent))
+        return cls(max_order, stage(own.union(left).toDF("key", "share", "is_frequent")))
+
+    @cached_property
+    def frequent(self) -> Shares:
+        """The rows that are sent with the tasks."""
+        return Shares.of(self.table.where("is_frequent").toArrow())
+
+    @property
+    def grams(self) -> np.ndarray:
+        """The frequent grams, ascending."""
+        return self.frequent.keys[self.frequent.keys > 0]
 
     def log_likelihoods(self, addresses: pa.Array) -> np.ndarray:
-        """The mean log probability of each address's bytes and of its end."""
-        by_order, offsets = _grams(addresses, self.max_order)
+        """The mean log probability of the bytes and of the end of each of a few addresses."""
+        asked = self.table.sparkSession.createDataFrame(pa.table({"address": addresses}))
+        found = dict(_log_likelihoods(asked, [self]).collect())
+        return np.array([found[address][0] for address in addresses.to_pylist()])
+
+
+def _log_likelihoods(addresses: DataFrame, models: Sequence[MarkovModel]) -> DataFrame:
+    """Each distinct ``address`` of a column, with its ``likelihoods`` under models of one order."""
+    max_order, sent = models[0].max_order, [model.frequent for model in models]
+
+    def missing_keys(block: pa.Array) -> np.ndarray:
+        grams = np.concatenate([pa.array(grams).unique() for grams in _grams(block, max_order)[0]])
+        keys = np.concatenate([grams, pa.array(_context_keys(grams)).unique()])
+        return keys[np.isnan([frequent.get(keys, np.nan) for frequent in sent]).any(axis=0)]
+
+    def mean_logs(block: pa.Array, frequent: Shares, rare: Shares) -> np.ndarray:
+        by_order, offsets = _grams(block, max_order)
         probabilities = 1 / N_SYMBOLS
         for grams in by_order:
-            left = _look_up(self.grams >> 8, self.left_shares, grams >> 8, 1.0)
-            probabilities = _look_up(self.grams, self.own_shares, grams, 0.0) + left * probabilities
+            contexts = _context_keys(grams)
+            left = frequent.get(contexts, rare.get(contexts, 1.0))
+            probabilities = frequent.get(grams, rare.get(grams, 0.0)) + left * probabilities
         return np.add.reduceat(np.log(probabilities), offsets[:-1]) / np.diff(offsets)
 
+    def score(block: pa.Array, found: pa.Table) -> pa.Table:
+        rare = (Shares.of(found.filter(found["model"].to_numpy() == number)) for number in range(len(sent)))
+        logs = np.stack([mean_logs(block, *shares) for shares in zip(sent, rare, strict=True)], axis=1)
+        return pa.table({"address": block, "likelihoods": as_lists(logs)})
+
+    tables = (model.table.withColumn("model", F.lit(number)) for number, model in enumerate(models))
+    rest = reduce(DataFrame.union, tables).where("NOT is_frequent").drop("is_frequent")
+    schema = "address string, likelihoods array<double>"
+    return stage(map_with_lookups(stage(addresses.distinct()), rest, missing_keys, score, schema, BLOCK_BYTES))
 
-def _log_ratio(accepted: MarkovModel, rejected: MarkovModel) -> Column:
-    @batches.batch_function("double")
-    def log_ratio(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(accepted.log_likelihoods(urls) - rejected.log_likelihoods(urls)) for urls in slices)
 
-    return log_ratio(F.concat("host", "path"))
+def _with_log_ratio(rows: DataFrame, accepted: MarkovModel, rejected: MarkovModel) -> DataFrame:
+    address = F.concat("host", "path")
+    scores = _log_likelihoods(rows.select(address.alias("address")), [accepted, rejected])
+    ratios = scores.selectExpr("address", "likelihoods[0] - likelihoods[1] AS log_ratio")
+    packed = rows.drop("log_ratio").select(F.struct("*").alias("row"), address.alias("address"))
+    return packed.join(ratios, "address", "left").select("row.*", "log_ratio")
 
 
 @dataclass(frozen=True)
@@ -141,17 +200,18 @@ class UrlModel:
     intercept: float
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as one ``.npz`` file, to judge later crawls by."""
-        content = io.BytesIO()
-        np.savez(content, [self.slope, self.intercept], *vars(self.accepted).values(), *vars(self.rejected).values())
-        storage.write_bytes(spark, path, content.getvalue())
+        """Write the model as a new folder, to judge later crawls by."""
+        self.accepted.table.write.parquet(f"{path}/{ALLOW}")
+        self.rejected.table.write.parquet(f"{path}/{BLOCK}")
+        record = {"max_order": self.accepted.max_order, "slope": self.slope, "intercept": self.intercept}
+        storage.write_record(spark, f"{path}/model.json", record)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "UrlModel":
         """Read a model written by :meth:`save`."""
-        line, *arrays = np.load(io.BytesIO(storage.read_bytes(spark, path))).values()
-        models = (MarkovModel(int(order), *tables) for order, *tables in batched(arrays, len(arrays) // 2))
-        return cls(*models, *line.tolist())
+        record = storage.read_record(spark, f"{path}/model.json")
+        models = (MarkovModel(record["max_order"], spark.read.parquet(f"{path}/{name}")) for name in (ALLOW, BLOCK))
+        return cls(*models, record["slope"], record["intercept"])
 
 
 def _count_grams(labelled: DataFrame, max_order: int) -> DataFrame:
@@ -175,8 +235,8 @@ def _count_grams(labelled: DataFrame, max_order: int) -> DataFrame:
 def fit_url_model(examples: DataFrame, max_order: int = 5, min_share: float = 4e-6) -> UrlModel:
     """Learn from all rows of ``url`` whose ``verdict`` is ``allow`` or ``block``; other rows are ignored.
 
-    Contexts have up to ``max_order`` characters. A gram is kept if it occurs at ``min_share`` of the positions or
-    more, so a model has at most ``(max_order + 1) / min_share`` of them whatever the size of the input. A repeated
+    Contexts have up to ``max_order`` characters. Every gram is kept. Those at ``min_share`` of the positions or more,
+    at most ``(max_order + 1) / min_share`` a model, are sent with the tasks; no result depends on which. A repeated
     URL counts each time. A fifth of the URLs calibrate models fitted on the rest; the final models count them all.
     Where that fifth lacks a class the evidence is taken as it is, and where all examples do, everything is allowed.
     """
@@ -193,12 +253,13 @@ def fit_url_model(examples: DataFrame, max_order: int = 5, min_share: float = 4e
         return [MarkovModel.from_counts(own, max_order, min_share) for own in by_class]
 
     accepted, rejected = models(counts)
-    if not (len(accepted.grams) and len(rejected.grams)):
+    if accepted.table.isEmpty() or rejected.table.isEmpty():
         return UrlModel(accepted, rejected, 0.0, 0.0)
+    held_out = _with_log_ratio(labelled.where("calibrates"), *models(counts.where("NOT calibrates")))
     # Log ratios per character lie within a few dozen of 0, so rounding them bounds what is collected.
-    evidence = F.round(_log_ratio(*models(counts.where("NOT calibrates"))), 3).alias("evidence")
+    evidence = F.round("log_ratio", 3).alias("evidence")
     outcomes = (F.count_if(F.col("verdict") == verdict) for verdict in (ALLOW, BLOCK))
-    histogram = labelled.where("calibrates").select("verdict", evidence).groupBy("evidence").agg(*outcomes)
+    histogram = held_out.select("verdict", evidence).groupBy("evidence").agg(*outcomes)
     ratios, n_allowed, n_blocked = (column.to_numpy() for column in histogram.toArrow().sort_by("evidence").columns)
     if not (n_allowed.any() and n_blocked.any()):
         return UrlModel(accepted, rejected, 1.0, 0.0)
@@ -217,7 +278,7 @@ def judge_urls(
     """
     ruled = apply_rules(pages, rules)
     model = model or fit_url_model(ruled)
-    scored = ruled.withColumn("log_ratio", _log_ratio(model.accepted, model.rejected))
+    scored = _with_log_ratio(ruled, model.accepted, model.rejected)
     scored = scored.withColumn("p_allow", 1 / (1 + F.exp(-model.slope * F.col("log_ratio") - model.intercept)))
     by_model = F.when(F.col("p_allow") >= threshold, ALLOW).otherwise(BLOCK)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))

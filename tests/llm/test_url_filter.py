@@ -83,6 +83,19 @@ def test_a_pruned_model_is_bounded_and_judges_unseen_urls(spark):
     assert {row.verdict for row in judge_urls(unseen, [Rule("allow", "com")], model).collect()} == {"allow"}
 
 
+@pytest.mark.parametrize("min_share", [1e-3, 1.0])
+def test_rare_grams_count_as_fully_as_frequent_ones(spark, out, min_share):
+    rows = [*examples(1000, 1), *((f"https://zqxw.kv/{page}", "block") for page in range(3))]
+    fit_url_model(small_table(spark, rows, EXAMPLES), min_share=min_share).save(spark, out)
+    allowed, blocked = ([url.removeprefix("https://") for url, given in rows if given == own] for own in TOPICS)
+    asked = ["zqxw.kv/7", allowed[0], "casino.example.net/é", ""]
+    pages = small_table(spark, [(f"https://{address}", address) for address in asked], "url string, address string")
+    found = {row.address: row for row in judge_urls(pages, [], UrlModel.load(spark, out)).collect()}
+    expected = [witten_bell(allowed, address, 5) - witten_bell(blocked, address, 5) for address in asked]
+    assert [found[address].log_ratio for address in asked] == pytest.approx(expected)
+    assert found["zqxw.kv/7"].verdict == "block"
+
+
 def test_a_saved_model_gives_the_same_probabilities(spark, out):
     model = fit_url_model(small_table(spark, examples(200, 1), EXAMPLES))
     model.save(spark, f"{out}/urls.npz")

@@ -4,10 +4,11 @@ The first pass judges each block by itself: prose is long, has few links and man
 too plain to tell stays ambiguous, and in the second pass inherits its label from the nearest decided blocks.
 
 Markup is believed where a page has it. Menus, adverts, comments and the like are boilerplate whatever they read
-like. If a page marks its article, the edges of that count as decided neighbours: good inside, bad outside.
+like. Both passes judge all other blocks, and the mark of an article is one more signal to them: its edges count as
+decided neighbours, good inside and bad outside, and within it a block without stop words may lean on nearby prose.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
@@ -19,7 +20,8 @@ from emberline.llm import batches
 from emberline.llm.corpus import text_or_empty
 from emberline.llm.html_blocks import Block, read_blocks
 
-GOOD, NEARLY_GOOD, SHORT, BAD = "good", "nearly good", "short", "bad"
+GOOD, NEARLY_GOOD, SHORT, PLAIN, BAD = "good", "nearly good", "short", "plain", "bad"
+PROSE = frozenset({GOOD, NEARLY_GOOD})
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -58,8 +60,9 @@ def _first_label(block: Block, rules: BlockRules) -> str:
         return GOOD
     if stop_density >= rules.low_stop_density:
         return NEARLY_GOOD
-    # Tables, code and other languages lack stop words too, so within an article that decides nothing.
-    return SHORT if block.place.article or block.place.heading else BAD
+    if block.place.heading:
+        return SHORT
+    return PLAIN if block.place.article else BAD
 
 
 def _nearest(labels: Sequence[str], wanted: set[str], edge: str) -> list[tuple[str, str]]:
@@ -71,6 +74,24 @@ def _nearest(labels: Sequence[str], wanted: set[str], edge: str) -> list[tuple[s
     return list(zip(carried(labels), reversed(carried(labels[::-1])), strict=True))
 
 
+def _length(blocks: Sequence[Block], labels: Sequence[str], wanted: Container[str], marked: bool) -> int:
+    """The characters in blocks of the ``wanted`` labels, inside the marked article or outside it."""
+    labelled = zip(blocks, labels, strict=True)
+    return sum(len(block.text) for block, label in labelled if label in wanted and block.place.article == marked)
+
+
+def _settle_plain(blocks: Sequence[Block], labels: Sequence[str]) -> list[str]:
+    """Label an article's blocks without stop words: ambiguous beside prose, as tables and code are, and else bad.
+
+    An article that is mostly such blocks is a listing or in another language, and stop words tell nothing about it.
+    """
+    is_prose = _length(blocks, labels, PROSE, marked=True) > _length(blocks, labels, {PLAIN}, marked=True)
+    return [
+        (BAD if is_prose and PROSE.isdisjoint(around) else SHORT) if label == PLAIN else label
+        for label, around in zip(labels, _nearest(labels, {*PROSE, BAD}, BAD), strict=True)
+    ]
+
+
 def _second_pass(blocks: Sequence[Block], labels: Sequence[str], edge: str) -> Iterator[Block]:
     """The good blocks of a run.
 
@@ -96,17 +117,15 @@ def _second_pass(blocks: Sequence[Block], labels: Sequence[str], edge: str) -> I
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[Block]:
     """The blocks of a page that make up its main text."""
     blocks = [block for block in read_blocks(html) if not (block.place.furniture or block.place.form)]
-    labelled = [(block, _first_label(block, rules)) for block in blocks]
-    marked = sum(len(block.text) for block, label in labelled if block.place.article and label != BAD)
-    unmarked = sum(len(block.text) for block, label in labelled if not block.place.article and label == GOOD)
-    # Marks that hold less than the prose outside them are teasers, not the article.
-    if marked > unmarked:
-        runs = (run for inside, run in groupby(labelled, key=lambda pair: pair[0].place.article) if inside)
-        return [block for run in runs for block in _second_pass(*zip(*run, strict=True), edge=GOOD)]
-    labels = [label for _, label in labelled]
+    labels = [_first_label(block, rules) for block in blocks]
     if GOOD not in labels:
         labels = [GOOD if label == NEARLY_GOOD else label for label in labels]
-    return list(_second_pass(blocks, labels, edge=BAD))
+    labels = _settle_plain(blocks, labels)
+    # Marks that hold less than the prose outside them are teasers, not the article.
+    if _length(blocks, labels, {*PROSE, SHORT}, marked=True) <= _length(blocks, labels, {GOOD}, marked=False):
+        return list(_second_pass(blocks, labels, edge=BAD))
+    runs = groupby(zip(blocks, labels, strict=True), key=lambda pair: GOOD if pair[0].place.article else BAD)
+    return [block for edge, run in runs for block in _second_pass(*zip(*run, strict=True), edge=edge)]
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:

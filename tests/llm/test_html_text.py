@@ -68,6 +68,22 @@ def test_a_marked_article_keeps_what_is_short_or_plain():
     assert texts(page) == ["Flood", KEYWORDS, LONG, "End."]
 
 
+def test_prose_outside_a_longer_marked_article_stays():
+    outside = f"<h2>River</h2><p>{LONG}</p>{LINKS}<p>Sign in</p>"
+    assert texts(f"<article><p>{LONG}<p>{OTHER}</article>{outside}") == [LONG, OTHER, "River", LONG]
+    assert texts(f"<p>{MEDIUM}</p>{LINKS}<article>Ten tips</article>") == [MEDIUM]
+
+
+def test_stop_words_decide_within_an_article_too():
+    assert texts(f"<main><p>{LONG}</p>{LINKS}<p>{KEYWORDS}</p></main>") == [LONG]
+    assert texts(f"<main><p>{LONG}</p>{LINKS}<p>{MEDIUM}</p></main>") == [LONG, MEDIUM]
+
+
+def test_an_article_in_a_language_without_known_stop_words_stays():
+    finnish = "Joki nousi yöllä, ja aamuun mennessä vesi oli peittänyt kaikki alavat pellot sekä kylän ainoan tien."
+    assert texts(f"<main><p>{finnish}<p>{MEDIUM}</p>{LINKS}<p>{finnish}</main>") == [finnish, MEDIUM, finnish]
+
+
 def test_teasers_are_not_taken_for_the_article():
     assert texts(f"<div>{LONG}</div>{LINKS}<article>Ten tips</article><article>More tips</article>") == [LONG]
 

@@ -1,7 +1,7 @@
 """A quality classifier: pooled random-indexing word vectors, a two-layer network, and a temperature.
 
 The word vectors come from all texts. The network is small and is fitted on a bounded sample of the labelled rows;
-scoring then runs in every task, without a shuffle.
+scoring pools every text where it lies, and joins the result to its rows.
 """
 
 import io
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from emberline.llm import batches
 from emberline.llm.calibration import fit_logistic, sigmoid
 from emberline.llm.corpus import one_row_per_id, text_or_empty
-from emberline.llm.word_vectors import N_FEATURES, learn_word_vectors, pooled_vectors
+from emberline.llm.word_vectors import N_FEATURES, WordVectors, join_by_text, learn_word_vectors, pool_texts
 from emberline.sources import storage
 
 
@@ -86,9 +86,9 @@ def train_network(features: np.ndarray, labels: np.ndarray, training: Training)
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted classifier. Its size is fixed, at about 5 MB."""
+    """A fitted classifier. Its word vectors are a Spark table, which grows with the vocabulary."""
 
-    word_vectors: np.ndarray
+    word_vectors: WordVectors
     network: Network
     temperature: float
 
@@ -103,28 +103,35 @@ class QualityModel:
         Only ``text`` is read, and all of it; a null text is scored as the empty one. Every row is kept, whatever
         its id, and repeated rows get the same score. The new columns replace any of the same names.
         """
+        network, temperature = self.network, self.temperature
 
         @batches.batch_function("double")
         def quality_score(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in slices:
-                logits = self.network.logits(pooled_vectors(texts, self.word_vectors))
-                yield pa.array(sigmoid(logits / self.temperature))
-
-        scored = docs.withColumn("score", quality_score(text_or_empty()))
+            for pooled in slices:
+                weighted = batches.raw_bytes(pooled)[0].view(np.float32).reshape(len(pooled), -1)
+                hidden = np.maximum(weighted + network.hidden_biases, 0)
+                logits = (hidden * network.output_weights).sum(axis=1) + network.output_bias
+                yield pa.array(sigmoid(logits / temperature))
+
+        # Pooling is linear, so the hidden weights are applied within it, and far fewer numbers are moved.
+        pooled = pool_texts(docs, self.word_vectors, network.hidden_weights)
+        scored = join_by_text(docs, pooled.select("digest", quality_score(F.col("pooled")).alias("score")))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as one ``.npz`` file."""
+        """Write the model as a new folder."""
+        self.word_vectors.table.write.parquet(f"{path}/word_vectors")
         content = io.BytesIO()
-        np.savez(content, word_vectors=self.word_vectors, temperature=self.temperature, **self.network._asdict())
-        storage.write_bytes(spark, path, content.getvalue())
+        np.savez(content, n_shards=self.word_vectors.n_shards, temperature=self.temperature, **self.network._asdict())
+        storage.write_bytes(spark, f"{path}/network.npz", content.getvalue())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QualityModel":
         """Read a model written by :meth:`save`."""
-        arrays = np.load(io.BytesIO(storage.read_bytes(spark, path)))
+        arrays = np.load(io.BytesIO(storage.read_bytes(spark, f"{path}/network.npz")))
         network = Network(*(arrays[name] for name in Network._fields))
-        return cls(arrays["word_vectors"], network, float(arrays["temperature"]))
+        vectors = WordVectors(spark.read.parquet(f"{path}/word_vectors"), int(arrays["n_shards"]))
+        return cls(vectors, network, float(arrays["temperature"]))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -144,15 +151,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = T
     once. With one class only, or no labels or documents at all, every text gets the smoothed share of label 1.
     """
     vectors = learn_word_vectors(docs)
-
-    @batches.batch_function("binary")
-    def pooled(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array([row.tobytes() for row in pooled_vectors(texts, vectors)]) for texts in slices)
-
     labelled = _labelled_sample(docs, labels, training)
-    sample = labelled.select("quality", "draw", pooled(text_or_empty()).alias("features"))
+    sample = join_by_text(labelled, pool_texts(labelled, vectors)).select("quality", "draw", "pooled")
     sample = sample.toArrow().sort_by([("quality", "ascending"), ("draw", "ascending")])
-    features = batches.raw_bytes(sample["features"].combine_chunks())[0].view(np.float32).reshape(-1, N_FEATURES)
+    features = batches.raw_bytes(sample["pooled"].combine_chunks())[0].view(np.float32).reshape(-1, N_FEATURES)
     classes = sample["quality"].to_numpy()
 
     place_in_class = np.arange(len(classes)) - classes.searchsorted(classes) + 1

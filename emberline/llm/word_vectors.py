@@ -5,29 +5,43 @@ occurrences, of the index vectors of itself and its two neighbours, each rotated
 tasks, so the vectors are learned from a corpus of any size in one pass.
 
 A word is looked up twice: by its spelling, and by its shape (case, digits, marks, length), which still says
-something about words that are rare or new. Both are hashed into a table of fixed size.
+something about words that are rare or new. Every spelling and shape has a vector of its own, under a 64-bit hash.
+
+The vectors are a Spark table, in shards by ranges of the hash. The commonest are sent with the tasks, and each slice
+of texts asks the shards for the others that it needs. Words travel packed, many to a row, and texts stay in place.
 """
 
 import string
-from collections.abc import Iterator
+import struct
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from emberline.execution import shuffle_width
 from emberline.llm import batches
-from emberline.llm.corpus import text_or_empty
-from emberline.models.arrays import as_lists
+from emberline.llm.corpus import stage, text_or_empty
+from emberline.llm.lookups import BLOCKS_PER_TASK
 
-SPELLING_SLOTS = 2**15
-SHAPE_SLOTS = 2**12
-N_SLOTS = SPELLING_SLOTS + SHAPE_SLOTS
 DIMENSIONS = 32
 INDEX_SIGNS = (1, 1, -1, -1)
 N_POOLS = 3
 N_FEATURES = N_POOLS * 2 * DIMENSIONS + 1
+# A key's sums are its context vector, and then the number of its occurrences.
+N_SUMS = DIMENSIONS + 1
+# How many keys a task holds, while it learns and while it pools. No vector depends on it.
+KEYS_PER_TASK = 2**19
+# So many occurrences cannot overflow the 32-bit sums of a task.
+OCCURRENCES_PER_FLUSH = 2**28
+PACK_HEADER = "<BQ"
 
 
 def _byte_kinds() -> np.ndarray:
@@ -38,69 +52,258 @@ def _byte_kinds() -> np.ndarray:
     return kinds
 
 
-def _slots(split: batches.Words) -> np.ndarray:
-    """The spelling slot and the shape slot of each distinct word."""
+def _keys(split: batches.Words) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of some words, ascending, and the places of each distinct word's spelling and shape among them."""
     data, offsets = batches.raw_bytes(split.vocabulary)
     kinds, first, last = _byte_kinds()[data], offsets[:-1], offsets[1:] - 1
     closing_mark = np.where(kinds[last] == 8, data[last], kinds[last])
     length_class = np.log2(np.diff(offsets)).astype(np.uint8)
     traits = kinds[first], np.bitwise_or.reduceat(kinds, first), kinds[np.maximum(last - 1, first)], closing_mark
     shapes = sum(trait.astype(np.uint64) << 8 * place for place, trait in enumerate([*traits, length_class]))
-    spelling_slots, shape_slots = split.vocabulary_hashes() % SPELLING_SLOTS, batches.scramble(shapes) % SHAPE_SLOTS
-    return np.stack([spelling_slots, SPELLING_SLOTS + shape_slots], axis=1).astype(np.int32)
+    keys, slots = np.unique(np.concatenate([split.vocabulary_hashes(), batches.scramble(shapes)]), return_inverse=True)
+    return keys, slots.reshape(2, -1).T
+
+
+def _index_places(keys: np.ndarray) -> np.ndarray:
+    """For each of ``INDEX_SIGNS`` and each key, the dimension in which its index vector has that sign."""
+    draws = batches.scramble(keys + np.arange(len(INDEX_SIGNS), dtype=np.uint64)[:, None])
+    return (draws % DIMENSIONS).astype(np.int32)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Mostly small integers in few bytes, without loss: the sign goes last, and bytes of like weight go together."""
+    numbers = numbers.astype(np.int64).ravel()
+    folded = (numbers << 1) ^ (numbers >> 63)
+    narrow = folded.astype(np.min_scalar_type(folded.max(initial=0)))
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T.tobytes()
+    return struct.pack(PACK_HEADER, narrow.itemsize, len(narrow)) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    width, count = struct.unpack_from(PACK_HEADER, packed)
+    planes = np.frombuffer(pa.decompress(packed[struct.calcsize(PACK_HEADER) :], width * count, "zstd"), np.uint8)
+    folded = planes.reshape(width, count).T.ravel().view(f"u{width}").astype(np.int64)
+    return (folded >> 1) ^ -(folded & 1)
 
 
-def _index_places() -> np.ndarray:
-    """For each of ``INDEX_SIGNS`` and each slot, the dimension in which its index vector has that sign."""
-    draws = batches.scramble(np.arange(1, len(INDEX_SIGNS) * N_SLOTS + 1, dtype=np.uint64))
-    return (draws % DIMENSIONS).astype(np.int32).reshape(len(INDEX_SIGNS), N_SLOTS)
+def _by_shard(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
+    """The shards of ascending keys, each with its stretch of them."""
+    shards = (keys >> 32) * n_shards >> 32
+    for first, end in pairwise([*batches.run_starts(shards), len(keys)]):
+        yield int(shards[first]), slice(first, end)
 
 
-def _context_sums(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's part of the context vectors. The sums are integers, so their order doesn't matter."""
-    sums, index_places = np.zeros((N_SLOTS, DIMENSIONS), np.int64), _index_places()
+def _joined_keys(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64)
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted key among ascending ``keys``, or the place after the last if it is not there."""
+    places = keys.searchsorted(wanted)
+    return np.where(keys.searchsorted(wanted, "right") > places, places, len(keys))
+
+
+def _unit_vectors(packed_sums: bytes) -> np.ndarray:
+    vectors = _unpack(packed_sums).reshape(-1, N_SUMS)[:, :DIMENSIONS]
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32)
+
+
+def _slice_sums(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of some texts and their part of the sums. The sums are integers, so their order doesn't matter."""
+    split = batches.Words.of(texts)
+    keys, lookups = _keys(split)
+    sums, index_places = np.zeros((len(keys), N_SUMS), np.int32), _index_places(keys)
 
     def add(slots: np.ndarray, neighbours: np.ndarray, distance: int, counts: np.ndarray) -> None:
         for sign, places in zip(INDEX_SIGNS, (index_places + distance) % DIMENSIONS, strict=True):
-            np.add.at(sums.ravel(), slots * DIMENSIONS + places[neighbours], sign * counts)
-
-    for texts in (texts for batch in rows for texts in batches.sliced(batch[0])):
-        split = batches.Words.of(texts)
-        follows = batches.ranges(split.offsets[:-1] + 1, np.maximum(np.diff(split.offsets) - 1, 0))
-        for slots in (lookup[split.codes] for lookup in _slots(split).T):
-            add(np.arange(N_SLOTS), np.arange(N_SLOTS), 0, np.bincount(slots, minlength=N_SLOTS))
-            pairs, counts = np.unique(slots[follows - 1] * N_SLOTS + slots[follows], return_counts=True)
-            left, right = np.divmod(pairs, N_SLOTS)
-            add(left, right, 1, counts)
-            add(right, left, -1, counts)
-    used = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch({"slot": used, "sums": as_lists(sums[used])})
-
-
-def learn_word_vectors(docs: DataFrame) -> np.ndarray:
-    """The context vector of every slot over all whole texts, scaled to length 1; 0 for a slot that never occurs."""
-    parts = docs.select(text_or_empty()).mapInArrow(_context_sums, "slot long, sums array<long>")
-    total = F.array(*(F.sum(F.col("sums")[place]) for place in range(DIMENSIONS)))
-    slots, sums = (column.combine_chunks() for column in parts.groupBy("slot").agg(total).toArrow().columns)
-    vectors = np.zeros((N_SLOTS, DIMENSIONS))
-    vectors[slots.to_numpy()] = sums.flatten().to_numpy().reshape(-1, DIMENSIONS)
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32)
+            np.add.at(sums.ravel(), slots * N_SUMS + places[neighbours], sign * counts.astype(np.int32))
 
+    follows = batches.ranges(split.offsets[:-1] + 1, np.maximum(np.diff(split.offsets) - 1, 0))
+    for slots in (lookup[split.codes] for lookup in lookups.T):
+        sums[:, -1] += np.bincount(slots, minlength=len(keys))
+        pairs, counts = np.unique(slots[follows - 1] * len(keys) + slots[follows], return_counts=True)
+        left, right = np.divmod(pairs, len(keys))
+        add(left, right, 1, counts)
+        add(right, left, -1, counts)
+    add(np.arange(len(keys)), np.arange(len(keys)), 0, sums[:, -1])
+    return keys, sums
 
-def pooled_vectors(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """``N_FEATURES`` numbers per text: three sums of word vectors divided by its length, and its log length.
 
-    The sums run over all words, over the distinct words, and over the words that repeat the one before them. The
-    first says what a text is made of; the others, how repetitive it is.
-    """
+def _task_sums(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys and sums of a task's slices, added up for as long as they fit."""
+    held, totals, n_occurrences = np.empty(0, np.uint64), np.empty((0, N_SUMS), np.int32), 0
+    for keys, sums in (_slice_sums(texts) for batch in rows for texts in batches.sliced(batch[0])):
+        if len(held) + len(keys) > len(totals) or n_occurrences + sums[:, -1].sum() > OCCURRENCES_PER_FLUSH:
+            yield held, totals
+            held, totals, n_occurrences = held[:0], np.zeros((max(len(keys), KEYS_PER_TASK), N_SUMS), np.int32), 0
+        places = pc.index_in(keys, pa.array(held)).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(held) + np.arange(len(new))
+        held = np.concatenate([held, keys[new]])
+        totals[places] += sums
+        n_occurrences += sums[:, -1].sum()
+    yield held, totals
+
+
+@dataclass(frozen=True)
+class WordVectors:
+    """A ``table`` of ``shard``, ``is_frequent``, ascending ``keys`` and their packed ``sums``, two rows to a shard."""
+
+    table: DataFrame
+    n_shards: int
+
+
+def learn_word_vectors(docs: DataFrame) -> WordVectors:
+    """The context vector of every spelling and every shape, over all whole texts."""
+    n_shards = BLOCKS_PER_TASK * shuffle_width(docs.sparkSession)
+    n_frequent = KEYS_PER_TASK // n_shards
+
+    def deal(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, sums in _task_sums(rows):
+            order = keys.argsort()
+            shards = ((shard, order[stretch]) for shard, stretch in _by_shard(keys[order], n_shards))
+            parts = [{"shard": shard, "keys": keys[own].tobytes(), "sums": _pack(sums[own])} for shard, own in shards]
+            # Else these sums stay in memory while the next are gathered.
+            del sums
+            if parts:
+                yield pa.RecordBatch.from_pylist(parts)
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        keys = np.unique(_joined_keys(parts))
+        totals = np.zeros((len(keys), N_SUMS), np.int64)
+        for some, sums in zip(parts["keys"].to_pylist(), parts["sums"].to_pylist(), strict=True):
+            totals[keys.searchsorted(np.frombuffer(some, np.uint64))] += _unpack(sums).reshape(-1, N_SUMS)
+        halves = [np.sort(half) for half in np.split(np.argsort(-totals[:, -1], kind="stable"), [n_frequent])]
+        return pa.table(
+            {
+                "shard": pa.repeat(parts["shard"][0], 2),
+                "is_frequent": [True, False],
+                "keys": [keys[half].tobytes() for half in halves],
+                "sums": [_pack(totals[half]) for half in halves],
+            }
+        )
+
+    parts = docs.select(text_or_empty()).mapInArrow(deal, "shard long, keys binary, sums binary")
+    table = parts.groupBy("shard").applyInArrow(add_up, "shard long, is_frequent boolean, keys binary, sums binary")
+    return WordVectors(stage(table), n_shards)
+
+
+def _send_frequent(vectors: WordVectors) -> Callable[[], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives a task the frequent keys, and their vectors with one of zeros after them."""
+    shards = vectors.table.where("is_frequent").toArrow().sort_by("shard")
+
+    def unpacked() -> tuple[np.ndarray, np.ndarray]:
+        keys, end = _joined_keys(shards), 0
+        known = np.zeros((len(keys) + 1, DIMENSIONS), np.float32)
+        for some in (_unit_vectors(sums.as_py()) for sums in shards["sums"]):
+            known[end : end + len(some)] = some
+            end += len(some)
+        return keys, known
+
+    return batches.per_worker(unpacked)
+
+
+def _pool_frequent(texts: pa.Array, frequent: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The texts' features as far as the frequent keys give them, the other keys, and the terms that wait for those."""
     split = batches.Words.of(texts)
-    slots, features = _slots(split), np.zeros((len(texts), N_FEATURES), np.float32)
+    keys, slots = _keys(split)
+    places = _places(frequent, keys)
+    is_rare, vectors = places == len(frequent), known[places]
+    features, terms, ranks = np.zeros((len(texts), N_FEATURES)), [], np.cumsum(is_rare) - 1
     for row, (start, end) in enumerate(pairwise(split.offsets)):
-        if start < end:
-            codes = split.codes[start:end]
-            distinct, counts = np.unique(codes, return_counts=True)
-            echoes = np.bincount(distinct.searchsorted(codes[1:][codes[1:] == codes[:-1]]), minlength=len(distinct))
-            weights = np.stack([counts, np.ones(len(distinct)), echoes]) / len(codes)
-            features[row, :-1] = (weights @ vectors[slots[distinct]].reshape(len(distinct), -1)).ravel()
+        codes = split.codes[start:end]
+        distinct, counts = np.unique(codes, return_counts=True)
+        echoes = np.bincount(distinct.searchsorted(codes[1:][codes[1:] == codes[:-1]]), minlength=len(distinct))
+        own, weights = slots[distinct], np.stack([counts, np.ones_like(counts), echoes])
+        features[row, :-1] = (weights / max(len(codes), 1) @ vectors[own].reshape(-1, 2 * DIMENSIONS)).ravel()
+        lookups, words = np.nonzero(is_rare[own].T)
+        lengths = np.full(len(words), len(codes))
+        terms.append(np.vstack([2 * row + lookups, lengths, ranks[own[words, lookups]], weights[:, words]]))
     features[:, -1] = np.log1p(np.diff(split.offsets)) / 10
-    return features
+    return features, keys[is_rare], np.hstack(terms)
+
+
+def _pool_rare(n_texts: int, terms: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """What the waiting terms of :func:`_pool_frequent` add to the features, given the vectors of its other keys."""
+    (cells, lengths, ranks), weights = np.split(terms.reshape(3 + N_POOLS, -1), [3])
+    pools = np.zeros((n_texts, N_POOLS, 2, DIMENSIONS))
+    for first, end in pairwise([*batches.run_starts(cells), len(cells)]):
+        row, lookup = divmod(cells[first], 2)
+        pools[row, :, lookup] = weights[:, first:end] / lengths[first] @ vectors[ranks[first:end]]
+    return np.pad(pools.reshape(n_texts, -1), [(0, 0), (0, 1)])
+
+
+def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
+    """The sums that each slice asks one shard for; zeros for a key that was never seen."""
+    keys = _joined_keys(shard)
+    sums = np.concatenate([*map(_unpack, shard["sums"].to_pylist()), np.zeros(N_SUMS, np.int64)]).reshape(-1, N_SUMS)
+    found = [_pack(sums[_places(keys, np.frombuffer(wanted, np.uint64))]) for wanted in requests["keys"].to_pylist()]
+    return requests.select(["slice", "shard"]).append_column("sums", pa.array(found, pa.binary()))
+
+
+def _pooled(texts: DataFrame, vectors: WordVectors, projection: np.ndarray) -> DataFrame:
+    """The ``digest`` of every row, with the projected features of its ``text``."""
+    frequent, n_shards = _send_frequent(vectors), vectors.n_shards
+    binaries = dict.fromkeys(["keys", "digests", "begun", "terms"], pa.binary())
+    schema = pa.schema({"slice": pa.int64(), "shard": pa.int64(), **binaries})
+
+    def begin(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in rows:
+            digests = batch["digest"]
+            for some in batches.sliced(batch["text"]):
+                features, rare, terms = _pool_frequent(some, *frequent())
+                waiting = {
+                    "digests": batches.raw_bytes(digests[: len(some)])[0].tobytes(),
+                    "begun": (features @ projection).astype(np.float32).tobytes(),
+                    "terms": _pack(terms),
+                }
+                requests = ({"shard": shard, "keys": rare[own].tobytes()} for shard, own in _by_shard(rare, n_shards))
+                yield pa.RecordBatch.from_pylist([{"slice": number, **row} for row in (waiting, *requests)], schema)
+                number, digests = number + 1, digests[len(some) :]
+
+    def finish(waiting: pa.Table, answers: pa.Table) -> pa.Table:
+        (row,) = waiting.to_pylist()
+        begun = np.frombuffer(row["begun"], np.float32).reshape(-1, projection.shape[1])
+        found = map(_unit_vectors, answers.sort_by("shard")["sums"].to_pylist())
+        rest = _pool_rare(len(begun), _unpack(row["terms"]), np.vstack([np.empty((0, DIMENSIONS), np.float32), *found]))
+        digests = np.frombuffer(row["digests"], np.uint8).reshape(len(begun), -1)
+        columns = {"digest": digests, "pooled": (begun + rest @ projection).astype(np.float32)}
+        return pa.table({name: [values.tobytes() for values in matrix] for name, matrix in columns.items()})
+
+    begun = stage(texts.mapInArrow(begin, from_arrow_schema(schema)))
+    requests = begun.where("shard IS NOT NULL").select("slice", "shard", "keys").groupBy("shard")
+    shards = vectors.table.where("NOT is_frequent").groupBy("shard")
+    answers = requests.cogroup(shards).applyInArrow(_answer, "slice long, shard long, sums binary").groupBy("slice")
+    waiting = begun.where("shard IS NULL").selectExpr("slice AS number", "digests", "begun", "terms").groupBy("number")
+    return stage(waiting.cogroup(answers).applyInArrow(finish, "digest binary, pooled binary"))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(text_or_empty(), 256))
+
+
+def pool_texts(docs: DataFrame, vectors: WordVectors, projection: np.ndarray | None = None) -> DataFrame:
+    """Each distinct text's ``digest``, and as ``pooled`` the bytes of its features times ``projection``, in float32.
+
+    A text has ``N_FEATURES`` numbers: three sums of word vectors divided by its length, and its log length. The sums
+    run over all words, over the distinct words, and over the words that repeat the one before them. The first says
+    what a text is made of; the others, how repetitive it is. Vectors have length 1, or 0 if they were never seen.
+    """
+    projection = np.eye(N_FEATURES) if projection is None else projection
+    pooled = _pooled(docs.select(_digest().alias("digest"), text_or_empty().alias("text")), vectors, projection)
+    return stage(pooled.groupBy("digest").agg(F.min("pooled").alias("pooled")))
+
+
+def join_by_text(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """Give every row the columns that ``results`` has for its text's ``digest``, in place of any of the same names."""
+    key = f"digest_{uuid.uuid4().hex}"
+    results = results.withColumnRenamed("digest", key)
+    return docs.withColumn(key, _digest()).drop(*results.drop(key).columns).join(results, key, "left").drop(key)
+
+
+def pooled_vectors(texts: pa.Array, vectors: WordVectors) -> np.ndarray:
+    """The features that :func:`pool_texts` gives each of a few texts, as a matrix."""
+    docs = vectors.table.sparkSession.createDataFrame(pa.table({"text": texts}))
+    found = dict(join_by_text(docs, pool_texts(docs, vectors)).collect())
+    return np.array([np.frombuffer(found[text], np.float32) for text in texts.to_pylist()])

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from emberline.llm import batches, word_vectors
 from emberline.llm.calibration import fit_logistic, sigmoid
 from emberline.llm.quality import QualityModel, Training, fit_quality_model, train_network
 from emberline.llm.word_vectors import DIMENSIONS, learn_word_vectors, pooled_vectors
@@ -64,11 +65,28 @@ def test_an_empty_table(spark):
 def test_words_in_like_company_get_like_vectors_however_the_table_is_split(spark):
     docs = documents(spark, ["the cat sat", "the dog sat", "a comet fell", None] * 5)
     vectors = learn_word_vectors(docs)
-    assert np.array_equal(vectors, learn_word_vectors(docs.coalesce(1)))
+    assert sorted(vectors.table.collect()) == sorted(learn_word_vectors(docs.coalesce(1)).table.collect())
     cat, dog, comet = pooled_vectors(pa.array(["cat", "dog", "comet"]), vectors)[:, :DIMENSIONS]
     assert cat @ dog > 0.5 > cat @ comet
 
 
+def test_a_rare_word_keeps_its_own_vector_among_many_others(spark):
+    crowd, asked = " ".join(f"w{number} w{number}" for number in range(600_000)), pa.array(["comet", "unseen"])
+    alone, crowded = (
+        pooled_vectors(asked, learn_word_vectors(documents(spark, ["a comet fell", *others])))[:, :DIMENSIONS]
+        for others in ([], [crowd])
+    )
+    assert np.array_equal(alone, crowded) and crowded[0].any() and not crowded[1].any()
+
+
+def test_features_are_the_same_however_few_words_a_task_holds(spark, docs, monkeypatch):
+    texts = pa.array([*(" ".join(made_up_text(doc_id)) for doc_id in range(20)), "", "Unseen, unseen unseen"])
+    expected = pooled_vectors(texts, learn_word_vectors(docs))
+    monkeypatch.setattr(word_vectors, "KEYS_PER_TASK", 0)
+    monkeypatch.setattr(batches, "SLICE_SIZE", 500)
+    assert pooled_vectors(texts, learn_word_vectors(docs)) == pytest.approx(expected, abs=1e-6)
+
+
 def test_the_network_learns_what_no_line_can():
     points = np.random.default_rng(0).normal(size=(1000, 2))
     labels = (points.prod(axis=1) > 0).astype(float)

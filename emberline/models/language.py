@@ -3,24 +3,21 @@
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
-from typing import TYPE_CHECKING, NamedTuple
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.sources import storage
 
-if TYPE_CHECKING:
-    from tokenizers import Encoding
-
 MAX_TOKENS = 8192
 # The label that training frameworks leave out of the loss.
 IGNORED_LABEL = -100
 
 MAX_TOKENIZER_BYTES = 128 * 2**20
 _TEXTS_PER_CALL = 256
+_OFFSETS = pa.list_(pa.struct({"first": pa.int32(), "end": pa.int32()}))
 
 
 class Reply(NamedTuple):
@@ -67,15 +64,16 @@ def token_masks(texts: DataFrame, tokenizer_json: str, max_tokens: int = MAX_TOK
         tokenizer.no_padding()
         for batch in _in_calls(batches, _TEXTS_PER_CALL):
             encodings = tokenizer.encode_batch(batch["chat_text"].to_pylist())
-            ids = [np.array(encoding.ids, np.int32) for encoding in encodings]
-            labels = map(_labels, encodings, ids, batch["span_starts"].to_pylist(), batch["span_lengths"].to_pylist())
-            lists = [pa.array(values, pa.list_(pa.int32())) for values in (ids, labels)]
-            yield pa.record_batch([batch["example_id"], *lists], ["example_id", "input_ids", "labels"])
-
-    tokenized = texts.select("example_id", "chat_text", "span_starts", "span_lengths").mapInArrow(
-        tokenize, "example_id bigint, input_ids array<int>, labels array<int>"
+            ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+            offsets = pa.array([encoding.offsets for encoding in encodings], _OFFSETS)
+            yield batch.drop_columns("chat_text").append_column("input_ids", ids).append_column("offsets", offsets)
+
+    chats = texts.select("example_id", "chat_text", "span_starts", "span_lengths")
+    passed_on = chats.drop("chat_text").schema.toDDL()
+    tokenized = chats.mapInArrow(
+        tokenize, f"{passed_on}, input_ids array<int>, offsets array<struct<first: int, end: int>>"
     )
-    return tokenized.selectExpr(
+    return tokenized.withColumn("labels", _labels()).selectExpr(
         "example_id",
         "size(input_ids) AS n_tokens",
         f"size(array_remove(labels, {IGNORED_LABEL})) AS n_trained_tokens",
@@ -125,11 +123,16 @@ def _in_calls(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             yield batch.slice(start, size)
 
 
-def _labels(encoding: "Encoding", ids: np.ndarray, starts: list[int], lengths: list[int]) -> np.ndarray:
+def _labels() -> Column:
     """The ids of the tokens that lie wholly within a span, and the ignored label for all others."""
-    first, end = np.array(encoding.offsets, int).reshape(-1, 2).T
-    is_trained = np.zeros(len(ids), bool)
-    for start, length in zip(starts, lengths, strict=True):
-        is_trained |= (start <= first) & (end <= start + length)
-    is_from_template = end == 0
-    return np.where(is_trained & ~is_from_template, ids, IGNORED_LABEL)
+    spans = F.arrays_zip("span_starts", "span_lengths")
+
+    def label(token: Column, place: Column) -> Column:
+        def holds(span: Column) -> Column:
+            start = span["span_starts"]
+            return (start <= place["first"]) & (place["end"] <= start + span["span_lengths"])
+
+        is_from_template = place["end"] == 0
+        return F.when(~is_from_template & F.exists(spans, holds), token).otherwise(IGNORED_LABEL)
+
+    return F.zip_with("input_ids", "offsets", label)

@@ -223,6 +223,19 @@ def test_a_models_own_tokenizer_never_truncates(spark):
     assert (row.input_ids, row.labels, row.fits_limit) == ([1, 2, 1], [IGNORED_LABEL, 2, IGNORED_LABEL], False)
 
 
+def test_labels_are_computed_by_spark_from_whole_tokens_within_any_span(spark, capsys):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "ask": 1, "tell": 2}, "?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    schema = "example_id bigint, chat_text string, span_starts array<int>, span_lengths array<int>"
+    # These chats are made up for the test.
+    rows = [(1, "ask tell ask tell", [2, 13], [8, 4]), (2, "tell", [], []), (3, "", [], [])]
+    masks = token_masks(spark.createDataFrame(rows, schema), tokenizer.to_str())
+    masks.explain()
+    (python_step,) = (line for line in capsys.readouterr().out.splitlines() if "MapInArrow" in line)
+    assert "labels" not in python_step
+    assert [row.labels for row in masks.collect()] == [[IGNORED_LABEL, 2, IGNORED_LABEL, 2], [IGNORED_LABEL], []]
+
+
 def test_replies_are_filed_by_their_status(spark, odd_dir, out):
     found = by_key(replies.reply_validate_outer(spark, odd_dir, out), "reply_id")
     valid = {row["reply_id"]: json.loads(row["advice"]) for row in stored(f"{out}/valid")}

@@ -2,7 +2,9 @@
 
 Every window of ``min_words`` words picks as its *anchor* the run of ``anchor_words`` words with the lowest hash
 (winnowing). The choice depends on the window alone, so equal windows pick the same anchor at the same place. A
-*seed* is one occurrence of an anchor, and its *stretch* is the words of all windows that picked it.
+*seed* is one occurrence of an anchor, and its *stretch* is the words of all windows that picked it. Periodic
+text has the same stretch over and over; such a run is one seed, whose *reach* is the distance to its last stretch.
+The stretches of a run lie at most a window apart, so a match in the first extends by the reach without a gap.
 
 1. Each seed is joined to the earliest seed of its anchor, its *source*: one pair per seed, however common it is.
 2. The match is extended to both sides. Where two stretches have the same digest it covers them whole and no words
@@ -24,13 +26,13 @@ from emberline.llm import batches
 from emberline.llm.corpus import one_row_per_id, stage, text_or_empty, words
 from emberline.operators.keys import lookup_join
 
-SEEDS = "array<struct<anchor: long, digest: long, at: int, start: int, end: int>>"
+SEEDS = "array<struct<anchor: long, digest: long, at: int, start: int, end: int, reach: int>>"
 MATCH = ("doc_id", "start", "end", "source_id")
 POSITION_BITS = 32
 
 
 def winnow(texts: pa.Array, min_words: int, anchor_words: int) -> pa.ListArray:
-    """Each text's seeds: the anchor's hash and position, and the digest and bounds of the stretch."""
+    """Each text's seeds: the anchor's hash and position, the digest and bounds of the stretch, and the reach."""
     split = batches.Words.of(texts)
     anchors = batches.run_hashes(split.vocabulary_hashes()[split.codes], anchor_words)
     per_window = min_words - anchor_words + 1
@@ -46,6 +48,11 @@ def winnow(texts: pa.Array, min_words: int, anchor_words: int) -> pa.ListArray:
     window_hashes = batches.run_hashes(anchors, per_window)
     digests = batches.scramble(window_hashes[first] + n_windows.astype(np.uint64)) + window_hashes[last]
 
+    text_numbers = np.searchsorted(split.offsets, first, side="right")
+    heads = np.union1d(batches.run_starts(digests), batches.run_starts(text_numbers))
+    reach = first[heads + np.diff(heads, append=len(first)) - 1] - first[heads]
+    at, first, last, digests = at[heads], first[heads], last[heads], digests[heads]
+
     offsets = np.searchsorted(first, split.offsets)
     base = np.repeat(split.offsets[:-1], np.diff(offsets))
     places = {"at": at, "start": first, "end": last + min_words}
@@ -53,6 +60,7 @@ def winnow(texts: pa.Array, min_words: int, anchor_words: int) -> pa.ListArray:
         anchor=anchors[at].view(np.int64),
         digest=digests.view(np.int64),
         **{name: (place - base).astype(np.int32) for name, place in places.items()},
+        reach=reach.astype(np.int32),
     )
     return batches.as_lists(seeds, offsets)
 
@@ -115,14 +123,15 @@ def _extend(seeds: DataFrame, min_words: int) -> DataFrame:
         return F.struct(start.alias("start"), F.unhex(F.md5(spelled)).alias("fingerprint"))
 
     left_open = F.transform(F.filter(F.sequence("start", F.col("end") - min_words), is_open), window)
-    return grown.withColumn("open", left_open).selectExpr("doc_id", "low AS start", "high AS end", "source_id", "open")
+    found = "doc_id", "low AS start", "high AS end", "source_id", "reach", "open"
+    return grown.withColumn("open", left_open).selectExpr(*found)
 
 
 def _matches_among(windows: DataFrame, min_words: int) -> DataFrame:
     """Match each window to the first document that has its fingerprint."""
     holders = windows.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
     matched = lookup_join(windows, holders.where("source_id < last_id"), ["fingerprint"], "doc_id")
-    return matched.withColumn("end", F.col("start") + min_words).select(*MATCH)
+    return matched.withColumn("end", F.col("start") + min_words).select(*MATCH, "reach")
 
 
 def _merge(matches: DataFrame) -> DataFrame:
@@ -144,11 +153,11 @@ def _repeats(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     extended = stage(_extend(partial, min_words))
     matches = (
         paired.where("is_whole")
-        .select(*MATCH)
-        .union(extended.where(F.col("end") - F.col("start") >= min_words).select(*MATCH))
-        .union(_matches_among(extended.select("doc_id", F.inline("open")), min_words))
+        .select(*MATCH, "reach")
+        .union(extended.where(F.col("end") - F.col("start") >= min_words).select(*MATCH, "reach"))
+        .union(_matches_among(extended.select("doc_id", "reach", F.inline("open")), min_words))
     )
-    return _merge(matches.where("source_id < doc_id"))
+    return _merge(matches.where("source_id < doc_id").withColumn("end", F.col("end") + F.col("reach")))
 
 
 def find_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 16) -> DataFrame:

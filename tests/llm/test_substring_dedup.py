@@ -2,9 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from emberline.llm.substring_dedup import find_repeats, remove_repeats
+from emberline.llm.substring_dedup import find_repeats, remove_repeats, winnow
 from emberline.sources.tables import small_table
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, edited, prose, split, with_clashes
 from tests.support import by_key
@@ -40,6 +41,19 @@ def test_production_settings_on_long_common_and_periodic_texts(spark):
     assert_like_brute_force(spark, [*ODD_TEXTS, long, edited(long, 600, 3), *carriers, *periodic, long], 50, 16)
 
 
+def test_a_periodic_text_has_no_more_seeds_for_being_longer():
+    short, long = winnow(pa.array(["to fro " * 100, "to fro " * 5000]), 50, 16).to_pylist()
+    assert len(short) == len(long) <= 3
+    assert max(seed["end"] + seed["reach"] for seed in long) == 10_000
+
+
+@pytest.mark.parametrize(("min_words", "anchor_words"), [(9, 2), (5, 1)])
+def test_periodic_runs_that_match_only_in_part(spark, min_words, anchor_words):
+    periods = [prose(size, seed, 3) for size in range(1, 8) for seed in range(2)]
+    texts = [(period * 60)[:length] for length in (min_words, min_words + 1, 31, 60) for period in periods]
+    assert_like_brute_force(spark, texts, min_words, anchor_words)
+
+
 def test_later_documents_may_share_more_with_each_other_than_with_the_first(spark):
     passage = prose(50, 1)
     texts = [passage[:49], passage[1:], ["intro", *passage], [*passage, "outro"]]

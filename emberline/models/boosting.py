@@ -169,16 +169,19 @@ class _Pass:
         yield _MOMENTS, self.objective.moments(labels, scores)
         residuals = self.objective.residuals(labels, scores) if n_rounds else self.objective.targets(labels)
         residuals = on_grid(residuals if weights is None else residuals * weights)
-        drawn = random.random(len(labels), np.float32) < self.settings.row_fraction
+        if self.settings.row_fraction < 1:
+            drawn = np.flatnonzero(random.random(len(labels), np.float32) < self.settings.row_fraction)
+            binned, residuals = binned.take(drawn, axis=1), residuals.take(drawn, axis=1)
+            weights = None if weights is None else weights.take(drawn)
         for at, (stem, features) in enumerate(zip(self.stems, self.features, strict=True)):
             terms = [residuals[stem.output]] if weights is None else [residuals[stem.output], weights]
             leaves, n_leaves, n_open = leaves_of(stem.splits, binned), len(stem.splits) + 1, len(stem.open_leaves)
             if stem.depth + 1 >= self.settings.max_depth:
-                yield (at, _TOTALS), histograms([leaves], [n_leaves], np.zeros_like(leaves), 1, terms, drawn)[:, 0]
+                yield (at, _TOTALS), np.array([np.bincount(leaves, term, n_leaves) for term in (*terms, None)], float)
             if n_open and self.settings.max_depth:
                 places, columns = stem.places(leaves), [binned[feature] for feature in features]
                 widths = self.rules.bins.widths[features].tolist()
-                sums = histograms(columns, widths, places, n_open, terms, drawn & (places < n_open))
+                sums = histograms(columns, widths, places, n_open, terms, places < n_open)
                 for piece in range(0, n_open, _LEAVES_PER_PIECE):
                     yield (at, piece), sums[:, piece : piece + _LEAVES_PER_PIECE]
 

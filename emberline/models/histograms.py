@@ -1,11 +1,13 @@
 """Sums by leaf and bin, from which trees choose their splits."""
 
+import math
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 
-_JOINT_CELLS = 8192
-_ROWS_PER_JOINT_CELL = 8
+_JOINT_CELLS = 32_768
+_ROWS_PER_JOINT_CELL = 4
 
 
 def _groups(widths: Sequence[int], most_cells: int) -> Iterator[list[int]]:
@@ -20,6 +22,16 @@ def _groups(widths: Sequence[int], most_cells: int) -> Iterator[list[int]]:
     yield group
 
 
+def _in_pairs(terms: Sequence[np.ndarray]) -> Iterator[np.ndarray | complex]:
+    """The terms and then a count of 1, two to a complex number, so that one pass over the rows sums both."""
+    for real, imaginary in zip(terms[::2], [*terms, 1][1::2], strict=True):
+        pair = np.empty(len(real), complex)
+        pair.real, pair.imag = real, imaginary
+        yield pair
+    if len(terms) % 2 == 0:
+        yield 1 + 0j
+
+
 def histograms(
     columns: Sequence[np.ndarray],
     widths: Sequence[int],
@@ -34,18 +46,21 @@ def histograms(
     combination of bins, and taken apart afterwards, which saves most of the passes over the rows.
     """
     rows = slice(None) if counted.all() else np.flatnonzero(counted)
-    terms, starts = [*(term[rows] for term in terms), None], np.cumsum([0, *widths])
-    sums = np.empty((len(terms), n_leaves, starts[-1]))
-    for group in _groups(widths, min(_JOINT_CELLS, len(terms[0]) // _ROWS_PER_JOINT_CELL) // n_leaves):
-        n_cells = n_leaves * int(np.prod([widths[at] for at in group]))
+    pairs, starts = list(_in_pairs([term[rows] for term in terms])), [0, *accumulate(widths)]
+    sums = np.empty((len(pairs), starts[-1], 2 * n_leaves))
+    for group in _groups(widths, min(_JOINT_CELLS, len(pairs[0]) // _ROWS_PER_JOINT_CELL) // n_leaves):
+        n_cells = n_leaves * math.prod(widths[at] for at in group)
         cells = columns[group[0]].astype(np.min_scalar_type(n_cells))
         for column, width in [*((columns[at], widths[at]) for at in group[1:]), (leaves, n_leaves)]:
             cells *= width
             np.add(cells, column, out=cells, casting="unsafe")
-        cells = cells[rows].astype(np.intp)
-        joint = np.array([np.bincount(cells, term, n_cells) for term in terms])
-        for at in group:
-            joint = joint.reshape(len(terms), widths[at], -1, n_leaves)
-            sums[:, :, starts[at] : starts[at + 1]] = (np.ones(joint.shape[2]) @ joint).swapaxes(1, 2)
+        cells, joint = cells[rows].astype(np.intp), np.zeros((len(pairs), 2 * n_cells))
+        for own, pair in zip(joint.view(complex), pairs, strict=True):
+            np.add.at(own, cells, pair)
+        for at in group[:-1]:
+            joint = joint.reshape(len(pairs), widths[at], -1, 2 * n_leaves)
+            sums[:, starts[at] : starts[at + 1]] = np.ones(joint.shape[2]) @ joint
             joint = joint.sum(axis=1)
-    return sums
+        sums[:, starts[group[-1]] : starts[group[-1] + 1]] = joint.reshape(len(pairs), -1, 2 * n_leaves)
+    by_term = sums.reshape(len(pairs), -1, n_leaves, 2).transpose(0, 3, 2, 1).reshape(-1, n_leaves, starts[-1])
+    return np.ascontiguousarray(by_term[: len(terms) + 1])

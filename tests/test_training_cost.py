@@ -1,6 +1,8 @@
 """Training makes few passes over the rows, in tasks of bounded size, and keeps the model that it measured."""
 
+import gc
 import uuid
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.models import churn, explain, multiclass
+from emberline.models.arrays import CarriedBlocks, sum_over_partitions
 from emberline.models.boosting import BoostSettings, boost
 from emberline.models.calibration import fit_isotonic
 from emberline.models.neural import NetworkSettings
@@ -125,3 +128,14 @@ def test_contributions_from_tables_are_those_of_each_row_and_leaf(spark, terms,
         patterns = (((tree.low < features) & (features <= tree.high)) @ 2 ** np.arange(8) for tree in trees)
         expected = sum(table[range(len(own)), own].sum(axis=0) for table, own in zip(tables, patterns, strict=True))
         assert contributions == (pytest.approx(expected.tolist()) if fold == 1 else None)
+
+
+def test_the_workers_of_a_pass_do_not_search_their_modules_for_garbage(spark):
+    def searched(*_):
+        module = vars(np)
+        return [(int(any(found is module for found in gc.get_objects())),)]
+
+    numbers = spark.sparkContext.parallelize(range(8), 8)
+    assert sum_over_partitions(numbers, searched) == (0,)
+    with closing(CarriedBlocks(numbers)) as blocks:
+        assert blocks.run(lambda cached: cached.mapPartitions(searched).collect()) == [(0,)] * 8

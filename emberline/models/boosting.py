@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from emberline.models.arrays import CarriedBlocks, as_blocks, in_runs, sum_over_partitions
 from emberline.models.bins import Bins
 from emberline.models.growing import Choice, GrownTree, Split, SplitRules, Stem, leaves_of
-from emberline.models.histograms import histograms
+from emberline.models.histograms import histograms, narrow_groups
 from emberline.models.objectives import Objective
 from emberline.operators.metrics import MIN_PROBABILITY
 from emberline.schema import SEED
@@ -35,6 +35,8 @@ _ROUNDS_PER_CACHE = 6
 # Histograms with more cells than this, as deep trees have, are summed and searched by reducers, some leaves each.
 _CELLS_COLLECTED = 100_000
 _LEAVES_PER_PIECE = 64
+# Young stems share one histogram for as long as their leaves have at most this many combinations.
+_SHARED_LEAVES = 16
 _TOTALS = -1
 _LOSS, _MOMENTS = (-1, -1), (-2, -1)
 
@@ -173,17 +175,44 @@ class _Pass:
             drawn = np.flatnonzero(random.random(len(labels), np.float32) < self.settings.row_fraction)
             binned, residuals = binned.take(drawn, axis=1), residuals.take(drawn, axis=1)
             weights = None if weights is None else weights.take(drawn)
-        for at, (stem, features) in enumerate(zip(self.stems, self.features, strict=True)):
-            terms = [residuals[stem.output]] if weights is None else [residuals[stem.output], weights]
-            leaves, n_leaves, n_open = leaves_of(stem.splits, binned), len(stem.splits) + 1, len(stem.open_leaves)
+        for output, own in enumerate(residuals):
+            yield from self._output_sums(output, binned, [own] if weights is None else [own, weights])
+
+    def _output_sums(self, output: int, binned: np.ndarray, terms: list) -> Iterator[tuple]:
+        divided = []
+        for at, stem in enumerate(self.stems):
+            if stem.output != output:
+                continue
+            leaves, n_leaves = leaves_of(stem.splits, binned), len(stem.splits) + 1
             if stem.depth + 1 >= self.settings.max_depth:
                 yield (at, _TOTALS), np.array([np.bincount(leaves, term, n_leaves) for term in (*terms, None)], float)
-            if n_open and self.settings.max_depth:
-                places, columns = stem.places(leaves), [binned[feature] for feature in features]
-                widths = self.rules.bins.widths[features].tolist()
-                sums = histograms(columns, widths, places, n_open, terms, places < n_open)
-                for piece in range(0, n_open, _LEAVES_PER_PIECE):
-                    yield (at, piece), sums[:, piece : piece + _LEAVES_PER_PIECE]
+            if stem.open_leaves and self.settings.max_depth:
+                divided.append((at, stem.places(leaves)))
+        for group in narrow_groups([self.stems[at].n_places for at, _ in divided], _SHARED_LEAVES):
+            if len(group) > 1:
+                yield from self._shared_sums(dict(divided[member] for member in group), binned, terms)
+            elif group:
+                yield from self._own_sums(*divided[group[0]], binned, terms)
+
+    def _shared_sums(self, places: dict, binned: np.ndarray, terms: list) -> Iterator[tuple]:
+        """The histograms of several stems, taken from a single one over the combinations of their leaves."""
+        shape, combined = [self.stems[at].n_places for at in places], 0
+        for own, n_places in zip(places.values(), shape, strict=True):
+            combined = combined * n_places + own
+        features = np.unique(np.concatenate([self.features[at] for at in places]))
+        columns, widths = [binned[feature] for feature in features], self.rules.bins.widths[features].tolist()
+        sums = histograms(columns, widths, combined, math.prod(shape), terms, np.ones(len(combined), bool))
+        for axis, at in enumerate(places):
+            own = sums.reshape(len(sums), math.prod(shape[:axis]), shape[axis], -1, sum(widths)).sum(axis=(1, 3))
+            is_drawn = np.isin(features, self.features[at]).repeat(widths)
+            yield (at, 0), own[:, : len(self.stems[at].open_leaves)].compress(is_drawn, axis=2)
+
+    def _own_sums(self, at: int, places: np.ndarray, binned: np.ndarray, terms: list) -> Iterator[tuple]:
+        features, n_open = self.features[at], len(self.stems[at].open_leaves)
+        columns, widths = [binned[feature] for feature in features], self.rules.bins.widths[features].tolist()
+        sums = histograms(columns, widths, places, n_open, terms, places < n_open)
+        for piece in range(0, n_open, _LEAVES_PER_PIECE):
+            yield (at, piece), sums[:, piece : piece + _LEAVES_PER_PIECE]
 
 
 def _add_by_key(ours: dict, theirs: dict) -> dict:

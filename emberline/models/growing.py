@@ -74,6 +74,11 @@ class Stem(NamedTuple):
     splits: tuple[Split, ...] = ()
     open_leaves: tuple[int, ...] = (0,)
 
+    @property
+    def n_places(self) -> int:
+        """How many different :meth:`places` the rows can have."""
+        return min(len(self.open_leaves), len(self.splits)) + 1
+
     def places(self, leaves: np.ndarray) -> np.ndarray:
         """The place of each of ``leaves`` among the open ones, or the number of those if it is closed."""
         n_open = len(self.open_leaves)

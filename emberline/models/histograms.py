@@ -10,7 +10,7 @@ _JOINT_CELLS = 32_768
 _ROWS_PER_JOINT_CELL = 4
 
 
-def _groups(widths: Sequence[int], most_cells: int) -> Iterator[list[int]]:
+def narrow_groups(widths: Sequence[int], most_cells: int) -> Iterator[list[int]]:
     """Runs of columns, narrowest first, whose bins have at most ``most_cells`` combinations; or single columns."""
     group, n_cells = [], 1
     for at in sorted(range(len(widths)), key=widths.__getitem__):
@@ -48,7 +48,7 @@ def histograms(
     rows = slice(None) if counted.all() else np.flatnonzero(counted)
     pairs, starts = list(_in_pairs([term[rows] for term in terms])), [0, *accumulate(widths)]
     sums = np.empty((len(pairs), starts[-1], 2 * n_leaves))
-    for group in _groups(widths, min(_JOINT_CELLS, len(pairs[0]) // _ROWS_PER_JOINT_CELL) // n_leaves):
+    for group in narrow_groups(widths, min(_JOINT_CELLS, len(pairs[0]) // _ROWS_PER_JOINT_CELL) // n_leaves):
         n_cells = n_leaves * math.prod(widths[at] for at in group)
         cells = columns[group[0]].astype(np.min_scalar_type(n_cells))
         for column, width in [*((columns[at], widths[at]) for at in group[1:]), (leaves, n_leaves)]:

@@ -139,3 +139,15 @@ def test_the_workers_of_a_pass_do_not_search_their_modules_for_garbage(spark):
     assert sum_over_partitions(numbers, searched) == (0,)
     with closing(CarriedBlocks(numbers)) as blocks:
         assert blocks.run(lambda cached: cached.mapPartitions(searched).collect()) == [(0,)] * 8
+
+
+def test_all_folds_are_scored_in_one_exchange_with_python(terms, monkeypatch):
+    monkeypatch.setitem(churn.RECIPES, "depth_4", replace(churn.RECIPES["depth_4"], max_rounds=3))
+    model = churn.ChurnModel.fit(terms)
+    scored = model.with_probability(terms.rows)
+    assert scored._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert scored.columns == [*terms.rows.columns, "p_churn"]
+    folds = zip(model.boosters, model.calibrations, strict=True)
+    alone = [replace(model, boosters=[booster], calibrations=[calibration]) for booster, calibration in folds]
+    expected = np.mean([[row.p_churn for row in own.with_probability(terms.rows).collect()] for own in alone], axis=0)
+    assert [row.p_churn for row in scored.collect()] == pytest.approx(expected.tolist())

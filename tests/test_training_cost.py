@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.models import churn, explain, multiclass
+from emberline.models import churn, explain, multiclass, neural
 from emberline.models.arrays import CarriedBlocks, sum_over_partitions
 from emberline.models.boosting import BoostSettings, boost
 from emberline.models.calibration import fit_isotonic
@@ -151,3 +151,16 @@ def test_all_folds_are_scored_in_one_exchange_with_python(terms, monkeypatch):
     alone = [replace(model, boosters=[booster], calibrations=[calibration]) for booster, calibration in folds]
     expected = np.mean([[row.p_churn for row in own.with_probability(terms.rows).collect()] for own in alone], axis=0)
     assert [row.p_churn for row in scored.collect()] == pytest.approx(expected.tolist())
+
+
+def test_only_scoring_multiplies_row_by_row(monkeypatch):
+    random, network = np.random.default_rng(0), neural.Network.initial(5, [3, 4], 8)
+    inputs = random.normal(size=(600, 5)).astype(np.float32), random.integers(3, size=(600, 2))
+    block = *inputs, random.integers(10, size=600), np.ones(600, np.float32), np.arange(600) < 100
+    products, einsum = [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda *given: products.append(given) or einsum(*given))
+    ((_, n_rows, losses, _),) = neural._train_partition(network, NetworkSettings(syncs_per_epoch=1), 1, 0, 0, [block])
+    assert (n_rows, len(products)) == (500, 0)
+    _, probs = network.forward(*inputs)
+    assert len(products) == 2
+    assert losses.sum() == pytest.approx(-np.log(probs[range(600), block[2]]).sum(dtype=float))

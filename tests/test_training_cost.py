@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.models import churn, explain, multiclass, neural
+from emberline.models import bagging, churn, explain, multiclass, neural
 from emberline.models.arrays import CarriedBlocks, sum_over_partitions
+from emberline.models.bins import Bins
 from emberline.models.boosting import BoostSettings, boost
 from emberline.models.calibration import fit_isotonic
+from emberline.models.growing import SplitRules, Stem
 from emberline.models.neural import NetworkSettings
 from emberline.models.objectives import Contests, Scale
 from emberline.models.risk import INDICATORS
@@ -164,3 +166,14 @@ def test_only_scoring_multiplies_row_by_row(monkeypatch):
     _, probs = network.forward(*inputs)
     assert len(products) == 2
     assert losses.sum() == pytest.approx(-np.log(probs[range(600), block[2]]).sum(dtype=float))
+
+
+def test_a_level_of_a_forest_counts_the_stored_bootstrap_and_draws_none(monkeypatch):
+    binned, labels = np.arange(500, dtype=np.uint16)[None] % 2, np.full(500, 3, np.uint8)
+    (block,) = bagging._with_bootstrap(2, 0, [(False, binned, labels)])
+    rules = SplitRules(Bins([[0.5]], []), False, np.array([0, 1]), 0.0)
+    level = bagging._Level([Stem(0)] * 2, [np.array([[0]])] * 2, np.ones(10), rules)
+    monkeypatch.delattr(np.random, "default_rng")
+    found = [counts.reshape(2, 10)[:, 2].tolist() for _, counts in level._counts([block])]
+    assert found == [[n_draws[::2].sum(), n_draws[1::2].sum()] for n_draws in block[-1]]
+    assert found[0] != found[1]

@@ -78,7 +78,9 @@ def training_terms(policies: DataFrame) -> DataFrame:
     unused = set(policies.columns) - {ROW_ID, CHURN_LABEL, *POLICY_KEY, *POLICY_NUMBERS, *POLICY_DATES}
     absent = {name: "NULL" for name in POLICY_NUMBERS if name not in policies.columns}
     terms = with_measures(with_expressions(current_policies(policies.drop(*unused)), absent))
-    plausible = F.expr(f"transform(measures, (it, at) -> IF(at < {len(POLICY_NUMBERS)} AND it < 0, NULL, it))")
+    # Within a higher-order function, Spark would interpret the parsing of all cells instead of compiling it.
+    measures, n_numbers = [F.col("measures")[at] for at in range(len(CHURN_FEATURES))], len(POLICY_NUMBERS)
+    plausible = F.array(*(F.when(number >= 0, number) for number in measures[:n_numbers]), *measures[n_numbers:])
     return terms.withColumn("measures", plausible).drop(*POLICY_NUMBERS, *POLICY_DATES)
 
 

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from emberline.operators.churn_features import current_policies
+from emberline.operators.churn_features import current_policies, training_terms
 from emberline.operators.reports import parse_report_lines
 from emberline.plans import archive, churn_features, evaluation, export, features, splits
+from emberline.schema import POLICY_DATES, POLICY_NUMBERS
 from emberline.sources.tables import read_table
 
 
@@ -44,6 +46,15 @@ def test_the_latest_row_is_picked_before_the_shuffle(spark, tiny_dir, plan_of):
     assert "partial_max_by" in plan and "Window" not in plan
 
 
+def test_the_cells_of_training_terms_are_parsed_in_compiled_code(spark, plan_of):
+    texts = "-1", "0", "2.5", "x", "3", "1969-12-31", "", "1970/1/2"
+    cells = dict(zip(POLICY_NUMBERS + POLICY_DATES, texts, strict=True))
+    terms = training_terms(spark.range(1).toDF("row_no").withColumns({name: F.lit(cells[name]) for name in cells}))
+    assert terms.first().measures == [None, 0, 2.5, None, 3, -86_400, None, 86_400]
+    varied = spark.range(9).toDF("row_no").withColumns(dict.fromkeys(cells, F.col("row_no").cast("string")))
+    assert "lambdafunction" not in plan_of(training_terms(varied))
+
+
 def test_a_report_is_parsed_once_even_if_it_is_filtered(spark, tiny_dir, plan_of):
     reports = parse_report_lines(read_table(spark, tiny_dir, "report_lines")).where("risk_score > 3")
     assert plan_of(reports).count("parseJson") == 1

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.execution import run_together
@@ -130,22 +132,14 @@ class Preparation:
         """
         sizes, first = self.coder.sizes, len(self.numeric_names)
         if self.encoding.cap is None and sizes:
-            rows, vector = self._with_indicator_vector(encoded), F.col("features")
+            vector = _indicator_vector(first, sizes)
             kinds = {"binary": [{"idx": first + at} for at in range(sum(sizes))]}
         else:
-            rows, vector = encoded, array_to_vector(F.expr("concat(numerics, CAST(codes AS array<double>))"))
+            vector = array_to_vector(F.expr("concat(numerics, CAST(codes AS array<double>))"))
             kinds = {"nominal": [{"idx": first + at, "num_vals": max(n, 2)} for at, n in enumerate(sizes)]}
         kinds["numeric"] = [{"idx": at} for at in range(first)]
         attributes = {"num_attrs": len(self.vector_sources), "attrs": kinds}
-        return rows.select(*map(quote, encoded.columns), vector.alias("features", metadata={"ml_attr": attributes}))
-
-    def _with_indicator_vector(self, encoded: DataFrame) -> DataFrame:
-        parts = {"_names": self.coder.indicators(F.col("codes")), "_numerics": array_to_vector("numerics")}
-        names = [name for feature in self.coder.indicator_names for name in feature]
-        counted = CountVectorizerModel.from_vocabulary(names, "_names", "_set").transform(encoded.withColumns(parts))
-        assembler = VectorAssembler(inputCols=["_numerics", "_set"], outputCol="features")
-        sized = counted.withMetadata("_numerics", {"ml_attr": {"num_attrs": len(self.numeric_names)}})
-        return assembler.transform(sized)
+        return encoded.select("*", vector.alias("features", metadata={"ml_attr": attributes}))
 
     @property
     def vector_sources(self) -> list[str]:
@@ -184,6 +178,24 @@ class Preparation:
         )
 
 
+def _indicator_vector(n_numerics: int, sizes: Sequence[int]) -> Column:
+    """A sparse vector of ``numerics``, followed by an indicator for each value that each of the ``codes`` can take."""
+    *starts, size = np.cumsum([n_numerics, *sizes]).tolist()
+
+    @F.arrow_udf(VectorUDT())
+    def sparse_vectors(numerics: pa.Array, codes: pa.Array) -> pa.Array:
+        n_rows, width = len(codes), n_numerics + len(starts)
+        indices, values = np.tile(np.arange(width, dtype=np.int32), (n_rows, 1)), np.ones((n_rows, width))
+        indices[:, n_numerics:] = codes.flatten().to_numpy().reshape(n_rows, len(starts)) + starts
+        values[:, :n_numerics] = numerics.flatten().to_numpy().reshape(n_rows, n_numerics)
+        offsets = np.arange(n_rows + 1, dtype=np.int32) * width
+        lists = (pa.ListArray.from_arrays(offsets, matrix.ravel()) for matrix in (indices, values))
+        parts = np.zeros(n_rows, np.int8), np.full(n_rows, size, np.int32), *lists
+        return pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)
+
+    return sparse_vectors("numerics", "codes")
+
+
 def embedding_width(vocabulary_size: int) -> int:
     """Half the vocabulary size, rounded up, and at most 32."""
     return min(MAX_EMBEDDING_WIDTH, (vocabulary_size + 1) // 2)

@@ -55,30 +55,49 @@ def reader_paths(file_paths: Iterable[str]) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for path in file_paths]
 
 
-def placed_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def placed_lines(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
     """Each line's ``value`` with its ``file``, and a ``place`` by which the lines of a file sort."""
     place = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("at"))
     lines = spark.read.text(path, **options)
     return lines.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
 
 
-def _csv_layouts(spark: SparkSession, path: str) -> list[Row]:
-    """The ``files`` that share a raw ``header`` and whether they are ``multiline``, in the order of their names.
-
-    A line with an odd number of quotes opens or closes a cell that holds a line break.
-    """
+def _csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The lines that aren't blank. One with an ``odd`` number of quotes opens or closes a cell with a line break."""
     lines = placed_lines(spark, path, lineSep="\n").where(F.col("value").rlike(r"[^\r]"))
-    lines = lines.withColumn("odd", F.regexp_count("value", F.lit('"')) % 2)
+    n_quotes = F.when(F.col("value").contains('"'), F.regexp_count("value", F.lit('"'))).otherwise(0)
+    return lines.withColumn("odd", n_quotes % 2)
+
+
+def _long_headers(lines: DataFrame) -> DataFrame:
+    """The ``header`` of each file in which a title holds a line break."""
     in_order = Window.partitionBy("file").orderBy("place")
     first = lines.withColumn("number", F.row_number().over(in_order)).where(F.col("number") <= MAX_HEADER_LINES)
     headers = first.withColumn("is_closed", F.sum("odd").over(in_order) % 2 == 0).groupBy("file").agg(
         F.sort_array(F.collect_list(F.struct("number", "value"))).alias("lines"),
         F.min(F.when(F.col("is_closed"), F.col("number"))).alias("n_lines"),
     )
-    breaks = lines.groupBy("file").agg(F.expr(r"bool_or(odd = 1 OR value RLIKE '\r(?!\\z)') AS multiline"))
-    header = F.array_join(F.slice("lines.value", 1, F.col("n_lines")), "\n").alias("header")
-    layouts = headers.join(breaks, "file").groupBy(header, "multiline")
-    return sorted(layouts.agg(F.sort_array(F.collect_list("file")).alias("files")).collect(), key=lambda row: row.files)
+    header = F.array_join(F.slice("lines.value", 1, F.col("n_lines")), "\n")
+    return headers.withColumns({"header": header, "multiline": F.lit(True)})
+
+
+def _csv_layouts(spark: SparkSession, path: str) -> list[Row]:
+    """The ``files`` that share a raw ``header`` and whether they are ``multiline``, in the order of their names.
+
+    This takes one pass. Only the files whose header runs on past its first line are read again.
+    """
+
+    def grouped(files: DataFrame) -> list[Row]:
+        return files.groupBy("header", "multiline").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+
+    breaks = F.expr(r"odd = 1 OR (contains(value, '\r') AND value RLIKE '\r(?!\\z)')")
+    # Beside a collected set, Spark aggregates text by hash. Beside ``bool_or`` it would sort all lines.
+    facts = F.min_by("value", "place").alias("header"), F.array_max(F.collect_set(breaks)).alias("multiline")
+    by_first_line = grouped(_csv_lines(spark, path).groupBy("file").agg(*facts))
+    layouts = [layout for layout in by_first_line if layout.header.count('"') % 2 == 0]
+    if unclosed := [file for layout in by_first_line if layout.header.count('"') % 2 for file in layout.files]:
+        layouts += grouped(_long_headers(_csv_lines(spark, reader_paths(unclosed))))
+    return sorted(layouts, key=lambda row: row.files)
 
 
 def _read_alike(spark: SparkSession, layout: Row, names: Sequence[str] | None) -> DataFrame:

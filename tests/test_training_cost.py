@@ -177,3 +177,19 @@ def test_a_level_of_a_forest_counts_the_stored_bootstrap_and_draws_none(monkeypa
     found = [counts.reshape(2, 10)[:, 2].tolist() for _, counts in level._counts([block])]
     assert found == [[n_draws[::2].sum(), n_draws[1::2].sum()] for n_draws in block[-1]]
     assert found[0] != found[1]
+
+
+@pytest.mark.parametrize(("recipe", "n_tasks"), [("depth_4", 1), ("leaves_63", 4)])
+def test_folds_join_small_partitions_where_that_keeps_their_trees(terms, recipe, n_tasks, monkeypatch):
+    monkeypatch.setitem(churn.RECIPES, recipe, replace(churn.RECIPES[recipe], max_rounds=3))
+    data, widths = replace(terms, rows=terms.rows.repartition(4, "row_no")), []
+    alone = data.fit_booster(recipe)
+
+    def watched(rows, *given, **named):
+        widths.append(rows.rdd.getNumPartitions())
+        return boost(rows, *given, **named)
+
+    monkeypatch.setattr(churn, "boost", watched)
+    first = churn.ChurnModel.fit(data, recipe).boosters[0]
+    assert widths == [n_tasks] * churn.N_FOLDS
+    assert first.toDebugString.splitlines()[1:] == alone.toDebugString.splitlines()[1:]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.models import bagging, churn, explain, multiclass, neural
+from emberline.models import bagging, churn, explain, multiclass, neural, risk
 from emberline.models.arrays import CarriedBlocks, sum_over_partitions
 from emberline.models.bins import Bins
 from emberline.models.boosting import BoostSettings, boost
@@ -21,7 +21,7 @@ from emberline.models.risk import INDICATORS
 from emberline.models.training_set import TrainingSet, shuffle_for_training
 from emberline.models.trees import Forest, ForestSettings, OneVsRestBooster, OrdinalBooster, val_log_loss
 from emberline.operators.layout import FeatureLayout
-from emberline.plans.risk_training import train_neural
+from emberline.plans.risk_training import _train_by_epoch, train_neural
 from emberline.sources.tables import small_table
 
 N_ROUNDS = 20
@@ -193,3 +193,14 @@ def test_folds_join_small_partitions_where_that_keeps_their_trees(terms, recipe,
     first = churn.ChurnModel.fit(data, recipe).boosters[0]
     assert widths == [n_tasks] * churn.N_FOLDS
     assert first.toDebugString.splitlines()[1:] == alone.toDebugString.splitlines()[1:]
+
+
+def test_a_better_epoch_replaces_the_network_and_leaves_the_preparation(spark, sites, out, monkeypatch):
+    tables, networks, write, save = [], [], risk.write_table, risk.RiskScorer.save_models
+    monkeypatch.setattr(risk, "write_table", lambda rows, path: tables.append(path) or write(rows, path))
+    monkeypatch.setattr(risk.RiskScorer, "save_models", lambda *given: networks.append(given) or save(*given))
+    scorer, epochs = _train_by_epoch(sites, out, NetworkSettings(max_epochs=4))
+    assert len(tables) == 1 < len(networks) == epochs.where("improved").count()
+    saved = risk.RiskScorer.load(spark, f"{out}/model")
+    assert saved.record["epoch"] == epochs.where("is_kept").first().epoch
+    np.testing.assert_array_equal(saved.models["neural"].weights, scorer.models["neural"].weights)

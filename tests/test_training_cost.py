@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from emberline.models import bagging, churn, explain, multiclass, neural, risk
 from emberline.models.arrays import CarriedBlocks, sum_over_partitions
 from emberline.models.bins import Bins
-from emberline.models.boosting import BoostSettings, boost
+from emberline.models.boosting import BoostSettings, binned_blocks, binned_folds, boost
 from emberline.models.calibration import fit_isotonic
 from emberline.models.growing import SplitRules, Stem
 from emberline.models.neural import NetworkSettings
@@ -195,6 +195,27 @@ def test_folds_join_small_partitions_where_that_keeps_their_trees(terms, recipe,
     assert first.toDebugString.splitlines()[1:] == alone.toDebugString.splitlines()[1:]
 
 
+def test_the_folds_share_their_passes_over_the_features(spark, terms, monkeypatch):
+    monkeypatch.setitem(churn.RECIPES, "depth_4", replace(churn.RECIPES["depth_4"], max_rounds=3))
+    features, seen = counting(spark, "array<double>")
+    data = replace(terms, rows=terms.rows.withColumn("features", features("features")))
+    Bins.between_values(data.train_rows, [], 32)
+    for_edges, seen.value = seen.value, 0
+    for_blocks = for_calibration = terms.rows.count()
+    churn.ChurnModel.fit(data)
+    assert seen.value == for_edges + for_blocks + for_calibration
+
+
+def test_folds_that_are_binned_together_keep_their_own_bins_and_rows(terms):
+    rows = terms.train_rows
+    with binned_folds(rows, churn.N_FOLDS, 32, 1) as by_fold:
+        assert len(by_fold) == churn.N_FOLDS and by_fold[0].bins != by_fold[1].bins
+        for fold, (bins, blocks) in enumerate(by_fold):
+            alone = rows.withColumn("is_val", F.col("fold") == fold)
+            assert bins == Bins.between_values(alone.where("NOT is_val"), [], 32)
+            np.testing.assert_equal(blocks.collect(), binned_blocks(alone, bins, 1).collect())
+
+
 def test_a_better_epoch_replaces_the_network_and_leaves_the_preparation(spark, sites, out, monkeypatch):
     tables, networks, write, save = [], [], risk.write_table, risk.RiskScorer.save_models
     monkeypatch.setattr(risk, "write_table", lambda rows, path: tables.append(path) or write(rows, path))
